@@ -69,35 +69,5 @@ def frame_prefix(line: Column, frame: Column | int) -> Column:
                   F.substring(line, F.lit(1), frame_col - 1))
 
 
-def all_frame_tokens(line: Column, keep_leading: bool = False) -> Column:
-    """Array of ``struct(frame, pos, codon)`` for frames 1-3 of ``line``.
-
-    ``pos`` numbers the tokens of a frame 1, 2, ... in order. With
-    ``keep_leading`` the skipped prefix of frames 2 and 3 is an extra token at
-    ``pos`` 0, and a line shorter than the prefix gives no tokens in that
-    frame (it has none anyway).
-    """
-    per_frame = []
-    for f in FRAMES:
-        toks = F.transform(frame_tokens(line, f), _token_struct(f))
-        if keep_leading and f > 1:
-            prefix = frame_prefix(line, f)
-            lead = F.when(prefix.isNotNull(),
-                          F.array(F.struct(F.lit(f).alias("frame"), F.lit(0).alias("pos"),
-                                           prefix.alias("codon"))))
-            toks = F.concat(F.coalesce(lead, F.array().cast(TOKEN_ARRAY_TYPE)), toks)
-        per_frame.append(toks)
-    return F.concat(*per_frame)
-
-
-TOKEN_ARRAY_TYPE = "array<struct<frame:int,pos:int,codon:string>>"
-
-
-def _token_struct(frame: int):
-    def make(token: Column, index: Column) -> Column:
-        return F.struct(F.lit(frame).alias("frame"), (index + 1).alias("pos"), token.alias("codon"))
-    return make
-
-
 def is_dna_codon(token: Column) -> Column:
     return token.rlike(DNA_CODON_PATTERN)

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from seqalert.functions.codons import FRAMES, all_frame_tokens, frame_tokens
+from seqalert.functions.codons import FRAMES, frame_prefix, frame_tokens
 from seqalert.runtime import broadcast_if_small
 
 
@@ -29,15 +29,34 @@ def split_codons(lines: DataFrame, frame: int, line_col: str = "line") -> DataFr
 
 
 def split_all_frames(lines: DataFrame, keep_leading: bool = False,
-                     line_col: str = "line") -> DataFrame:
+                     line_col: str = "line", with_pos: bool = True) -> DataFrame:
     """One row per token in frames 1-3, as ``frame, pos, codon``, in one pass.
 
     With ``keep_leading`` the one or two characters that frames 2 and 3 skip
     are an extra token with ``pos`` 0, as the original wide-report program
-    looked them up.
+    looked them up. Counting jobs pass ``with_pos=False`` to skip numbering.
+
+    Two plain generators (frames, then tokens) keep the work in generated
+    code; it measured about twice as fast as building token structs with a
+    higher-order ``transform``.
     """
     others = [c for c in lines.columns if c != line_col]
-    return lines.select(*others, F.inline(all_frame_tokens(F.col(line_col), keep_leading)))
+    line = F.col(line_col)
+    framed = lines.select(*others, F.explode(F.array(*[F.lit(f) for f in FRAMES])).alias("frame"), line)
+    frame = F.col("frame")
+    tokens = frame_tokens(line, frame)
+    if keep_leading:
+        prefix = frame_prefix(line, frame)
+        lead = F.when(prefix.isNotNull(), F.array(prefix)).otherwise(F.array().cast("array<string>"))
+        tokens = F.concat(lead, tokens)
+        first_pos = F.when(prefix.isNotNull(), F.lit(0)).otherwise(F.lit(1))
+    else:
+        first_pos = F.lit(1)
+    if not with_pos:
+        return framed.select(*others, "frame", F.explode(tokens).alias("codon"))
+    exploded = framed.select(*others, "frame", first_pos.alias("_first"),
+                             F.posexplode(tokens).alias("_i", "codon"))
+    return exploded.select(*others, "frame", (F.col("_i") + F.col("_first")).cast("int").alias("pos"), "codon")
 
 
 def translate_codons(tokens: DataFrame, lookup: DataFrame) -> DataFrame:

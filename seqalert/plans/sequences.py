@@ -27,15 +27,24 @@ from seqalert.operators.counts import (amino_acid_counts, count_by_amino_acid as
                                        unpivot_frames)
 from seqalert.operators.tokens import (flag_codons as _flag, split_all_frames as _split_all,
                                        split_codons as _split_one, translate_codons as _translate)
-from seqalert.plans.lines import clean_sequence, distinct_lines, strip_one_cr
-from seqalert.runtime import broadcast_if_small, new_work_dir, path_exists
+from seqalert.plans.lines import LOWER_ASCII, clean_sequence, distinct_lines, strip_one_cr
+from seqalert.runtime import broadcast_if_small, new_work_dir, path_exists, spread_small_input
 from seqalert.sources import files
-from seqalert.sources.tables import read_table
+from seqalert.sources.tables import read_table, table_path
 
 STANDARD = "standard"
 
 
 def _lines(spark: SparkSession, data_dir: str, *cols: str) -> DataFrame:
+    """The needed columns of ``seq_lines``, spread over all cores when the
+    table is small (see :func:`spread_small_input`)."""
+    lines = read_table(spark, data_dir, "seq_lines").select(*cols)
+    return spread_small_input(lines, table_path(data_dir, "seq_lines"))
+
+
+def _raw_lines(spark: SparkSession, data_dir: str, *cols: str) -> DataFrame:
+    """The needed columns of ``seq_lines``, for jobs whose first step is a
+    shuffle (the dedup of file lines) that spreads the rows anyway."""
     return read_table(spark, data_dir, "seq_lines").select(*cols)
 
 
@@ -46,7 +55,7 @@ def _lookup(spark: SparkSession, data_dir: str, table_name: str, layout: str = "
 def _frame_counts(lines: DataFrame, lookup: DataFrame, keys: tuple[str, ...] = (),
                   keep_leading: bool = False) -> DataFrame:
     """``*keys, frame, amino_acid, n`` of matching tokens over frames 1-3."""
-    tokens = _split_all(lines.select(*keys, "line"), keep_leading).select(*keys, "frame", "codon")
+    tokens = _split_all(lines.select(*keys, "line"), keep_leading, with_pos=False)
     return amino_acid_counts(count_codons(tokens, (*keys, "frame")), lookup, (*keys, "frame"))
 
 
@@ -90,7 +99,7 @@ def flag_codons(spark: SparkSession, data_dir: str, table_name: str = STANDARD)
 
 def count_by_amino_acid(spark: SparkSession, data_dir: str, table_name: str = STANDARD) -> DataFrame:
     """``frame, amino_acid, tokens, n`` with unmatched tokens as a null name."""
-    tokens = _split_all(_lines(spark, data_dir, "line")).select("frame", "codon")
+    tokens = _split_all(_lines(spark, data_dir, "line"), with_pos=False)
     counts = _count_by_name(count_codons(tokens, ("frame",)), _lookup(spark, data_dir, table_name))
     return counts.select("frame", "amino_acid", "tokens", "n")
 
@@ -143,7 +152,7 @@ def amino_acid_report_mito(spark: SparkSession, data_dir: str, table_name: str =
 
 def amino_acid_report_per_file(spark: SparkSession, data_dir: str, table_name: str = STANDARD) -> DataFrame:
     """The wide report per FASTA file; each ``(file_name, line_no)`` counts once."""
-    lines = distinct_lines(_lines(spark, data_dir, "file_name", "line_no", "line"))
+    lines = distinct_lines(_raw_lines(spark, data_dir, "file_name", "line_no", "line"))
     return wide_report(lines, _lookup(spark, data_dir, table_name), keys=("file_name",))
 
 
@@ -154,7 +163,7 @@ def amino_acid_report_per_kind(spark: SparkSession, data_dir: str, table_name: s
     catalogue is over a small aggregate, not over lines, and a hot file adds
     no skew to it.
     """
-    lines = distinct_lines(_lines(spark, data_dir, "file_name", "line_no", "line"))
+    lines = distinct_lines(_raw_lines(spark, data_dir, "file_name", "line_no", "line"))
     per_file = _frame_counts(lines, _lookup(spark, data_dir, table_name), keys=("file_name",))
     kinds = broadcast_if_small(read_table(spark, data_dir, "seq_files").select("file_name", "kind"))
     per_kind = per_file.join(kinds, "file_name", "left").groupBy("kind", "frame", "amino_acid") \
@@ -165,7 +174,7 @@ def amino_acid_report_per_kind(spark: SparkSession, data_dir: str, table_name: s
 def amino_acid_report_clean(spark: SparkSession, data_dir: str, table_name: str = STANDARD) -> DataFrame:
     """The wide report on cleaned sequence: one copy of each file line, headers
     skipped, trailing CR/space/tab removed, ASCII letters upper-cased."""
-    raw = _lines(spark, data_dir, "file_name", "line_no", "line")
+    raw = _raw_lines(spark, data_dir, "file_name", "line_no", "line")
     lines = distinct_lines(raw.where(~F.col("line").startswith(">")))
     cleaned = lines.select(clean_sequence(F.col("line")).alias("line"))
     return wide_report(cleaned, _lookup(spark, data_dir, table_name))
@@ -185,7 +194,7 @@ def amino_acid_composition(spark: SparkSession, data_dir: str, table_name: str =
 def counts_per_frame_frame(spark: SparkSession, data_dir: str, table_name: str = STANDARD) -> DataFrame:
     """``frame, amino_acid, n``: non-zero counts per frame, from one scan of the
     lines for all three frames (flag, count per name, drop zeros)."""
-    tokens = _split_all(_lines(spark, data_dir, "line")).select("frame", "codon")
+    tokens = _split_all(_lines(spark, data_dir, "line"), with_pos=False)
     named = _count_by_name(count_codons(tokens, ("frame",)), _lookup(spark, data_dir, table_name))
     return drop_zero_counts(named.where(F.col("amino_acid").isNotNull())).select("frame", "amino_acid", "n")
 
@@ -238,14 +247,14 @@ def report_consistency_check(spark: SparkSession, data_dir: str, table_name: str
 
 def codon_usage(spark: SparkSession, data_dir: str) -> DataFrame:
     """``frame, codon, n`` for tokens that are three upper-case DNA bases."""
-    tokens = _split_all(_lines(spark, data_dir, "line")).select("frame", "codon")
+    tokens = _split_all(_lines(spark, data_dir, "line"), with_pos=False)
     return count_codons(tokens.where(is_dna_codon(F.col("codon"))), ("frame",))
 
 
 def codon_usage_per_file(spark: SparkSession, data_dir: str) -> DataFrame:
     """``file_name, codon, n, share`` of frame-1 DNA codons per file, each file
     line counted once."""
-    lines = distinct_lines(_lines(spark, data_dir, "file_name", "line_no", "line"))
+    lines = distinct_lines(_raw_lines(spark, data_dir, "file_name", "line_no", "line"))
     tokens = lines.select("file_name", F.explode(frame_tokens(F.col("line"), 1)).alias("codon"))
     counts = count_codons(tokens.where(is_dna_codon(F.col("codon"))), ("file_name",))
     # At most 64 rows per file after the aggregate.
@@ -255,8 +264,8 @@ def codon_usage_per_file(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def untranslated_tokens_per_file(spark: SparkSession, data_dir: str, table_name: str = STANDARD) -> DataFrame:
     """``file_name, frame, tokens, matched, short, unmatched`` per file and frame."""
-    lines = distinct_lines(_lines(spark, data_dir, "file_name", "line_no", "line"))
-    tokens = _split_all(lines.select("file_name", "line")).select("file_name", "frame", "codon")
+    lines = distinct_lines(_raw_lines(spark, data_dir, "file_name", "line_no", "line"))
+    tokens = _split_all(lines.select("file_name", "line"), with_pos=False)
     counts = count_codons(tokens, ("file_name", "frame"))
     flagged = counts.join(broadcast_if_small(_lookup(spark, data_dir, table_name)), "codon", "left")
     agg = flagged.groupBy("file_name", "frame").agg(
@@ -268,9 +277,9 @@ def untranslated_tokens_per_file(spark: SparkSession, data_dir: str, table_name:
                       (F.col("tokens") - F.col("matched")).alias("unmatched"))
 
 
-def _count_chars(col: F.Column, pattern: str) -> F.Column:
-    """Number of characters of ``col`` matching a one-character regex class."""
-    return F.length(col) - F.length(F.regexp_replace(col, pattern, ""))
+def _count_chars(col: F.Column, chars: str) -> F.Column:
+    """Number of characters of ``col`` that are among ``chars``."""
+    return F.length(col) - F.length(F.translate(col, chars, ""))
 
 
 def sequence_line_quality(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -292,9 +301,9 @@ def sequence_line_quality(spark: SparkSession, data_dir: str) -> DataFrame:
         (F.length(body) == 0).cast("int").alias("is_blank"),
         F.length(line).alias("length"),
         F.coalesce(F.length(seq), F.lit(0)).alias("seq_chars"),
-        F.coalesce(_count_chars(seq, "[a-z]"), F.lit(0)).alias("lower_chars"),
-        F.coalesce(_count_chars(seq, "[Nn]"), F.lit(0)).alias("n_chars"),
-        F.coalesce(F.length(F.regexp_replace(seq, "[ACGTUNacgtun]", "")), F.lit(0)).alias("other_chars"),
+        F.coalesce(_count_chars(seq, LOWER_ASCII), F.lit(0)).alias("lower_chars"),
+        F.coalesce(_count_chars(seq, "Nn"), F.lit(0)).alias("n_chars"),
+        F.coalesce(F.length(F.translate(seq, "ACGTUNacgtun", "")), F.lit(0)).alias("other_chars"),
     )
     return distinct_lines(per_line).groupBy("file_name").agg(
         F.count(F.lit(1)).alias("lines"),

@@ -82,6 +82,32 @@ def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> Dat
     return df
 
 
+def input_bytes(spark: SparkSession, path: str) -> int:
+    """Total size of the files under ``path`` (file-system metadata only)."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return int(fs.getContentSummary(hpath).getLength())
+
+
+def spread_small_input(df: DataFrame, path: str) -> DataFrame:
+    """Spread a small input over all cores before CPU-heavy per-row work.
+
+    A small table is often one Parquet row group, which Spark reads as one
+    task; cutting every line into thousands of tokens would then run on one
+    core. When the input is smaller than one split per core, the rows are
+    redistributed round-robin (a shuffle of a small input). Larger inputs
+    already arrive in at least one split per core and are left alone, so a
+    large scan never pays an extra shuffle.
+    """
+    spark = df.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    split = int(str(spark.conf.get("spark.sql.files.maxPartitionBytes", "134217728")).rstrip("b"))
+    if input_bytes(spark, path) < split * cores:
+        return df.repartition(cores * 2)
+    return df
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a path exists on its (possibly remote) file system."""
     jvm = spark.sparkContext._jvm

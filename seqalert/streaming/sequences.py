@@ -16,8 +16,8 @@ from seqalert.operators.codon_table import codon_lookup
 from seqalert.operators.tokens import split_all_frames, translate_codons
 from seqalert.plans.lines import distinct_lines
 from seqalert.plans.sequences import wide_report
-from seqalert.runtime import new_work_dir
-from seqalert.sources.tables import read_table, stream_table
+from seqalert.runtime import new_work_dir, spread_small_input
+from seqalert.sources.tables import read_table, stream_table, table_path
 from seqalert.streaming.runner import (batch_folder_writer, latest_snapshot, run_until_caught_up,
                                        start_stream)
 
@@ -36,7 +36,8 @@ def amino_acid_report_stream(spark: SparkSession, data_dir: str, work_dir: str |
     work = work_dir or new_work_dir(spark, "amino_acid_report_stream")
     lookup = codon_lookup(read_table(spark, data_dir, "codon_table_rows"), table_name)
     lines = stream_table(spark, data_dir, "seq_lines", max_files_per_trigger).select("line")
-    named = translate_codons(split_all_frames(lines).select("frame", "codon"), lookup)
+    lines = spread_small_input(lines, table_path(data_dir, "seq_lines"))
+    named = translate_codons(split_all_frames(lines, with_pos=False), lookup)
     report = named.groupBy("amino_acid").agg(
         *[F.count_if(F.col("frame") == f).alias(f"frame{f}") for f in FRAMES])
     query = start_stream(report, f"{work}/checkpoint", output_mode="complete",
