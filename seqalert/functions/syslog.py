@@ -50,6 +50,12 @@ def alert_severity(text: Column) -> Column:
     return first_digit(text, 7)
 
 
+def extract_severity(value: Column) -> Column:
+    """Severity of a record the way the original program read it: the numeric
+    value of the first character when it is an ASCII digit (0-9), else null."""
+    return first_digit(value, 9)
+
+
 def severity_label(severity: Column, labels: Sequence[str] = SEVERITY_LABELS) -> Column:
     """The label of a 0-based severity; null outside the list."""
     return F.get(F.array(*[F.lit(x) for x in labels]), severity)
@@ -61,6 +67,11 @@ def alert_json(key: Column, text: Column) -> Column:
     return F.to_json(F.create_map(key, text))
 
 
+def alert_json_fixed_key(text: Column) -> Column:
+    """The guide's alert format: ``{"alert:":"<text>"}``."""
+    return alert_json(F.lit(GUIDE_ALERT_KEY), text)
+
+
 def split_fields(text: Column) -> Column:
     """``struct(severity, facility, ts_text, host, tag, message)`` of raw field
     texts, split at the first five commas; null when there are fewer."""

@@ -72,6 +72,24 @@ def _last_listing_wins(entries: DataFrame, keys: list[str]) -> DataFrame:
         F.max_by("amino_acid", "line_no").alias("amino_acid"))
 
 
+def codon_entries(rows: DataFrame, layout: str = "tolerant") -> DataFrame:
+    """``table_name, line_no, codon, amino_acid``: one row per listed codon of the
+    non-blank rows, before duplicates are resolved; a malformed row fails the job."""
+    parsed = parse_codon_rows(rows, layout).where(~F.col("blank"))
+    bad = F.concat(F.lit("malformed codon table row: table "), F.col("table_name"),
+                   F.lit(" line "), F.col("line_no").cast("string"))
+    checked = parsed.withColumn(
+        "codons", F.when(~F.col("blank") & (F.col("n_fields") < 3), F.raise_error(bad))
+        .otherwise(F.col("codons")))
+    return _entries(checked).select("table_name", "line_no", "codon", "amino_acid")
+
+
+def dedupe_codon_table(entries: DataFrame) -> DataFrame:
+    """``codon, amino_acid`` where a codon listed twice maps to the row with the
+    larger ``line_no``, so a lookup never multiplies the rows joined to it."""
+    return _last_listing_wins(entries, []).select("codon", "amino_acid")
+
+
 def codon_lookup(rows: DataFrame, table_name: str, layout: str = "tolerant") -> DataFrame:
     """``codon, amino_acid`` lookup of one table; a malformed row fails the job.
 
@@ -82,8 +100,12 @@ def codon_lookup(rows: DataFrame, table_name: str, layout: str = "tolerant") ->
     bad = F.concat(F.lit("malformed codon table row: table "), F.col("table_name"),
                    F.lit(" line "), F.col("line_no").cast("string"),
                    F.lit(" has fewer than three tab-separated fields"))
+    # The blank test is part of the error condition itself: Spark may
+    # evaluate filter predicates in any order, so the blank-row filter alone
+    # cannot shield blank rows from the check.
     checked = parsed.where(~F.col("blank")).withColumn(
-        "codons", F.when(F.col("n_fields") < 3, F.raise_error(bad)).otherwise(F.col("codons")))
+        "codons", F.when(~F.col("blank") & (F.col("n_fields") < 3), F.raise_error(bad))
+        .otherwise(F.col("codons")))
     return _last_listing_wins(_entries(checked), []).select("codon", "amino_acid")
 
 

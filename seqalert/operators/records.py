@@ -111,6 +111,13 @@ def alert_rule(records: DataFrame, pattern: str = DEFAULT_PATTERN, threshold: in
     return alerts.select("topic", "partition", "offset", "timestamp", "value")
 
 
+def syslog_alerts(df: DataFrame, threshold: int = DEFAULT_THRESHOLD, pattern: str = DEFAULT_PATTERN,
+                  labels: Sequence[str] = SEVERITY_LABELS) -> DataFrame:
+    """The alert transform on a batch or streaming frame of topic records:
+    ``topic, partition, offset, timestamp, value`` for every alert."""
+    return alert_rule(df, pattern, threshold, labels)
+
+
 def with_fields(df: DataFrame, text_col: str = "text") -> DataFrame:
     """Add the six raw syslog fields as ``f_severity ... f_message`` (null when
     the text has fewer than five commas) and ``has_fields``."""

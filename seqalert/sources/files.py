@@ -36,6 +36,22 @@ def read_codon_table_file(spark: SparkSession, path: str, table_name: str | None
             .select("table_name", (F.col("pos") + 1).cast("int").alias("line_no"), "value"))
 
 
+def load_codon_table(spark: SparkSession, path: str, layout: str = "tolerant") -> DataFrame:
+    """A codon table file as ``line_no, codon, amino_acid`` entries (one per
+    listed codon, duplicates not yet resolved; see ``dedupe_codon_table``)."""
+    from seqalert.operators.codon_table import codon_entries
+    return codon_entries(read_codon_table_file(spark, path, "file"), layout).drop("table_name")
+
+
+def ingest_log_files(spark: SparkSession, directory: str) -> DataFrame:
+    """A stream of ``value`` lines from the log files that land in ``directory``.
+
+    Each new file is read once; lines appended to a file already read are not
+    seen, so rotated (closed) files are what should land there.
+    """
+    return spark.readStream.text(directory)
+
+
 def frame_report_lines(wide: DataFrame) -> DataFrame:
     """``line_no, text``: the wide report's file lines, numbered in byte order of name."""
     text = format_report_line(F.col("amino_acid"), F.col("frame1"), F.col("frame2"), F.col("frame3"))

@@ -38,6 +38,14 @@ def start_stream(df: DataFrame, checkpoint: str, *, fmt: str | None = None, path
     return w.start()
 
 
+def run_micro_batches(df: DataFrame, sink: str, checkpoint: str, interval_ms: int = DEFAULT_INTERVAL_MS,
+                      path: str | None = None, available_now: bool = False) -> StreamingQuery:
+    """Run a stateless, append-only stream into ``sink`` (a format such as
+    ``parquet``, ``json`` or ``kafka``) every ``interval_ms`` until stopped."""
+    return start_stream(df, checkpoint, fmt=sink, path=path, interval_ms=interval_ms,
+                        available_now=available_now)
+
+
 def run_until_caught_up(query: StreamingQuery) -> None:
     """Wait for an ``availableNow`` query to finish; re-raise its failure."""
     query.awaitTermination()
