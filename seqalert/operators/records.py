@@ -35,8 +35,15 @@ def select_topics(records: DataFrame, pattern: str = DEFAULT_PATTERN) -> DataFra
 
 
 def distinct_records(records: DataFrame) -> DataFrame:
-    """One row per ``(topic, partition, offset)``; redelivered copies are identical."""
-    return records.dropDuplicates(RECORD_KEY)
+    """One row per ``(topic, partition, offset)``.
+
+    Redelivered copies of a key are identical records, and the projected
+    columns are derived from the record, so ``distinct`` drops exactly the
+    copies while planning as a hash aggregate (``dropDuplicates`` on the key
+    would sort to pick a first row). Project first: only the needed columns
+    cross the shuffle.
+    """
+    return records.distinct()
 
 
 def distinct_records_stream(records: DataFrame, horizon: str = DEFAULT_DEDUP_HORIZON) -> DataFrame:

@@ -14,11 +14,15 @@ UPPER_ASCII = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 def distinct_lines(lines: DataFrame) -> DataFrame:
     """One row per ``(file_name, line_no)``: a file loaded twice counts once.
 
-    Copies of a key are identical rows, so any one is kept. The shuffle is on
-    both key columns, so even a file holding a third of all lines spreads
-    over every task. Project to the columns still needed before calling it.
+    Rows sharing a key are identical copies, and every other column is
+    derived from the row, so a plain ``distinct`` over the projected columns
+    drops exactly the copies. It plans as a hash aggregate with a map-side
+    pre-aggregation, where ``dropDuplicates`` on the key alone would sort both
+    sides of the shuffle to pick a "first" line. The shuffle hashes the line
+    number too, so even a file holding a third of all lines spreads over
+    every task. Project to the columns still needed before calling it.
     """
-    return lines.dropDuplicates(LINE_KEY)
+    return lines.distinct()
 
 
 def clean_sequence(line: F.Column) -> F.Column:
