@@ -191,13 +191,20 @@ def late_syslog_records(spark: SparkSession, data_dir: str, max_lag_seconds: int
 
 
 def redelivered_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keys delivered more than once: ``copies`` and whether all copies are identical."""
+    """Keys delivered more than once: ``copies`` and whether all copies are identical.
+
+    Each copy is reduced to a SHA-256 digest of all its columns (nulls kept
+    distinct from empty values) inside its task; the shuffle then carries only
+    the key, a count and the smallest and largest digest per key, never the
+    message bytes. All copies are identical exactly when those two digests
+    are equal (up to a SHA-256 collision).
+    """
     recs = read_table(spark, data_dir, "syslog_records")
-    whole = F.struct("timestamp", "timestampType", "key", "value")
-    grouped = recs.groupBy(*RECORD_KEY).agg(F.count(F.lit(1)).alias("copies"),
-                                            F.count_distinct(whole).alias("variants"))
+    digest = F.sha2(F.to_json(F.struct("timestamp", "timestampType", "key", "value")), 256)
+    grouped = recs.select(*RECORD_KEY, digest.alias("d")).groupBy(*RECORD_KEY).agg(
+        F.count(F.lit(1)).alias("copies"), F.min("d").alias("lo"), F.max("d").alias("hi"))
     return grouped.where(F.col("copies") > 1).select(
-        *RECORD_KEY, "copies", (F.col("variants") == 1).alias("identical"))
+        *RECORD_KEY, "copies", (F.col("lo") == F.col("hi")).alias("identical"))
 
 
 def malformed_syslog_quarantine(spark: SparkSession, data_dir: str, side_table: str | None = None,
