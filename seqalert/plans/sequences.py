@@ -171,6 +171,19 @@ def amino_acid_report_per_kind(spark: SparkSession, data_dir: str, table_name: s
     return count_frames_wide(per_kind, ("kind",))
 
 
+def amino_acid_report_per_assembly(spark: SparkSession, data_dir: str, table_name: str = STANDARD) -> DataFrame:
+    """The wide report per genome assembly (``seq_files.assembly``), for
+    comparing assemblies; reads, transcripts and unlisted files have a null
+    assembly. Each ``(file_name, line_no)`` counts once, and counts are reduced
+    per file before the small join to the file catalogue."""
+    lines = distinct_lines(_raw_lines(spark, data_dir, "file_name", "line_no", "line"))
+    per_file = _frame_counts(lines, _lookup(spark, data_dir, table_name), keys=("file_name",))
+    assemblies = broadcast_if_small(read_table(spark, data_dir, "seq_files").select("file_name", "assembly"))
+    per_asm = per_file.join(assemblies, "file_name", "left").groupBy("assembly", "frame", "amino_acid") \
+        .agg(F.sum("n").alias("n"))
+    return count_frames_wide(per_asm, ("assembly",))
+
+
 def amino_acid_report_clean(spark: SparkSession, data_dir: str, table_name: str = STANDARD) -> DataFrame:
     """The wide report on cleaned sequence: one copy of each file line, headers
     skipped, trailing CR/space/tab removed, ASCII letters upper-cased."""

@@ -83,6 +83,12 @@ kinded AS (SELECT d.*, f.kind FROM distinct_lines d LEFT JOIN seq_files f USING
 {_tokens_cte('kinded', 'l.kind,')}
 {_wide('tokens', 't.kind')}"""
 
+AMINO_ACID_REPORT_PER_ASSEMBLY_SQL = f"""
+WITH {_lookup_cte('standard')}, {_DISTINCT_LINES},
+assembled AS (SELECT d.*, f.assembly FROM distinct_lines d LEFT JOIN seq_files f USING (file_name)),
+{_tokens_cte('assembled', 'l.assembly,')}
+{_wide('tokens', 't.assembly')}"""
+
 AMINO_ACID_REPORT_CLEAN_SQL = f"""
 WITH {_lookup_cte('standard')}, {_DISTINCT_LINES},
 cleaned AS (

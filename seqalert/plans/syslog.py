@@ -207,6 +207,24 @@ def redelivered_records(spark: SparkSession, data_dir: str) -> DataFrame:
         *RECORD_KEY, "copies", (F.col("lo") == F.col("hi")).alias("identical"))
 
 
+def topic_offset_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per topic partition: first and last offset landed, distinct offsets, and
+    how many offsets in that range are missing.
+
+    Offsets within a partition are consecutive, so ``missing > 0`` means
+    records were lost between the topic and the landed table. Only the three
+    key columns are read, and the count of distinct offsets is an exact
+    two-stage aggregate (distinct keys, then a partial count per partition),
+    so a partition holding a third of all records spreads over all tasks.
+    """
+    keys = read_table(spark, data_dir, "syslog_records").select(*RECORD_KEY).distinct()
+    per_partition = keys.groupBy("topic", "partition").agg(
+        F.min("offset").alias("first_offset"), F.max("offset").alias("last_offset"),
+        F.count(F.lit(1)).alias("offsets"))
+    return per_partition.withColumn(
+        "missing", F.col("last_offset") - F.col("first_offset") + 1 - F.col("offsets"))
+
+
 def malformed_syslog_quarantine(spark: SparkSession, data_dir: str, side_table: str | None = None,
                                 pattern: str = DEFAULT_PATTERN) -> DataFrame:
     """Records the alert job cannot read, with the first reason that applies:

@@ -175,6 +175,14 @@ SELECT topic, "partition", "offset", count(*) AS copies,
        count(DISTINCT ("timestamp", "timestampType", "key", value)) = 1 AS identical
 FROM syslog_records GROUP BY topic, "partition", "offset" HAVING count(*) > 1"""
 
+TOPIC_OFFSET_COVERAGE_SQL = """
+SELECT topic, "partition", min("offset") AS first_offset, max("offset") AS last_offset,
+       count(DISTINCT "offset") AS offsets,
+       max("offset") - min("offset") + 1 - count(DISTINCT "offset") AS missing
+FROM syslog_records
+GROUP BY topic, "partition"
+"""
+
 MALFORMED_SYSLOG_QUARANTINE_SQL = f"""
 WITH raw AS (
   SELECT topic, "partition", "offset", value FROM syslog_records
