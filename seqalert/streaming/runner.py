@@ -1,10 +1,14 @@
 """Running micro-batch streams and the idempotent sinks they write to.
 
 Every stream has a checkpoint, so a restart resumes from the last committed
-micro-batch. Sinks written from ``foreachBatch`` write each batch into its
-own ``batch_id=<n>`` folder in overwrite mode: a batch replayed after a
-failure replaces its own earlier attempt instead of adding to it, which makes
-the output exactly once.
+micro-batch. Two ``foreachBatch`` sinks make the output exactly once even
+though a batch may be replayed after a failure:
+
+* :func:`batch_folder_writer` writes batch ``n`` into ``batch_id=<n>`` in
+  overwrite mode, so a replay replaces its own earlier attempt;
+* :func:`upsert_writer` merges each batch into a table keyed by some columns
+  (update- and complete-mode aggregates, per-file counts), replacing the rows
+  of the keys it carries, so replaying the merge leaves the same table.
 """
 
 from __future__ import annotations
@@ -15,6 +19,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from seqalert.runtime import path_exists
+
 DEFAULT_INTERVAL_MS = 5000
 
 
@@ -63,20 +69,49 @@ def batch_folder_writer(path: str, fmt: str = "parquet",
     return write
 
 
-def latest_per_key(spark: SparkSession, path: str, keys: Sequence[str], fmt: str = "parquet",
-                   schema: str | None = None) -> DataFrame:
-    """Merge-on-read view of an update log: for every key, the row written by
-    the latest batch that updated it."""
-    reader = spark.read.format(fmt)
-    if schema:
-        reader = reader.schema(schema)
-    log = reader.load(path)
-    latest = log.groupBy(*keys).agg(F.max("batch_id").alias("batch_id"))
-    return log.join(latest, [*keys, "batch_id"], "left_semi").drop("batch_id")
+UPSERT_BUCKETS = 64
+
+
+def upsert_by_key(updates: DataFrame, table: str, staging: str, keys: Sequence[str],
+                  buckets: int = UPSERT_BUCKETS) -> None:
+    """Merge ``updates`` into the Parquet ``table``: every existing row whose
+    ``keys`` appear in ``updates`` is replaced by the update rows of that key.
+
+    The table is partitioned into hash buckets of the keys. Only buckets the
+    updates fall into are read (partition pruning); the merged buckets are
+    staged, then written back with dynamic partition overwrite, so untouched
+    buckets are not rewritten. Running the same merge twice gives the same
+    table, which makes a replayed micro-batch harmless.
+    """
+    spark = updates.sparkSession
+    bucket = F.pmod(F.xxhash64(*keys), F.lit(buckets)).cast("int")
+    new = updates.withColumn("bucket", bucket)
+    merged = new
+    if path_exists(spark, table):
+        touched = new.select("bucket").distinct()
+        current = spark.read.parquet(table).join(F.broadcast(touched), "bucket", "left_semi")
+        kept = current.join(new.select(*keys).distinct(), list(keys), "left_anti")
+        merged = kept.unionByName(new)
+    # Stage first: the table cannot be overwritten while it is being read.
+    merged.write.mode("overwrite").parquet(staging)
+    (spark.read.parquet(staging).repartition("bucket").write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy("bucket").parquet(table))
+    # The staging copy was written by this merge and is no longer read.
+    jvm = spark.sparkContext._jvm
+    staged = jvm.org.apache.hadoop.fs.Path(staging)
+    staged.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(staged, True)
+
+
+def upsert_writer(table: str, keys: Sequence[str],
+                  transform: Callable[[DataFrame, int], DataFrame] | None = None
+                  ) -> Callable[[DataFrame, int], None]:
+    """A ``foreachBatch`` function merging each batch into ``table`` by ``keys``."""
+    def write(batch: DataFrame, batch_id: int) -> None:
+        out = transform(batch, batch_id) if transform else batch
+        upsert_by_key(out, table, f"{table}__staging/batch_id={batch_id}", keys)
+    return write
 
 
-def latest_snapshot(spark: SparkSession, path: str) -> DataFrame:
-    """The snapshot written by the latest batch of a complete-mode log."""
-    log = spark.read.parquet(path)
-    last = log.agg(F.max("batch_id").alias("batch_id"))
-    return log.join(F.broadcast(last), "batch_id", "left_semi").drop("batch_id")
+def read_upserted(spark: SparkSession, table: str, columns: Sequence[str]) -> DataFrame:
+    """The merged table, without its bucket column."""
+    return spark.read.parquet(table).select(*columns)

@@ -16,10 +16,9 @@ from seqalert.operators.codon_table import codon_lookup
 from seqalert.operators.tokens import split_all_frames, translate_codons
 from seqalert.plans.lines import distinct_lines
 from seqalert.plans.sequences import wide_report
-from seqalert.runtime import broadcast_if_small, new_work_dir, path_exists, spread_small_input
+from seqalert.runtime import new_work_dir, spread_small_input
 from seqalert.sources.tables import read_table, stream_table, table_path
-from seqalert.streaming.runner import (batch_folder_writer, latest_snapshot, run_until_caught_up,
-                                       start_stream)
+from seqalert.streaming.runner import read_upserted, run_until_caught_up, start_stream, upsert_writer
 
 
 def amino_acid_report_stream(spark: SparkSession, data_dir: str, work_dir: str | None = None,
@@ -29,9 +28,8 @@ def amino_acid_report_stream(spark: SparkSession, data_dir: str, work_dir: str |
 
     Tokens are joined to the broadcast lookup inside each micro-batch and
     folded into a running aggregate with one state row per amino acid. After
-    every batch the whole updated report is published as a new snapshot
-    folder; the result is the latest snapshot, which after all input equals
-    the batch report over the same rows.
+    every batch the whole updated report is merged into ``<work_dir>/report``,
+    which after all input equals the batch report over the same rows.
     """
     work = work_dir or new_work_dir(spark, "amino_acid_report_stream")
     lookup = codon_lookup(read_table(spark, data_dir, "codon_table_rows"), table_name)
@@ -41,46 +39,12 @@ def amino_acid_report_stream(spark: SparkSession, data_dir: str, work_dir: str |
     report = named.groupBy("amino_acid").agg(
         *[F.count_if(F.col("frame") == f).alias(f"frame{f}") for f in FRAMES])
     query = start_stream(report, f"{work}/checkpoint", output_mode="complete",
-                         foreach_batch=batch_folder_writer(f"{work}/snapshots"),
+                         foreach_batch=upsert_writer(f"{work}/report", ["amino_acid"]),
                          available_now=not continuous)
     if continuous:
         return query
     run_until_caught_up(query)
-    return latest_snapshot(spark, f"{work}/snapshots")
-
-
-PER_FILE_BUCKETS = 64
-
-
-def merge_file_counts(new_counts: DataFrame, table: str, staging: str,
-                      buckets: int = PER_FILE_BUCKETS) -> None:
-    """Merge per-file counts into ``table``, keyed by ``file_name``.
-
-    The table is partitioned into hash buckets of ``file_name``. Only the
-    buckets that the new files fall into are read (partition pruning), their
-    rows for those files are replaced by the new ones, and the result is
-    staged and then written back with dynamic partition overwrite, so the
-    other buckets are untouched. Running the same merge twice gives the same
-    table, which makes a replayed micro-batch harmless.
-    """
-    spark = new_counts.sparkSession
-    bucket = F.pmod(F.xxhash64("file_name"), F.lit(buckets)).cast("int")
-    new = new_counts.withColumn("bucket", bucket)
-    touched = new.select("bucket").distinct()
-    files = new.select("file_name").distinct()
-    merged = new
-    if path_exists(spark, table):
-        current = spark.read.parquet(table).join(broadcast_if_small(touched, buckets), "bucket", "left_semi")
-        kept = current.join(files, "file_name", "left_anti")
-        merged = kept.unionByName(new)
-    # Stage first: the table cannot be overwritten while it is being read.
-    merged.write.mode("overwrite").parquet(staging)
-    (spark.read.parquet(staging).repartition("bucket").write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy("bucket").parquet(table))
-    # The staging copy was written by this merge and is no longer read.
-    jvm = spark.sparkContext._jvm
-    staged = jvm.org.apache.hadoop.fs.Path(staging)
-    staged.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(staged, True)
+    return read_upserted(spark, f"{work}/report", ["amino_acid", "frame1", "frame2", "frame3"])
 
 
 def per_file_counts_upsert(spark: SparkSession, data_dir: str, work_dir: str | None = None,
@@ -91,7 +55,7 @@ def per_file_counts_upsert(spark: SparkSession, data_dir: str, work_dir: str | N
 
     Each micro-batch computes the wide counts of the files it carries (each
     ``(file_name, line_no)`` once) and merges them into ``<work_dir>/table``
-    keyed by ``file_name`` (see :func:`merge_file_counts`): a re-landed file
+    keyed by ``file_name`` (see :func:`upsert_by_key`): a re-landed file
     replaces, never adds to, its counts. The checkpoint records which landed
     files were processed, so a restart neither skips nor repeats a file. A
     landed file is expected to arrive whole within one micro-batch.
@@ -100,11 +64,11 @@ def per_file_counts_upsert(spark: SparkSession, data_dir: str, work_dir: str | N
     lookup = codon_lookup(read_table(spark, data_dir, "codon_table_rows"), table_name)
     lines = stream_table(spark, data_dir, "seq_lines", max_files_per_trigger)
 
-    def merge_batch(batch: DataFrame, batch_id: int) -> None:
-        counts = wide_report(distinct_lines(batch), lookup, keys=("file_name",))
-        merge_file_counts(counts, f"{work}/table", f"{work}/staging/batch_id={batch_id}")
+    def counts_of_batch(batch: DataFrame, batch_id: int) -> DataFrame:
+        return wide_report(distinct_lines(batch), lookup, keys=("file_name",))
 
-    query = start_stream(lines, f"{work}/checkpoint", foreach_batch=merge_batch, available_now=not continuous)
+    query = start_stream(lines, f"{work}/checkpoint", available_now=not continuous,
+                         foreach_batch=upsert_writer(f"{work}/table", ["file_name"], counts_of_batch))
     if continuous:
         return query
     run_until_caught_up(query)
@@ -113,4 +77,4 @@ def per_file_counts_upsert(spark: SparkSession, data_dir: str, work_dir: str | N
 
 def read_per_file_counts(spark: SparkSession, table: str) -> DataFrame:
     """The merged per-file table ``file_name, amino_acid, frame1, frame2, frame3``."""
-    return spark.read.parquet(table).select("file_name", "amino_acid", "frame1", "frame2", "frame3")
+    return read_upserted(spark, table, ["file_name", "amino_acid", "frame1", "frame2", "frame3"])
