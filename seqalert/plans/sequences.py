@@ -28,7 +28,7 @@ from seqalert.operators.counts import (amino_acid_counts, count_by_amino_acid as
 from seqalert.operators.tokens import (flag_codons as _flag, split_all_frames as _split_all,
                                        split_codons as _split_one, translate_codons as _translate)
 from seqalert.plans.lines import LOWER_ASCII, clean_sequence, distinct_lines, strip_one_cr
-from seqalert.runtime import broadcast_if_small, new_work_dir, path_exists, spread_small_input
+from seqalert.runtime import broadcast_if_small, new_work_dir, path_exists, spread_small_input, work_root
 from seqalert.sources import files
 from seqalert.sources.tables import read_table, table_path
 
@@ -249,6 +249,9 @@ def report_consistency_check(spark: SparkSession, data_dir: str, table_name: str
             .join(per_frame.withColumnRenamed("n", "per_frame_n"), ["frame", "amino_acid"], "full_outer")
             .where(~F.col("wide_n").eqNullSafe(F.col("per_frame_n")))
             .select("frame", "amino_acid", "wide_n", "per_frame_n"))
+    # A reliable checkpoint in the shared work folder: the check and the
+    # returned rows come from one computation of both reports.
+    work_root(spark)
     diff = diff.checkpoint()
     if fail and not diff.isEmpty():
         raise ReportMismatch(f"wide report and per-frame counts disagree on {diff.count()} rows")
