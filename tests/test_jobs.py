@@ -41,3 +41,15 @@ def test_per_frame_counts_are_the_unpivoted_report(spark, sf0001):
     per_frame = {(r.frame, r.amino_acid): r.n for r in sequences.counts_per_frame_frame(spark, sf0001).collect()}
     unpivoted = {(f, name): counts[f - 1] for name, counts in wide.items() for f in (1, 2, 3) if counts[f - 1]}
     assert per_frame == unpivoted
+
+
+def test_results_do_not_depend_on_session_time_zone(spark, sf0001):
+    base = rows_of(syslog.severity_by_day(spark, sf0001))
+    times = rows_of(syslog.syslog_event_time(spark, sf0001))
+    old = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "Asia/Kolkata")
+        assert rows_of(syslog.severity_by_day(spark, sf0001)) == base
+        assert rows_of(syslog.syslog_event_time(spark, sf0001)) == times
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", old)
