@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from seqalert.functions.syslog import alert_severity
 from seqalert.operators.records import DEFAULT_THRESHOLD
-from seqalert.plans.lines import LINE_KEY, distinct_lines, strip_one_cr
+from seqalert.plans.lines import distinct_lines, strip_one_cr
 from seqalert.sources.tables import read_table
 
 
@@ -51,30 +51,30 @@ def log_file_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     repeating the previous one, and non-blank lines without a severity.
 
     The previous-line comparison needs each line next to its predecessor.
-    Every line is emitted twice, under its own position and under the next
-    one, and a single shuffle on ``(file_name, position)`` brings each line
-    together with its predecessor while also collapsing copies of files
-    shipped twice. A window over whole files would instead put a hot file
-    into one task.
+    Every line is emitted twice, once at its own position and once at the
+    next position marked as "previous", and grouped by
+    ``(file_name, position, line)``: a line equal to its predecessor lands in
+    the same group as it. The grouping also collapses copies of files shipped
+    twice, and its aggregates are integer flags, so it runs as a hash
+    aggregate with map-side combining. A window over whole files would
+    instead put a hot file into one task.
     """
     src = _log_lines(spark, data_dir)
     line = strip_one_cr(F.col("value"))
-    own = src.select("file_name", "line_no", line.alias("line"),
-                     F.col("value").endswith("\r").alias("cr"), F.lit(True).alias("is_self"))
-    nxt = src.select("file_name", (F.col("line_no") + 1).alias("line_no"), line.alias("line"),
-                     F.lit(None).cast("boolean").alias("cr"), F.lit(False).alias("is_self"))
-    paired = own.unionByName(nxt).groupBy(*LINE_KEY).agg(
-        F.max(F.when(F.col("is_self"), F.col("line"))).alias("line"),
-        F.max(F.when(F.col("is_self"), F.col("cr"))).alias("cr"),
-        F.max(F.when(~F.col("is_self"), F.col("line"))).alias("prev"),
-        F.max(F.col("is_self").cast("int")).alias("present"),
-    ).where(F.col("present") == 1)
+    own = src.select("file_name", F.col("line_no").alias("pos"), line.alias("line"),
+                     F.col("value").endswith("\r").cast("int").alias("cr"),
+                     F.lit(1).alias("is_self"), F.lit(0).alias("is_prev"))
+    nxt = src.select("file_name", (F.col("line_no") + 1).alias("pos"), line.alias("line"),
+                     F.lit(0).alias("cr"), F.lit(0).alias("is_self"), F.lit(1).alias("is_prev"))
+    grouped = own.unionByName(nxt).groupBy("file_name", "pos", "line").agg(
+        F.max("is_self").alias("is_self"), F.max("is_prev").alias("repeated"), F.max("cr").alias("cr"))
+    lines = grouped.where(F.col("is_self") == 1)
     blank = F.col("line") == ""
-    return paired.groupBy("file_name").agg(
+    return lines.groupBy("file_name").agg(
         F.count(F.lit(1)).alias("lines"),
-        F.count_if(F.col("cr")).alias("cr_lines"),
+        F.sum("cr").cast("bigint").alias("cr_lines"),
         F.count_if(blank).alias("blank_lines"),
         F.count_if(F.col("line").startswith("<")).alias("pri_lines"),
-        F.count_if(F.col("line") == F.col("prev")).alias("repeated_lines"),
+        F.sum("repeated").cast("bigint").alias("repeated_lines"),
         F.count_if(~blank & alert_severity(F.col("line")).isNull()).alias("no_severity_lines"),
     )

@@ -61,8 +61,14 @@ def _frame_counts(lines: DataFrame, lookup: DataFrame, keys: tuple[str, ...] = (
 
 def wide_report(lines: DataFrame, lookup: DataFrame, keys: tuple[str, ...] = (),
                 keep_leading: bool = False) -> DataFrame:
-    """``*keys, amino_acid, frame1, frame2, frame3`` from raw lines and a lookup."""
-    return count_frames_wide(_frame_counts(lines, lookup, keys, keep_leading), keys)
+    """``*keys, amino_acid, frame1, frame2, frame3`` from raw lines and a lookup.
+
+    Per-codon counts are joined to the lookup and pivoted straight into the
+    three frame columns: two small shuffles after the token stage.
+    """
+    tokens = _split_all(lines.select(*keys, "line"), keep_leading, with_pos=False)
+    matched = count_codons(tokens, (*keys, "frame")).join(broadcast_if_small(lookup), "codon", "inner")
+    return count_frames_wide(matched, keys)
 
 
 # --- tokens -------------------------------------------------------------------

@@ -261,7 +261,9 @@ def alert_topic_decode(spark: SparkSession, data_dir: str, topic: str = "alerts"
         "partition", "offset", F.explode("m").alias("label", "member"))
     strings = one.where(F.schema_of_variant(F.col("member")) == "STRING").select(
         "partition", "offset", "label", F.variant_get(F.col("member"), "$", "string").alias("line"))
-    return strings.dropDuplicates(["partition", "offset"])
+    # Copies of a (partition, offset) are identical records, so their decoded
+    # rows are identical too.
+    return strings.distinct()
 
 
 def alerts_backfill(spark: SparkSession, data_dir: str, start: str = "2026-01-01T00:00:00Z",

@@ -89,6 +89,7 @@ def upsert_by_key(updates: DataFrame, table: str, staging: str, keys: Sequence[s
     merged = new
     if path_exists(spark, table):
         touched = new.select("bucket").distinct()
+        # At most ``buckets`` rows: a proven bound for the broadcast.
         current = spark.read.parquet(table).join(F.broadcast(touched), "bucket", "left_semi")
         kept = current.join(new.select(*keys).distinct(), list(keys), "left_anti")
         merged = kept.unionByName(new)
