@@ -86,17 +86,21 @@ def upsert_by_key(updates: DataFrame, table: str, staging: str, keys: Sequence[s
     spark = updates.sparkSession
     bucket = F.pmod(F.xxhash64(*keys), F.lit(buckets)).cast("int")
     new = updates.withColumn("bucket", bucket)
-    merged = new
-    if path_exists(spark, table):
-        touched = new.select("bucket").distinct()
-        # At most ``buckets`` rows: a proven bound for the broadcast.
-        current = spark.read.parquet(table).join(F.broadcast(touched), "bucket", "left_semi")
-        kept = current.join(new.select(*keys).distinct(), list(keys), "left_anti")
-        merged = kept.unionByName(new)
+
+    def write_buckets(df: DataFrame) -> None:
+        (df.repartition("bucket").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("bucket").parquet(table))
+
+    if not path_exists(spark, table):
+        write_buckets(new)
+        return
+    touched = new.select("bucket").distinct()
+    # At most ``buckets`` rows: a proven bound for the broadcast.
+    current = spark.read.parquet(table).join(F.broadcast(touched), "bucket", "left_semi")
+    kept = current.join(new.select(*keys).distinct(), list(keys), "left_anti")
     # Stage first: the table cannot be overwritten while it is being read.
-    merged.write.mode("overwrite").parquet(staging)
-    (spark.read.parquet(staging).repartition("bucket").write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy("bucket").parquet(table))
+    kept.unionByName(new).write.mode("overwrite").parquet(staging)
+    write_buckets(spark.read.parquet(staging))
     # The staging copy was written by this merge and is no longer read.
     jvm = spark.sparkContext._jvm
     staged = jvm.org.apache.hadoop.fs.Path(staging)
@@ -108,8 +112,12 @@ def upsert_writer(table: str, keys: Sequence[str],
                   ) -> Callable[[DataFrame, int], None]:
     """A ``foreachBatch`` function merging each batch into ``table`` by ``keys``."""
     def write(batch: DataFrame, batch_id: int) -> None:
-        out = transform(batch, batch_id) if transform else batch
-        upsert_by_key(out, table, f"{table}__staging/batch_id={batch_id}", keys)
+        out = (transform(batch, batch_id) if transform else batch).persist()
+        # Stateful streams run extra batches that only advance the watermark;
+        # an empty update changes nothing and is not merged.
+        if not out.isEmpty():
+            upsert_by_key(out, table, f"{table}__staging/batch_id={batch_id}", keys)
+        out.unpersist()
     return write
 
 
