@@ -21,18 +21,27 @@ from seqalert.functions.syslog import (SEVERITY_LABELS, first_digit, int_field,
 from seqalert.operators.records import (DEFAULT_PATTERN, DEFAULT_THRESHOLD, RECORD_KEY, alert_rule,
                                         distinct_records, filter_by_severity as _filter,
                                         select_topics, with_fields, with_severity, with_text)
-from seqalert.runtime import new_work_dir
-from seqalert.sources.tables import read_table
+from seqalert.runtime import new_work_dir, spread_small_input
+from seqalert.sources.tables import read_table, table_path
 
 
-def _records(spark: SparkSession, data_dir: str, pattern: str | None = DEFAULT_PATTERN) -> DataFrame:
+def _records(spark: SparkSession, data_dir: str, pattern: str | None = DEFAULT_PATTERN,
+             spread: bool = False) -> DataFrame:
+    """Records of matching topics (all topics when ``pattern`` is None).
+
+    ``spread`` redistributes a small table over all cores first; it pays off
+    only for per-record work heavier than the shuffle, such as parsing the
+    syslog time, not for the plain severity filters.
+    """
     records = read_table(spark, data_dir, "syslog_records")
-    return select_topics(records, pattern) if pattern is not None else records
+    records = select_topics(records, pattern) if pattern is not None else records
+    return spread_small_input(records, table_path(data_dir, "syslog_records")) if spread else records
 
 
-def _texts(spark: SparkSession, data_dir: str, *extra: str, pattern: str | None = DEFAULT_PATTERN) -> DataFrame:
+def _texts(spark: SparkSession, data_dir: str, *extra: str, pattern: str | None = DEFAULT_PATTERN,
+           spread: bool = False) -> DataFrame:
     """Matching records as ``topic, partition, offset, *extra, text, severity``."""
-    recs = _records(spark, data_dir, pattern).select(*RECORD_KEY, *extra, "value")
+    recs = _records(spark, data_dir, pattern, spread).select(*RECORD_KEY, *extra, "value")
     return with_severity(with_text(recs).drop("value"))
 
 
@@ -70,8 +79,8 @@ def parse_syslog_fields(spark: SparkSession, data_dir: str, pattern: str = DEFAU
     return distinct_records(typed)
 
 
-def _fielded(spark: SparkSession, data_dir: str, *extra: str) -> DataFrame:
-    return with_fields(_texts(spark, data_dir, *extra)).where("has_fields")
+def _fielded(spark: SparkSession, data_dir: str, *extra: str, spread: bool = False) -> DataFrame:
+    return with_fields(_texts(spark, data_dir, *extra, spread=spread)).where("has_fields")
 
 
 def alert_counts_by_label(spark: SparkSession, data_dir: str, threshold: int = DEFAULT_THRESHOLD) -> DataFrame:
@@ -172,7 +181,7 @@ def alert_hosts_distinct_estimate(spark: SparkSession, data_dir: str, rsd: float
 
 def syslog_event_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """``topic, partition, offset, timestamp, event_time`` with the year inferred."""
-    rows = _fielded(spark, data_dir, "timestamp")
+    rows = _fielded(spark, data_dir, "timestamp", spread=True)
     out = rows.select(*RECORD_KEY, "timestamp",
                       _event_time(F.col("f_ts_text"), F.col("timestamp")).alias("event_time"))
     return distinct_records(out)
@@ -180,7 +189,7 @@ def syslog_event_time(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def late_syslog_records(spark: SparkSession, data_dir: str, max_lag_seconds: int = 3600) -> DataFrame:
     """Records that reached the topic more than ``max_lag_seconds`` after they were logged."""
-    rows = _fielded(spark, data_dir, "timestamp")
+    rows = _fielded(spark, data_dir, "timestamp", spread=True)
     timed = rows.select(*RECORD_KEY, F.col("f_host").alias("host"), "timestamp",
                         _event_time(F.col("f_ts_text"), F.col("timestamp")).alias("event_time"))
     diff = F.unix_micros("timestamp") - F.unix_micros("event_time")
