@@ -40,6 +40,7 @@ JOBS = {
     "flag_codons": sequences.flag_codons,
     "codon_usage": sequences.codon_usage,
     "codon_usage_per_file": sequences.codon_usage_per_file,
+    "codon_usage_per_kind": sequences.codon_usage_per_kind,
     "untranslated_tokens_per_file": sequences.untranslated_tokens_per_file,
     "sequence_line_quality": sequences.sequence_line_quality,
     "line_length_quantiles": sequences.line_length_quantiles,

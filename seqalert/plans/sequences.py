@@ -284,6 +284,23 @@ def codon_usage_per_file(spark: SparkSession, data_dir: str) -> DataFrame:
     return counts.select("file_name", "codon", "n", (F.col("n") / total).alias("share"))
 
 
+def codon_usage_per_kind(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``kind, codon, n, share`` of frame-1 DNA codons per file kind (null for
+    unlisted files), each file line counted once.
+
+    Codons are counted per file inside each task first; only that small
+    aggregate is joined to the file catalogue.
+    """
+    lines = distinct_lines(_raw_lines(spark, data_dir, "file_name", "line_no", "line"))
+    tokens = lines.select("file_name", F.explode(frame_tokens(F.col("line"), 1)).alias("codon"))
+    per_file = count_codons(tokens.where(is_dna_codon(F.col("codon"))), ("file_name",))
+    kinds = broadcast_if_small(read_table(spark, data_dir, "seq_files").select("file_name", "kind"))
+    counts = per_file.join(kinds, "file_name", "left").groupBy("kind", "codon").agg(F.sum("n").alias("n"))
+    # At most 64 rows per kind after the aggregate.
+    total = F.sum("n").over(Window.partitionBy("kind"))
+    return counts.select("kind", "codon", "n", (F.col("n") / total).alias("share"))
+
+
 def untranslated_tokens_per_file(spark: SparkSession, data_dir: str, table_name: str = STANDARD) -> DataFrame:
     """``file_name, frame, tokens, matched, short, unmatched`` per file and frame."""
     lines = distinct_lines(_raw_lines(spark, data_dir, "file_name", "line_no", "line"))

@@ -173,6 +173,17 @@ counts AS (
 )
 SELECT file_name, codon, n, n / sum(n) OVER (PARTITION BY file_name) AS share FROM counts"""
 
+CODON_USAGE_PER_KIND_SQL = f"""
+WITH {_DISTINCT_LINES},
+counts AS (
+  SELECT f.kind, substr(l.line, p, 3) AS codon, CAST(count(*) AS BIGINT) AS n
+  FROM distinct_lines l LEFT JOIN seq_files f USING (file_name)
+  CROSS JOIN LATERAL unnest(range(1, length(l.line) + 1, 3)) t(p)
+  WHERE regexp_full_match(substr(l.line, p, 3), '[ACGT]{{3}}')
+  GROUP BY f.kind, substr(l.line, p, 3)
+)
+SELECT kind, codon, n, n / sum(n) OVER (PARTITION BY kind) AS share FROM counts"""
+
 UNTRANSLATED_TOKENS_PER_FILE_SQL = f"""
 WITH {_lookup_cte('standard')}, {_DISTINCT_LINES}, {_tokens_cte('distinct_lines', 'l.file_name,')}
 SELECT t.file_name, t.frame, CAST(count(*) AS BIGINT) AS tokens,
