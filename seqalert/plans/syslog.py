@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from seqalert.functions.syslog import (SEVERITY_LABELS, first_digit, int_field, is_valid_utf8,
+from seqalert.functions.syslog import (first_digit, int_field, is_valid_utf8,
                                        severity_label, syslog_event_time as _event_time, utc_date)
 from seqalert.operators.records import (DEFAULT_PATTERN, DEFAULT_THRESHOLD, RECORD_KEY, alert_rule,
                                         distinct_records, filter_by_severity as _filter,
