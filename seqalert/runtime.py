@@ -102,7 +102,8 @@ def spread_small_input(df: DataFrame, path: str) -> DataFrame:
     """
     spark = df.sparkSession
     cores = spark.sparkContext.defaultParallelism
-    split = int(str(spark.conf.get("spark.sql.files.maxPartitionBytes", "134217728")).rstrip("b"))
+    # Spark's parsed value, so sizes written as e.g. "256MB" are understood.
+    split = int(spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes())
     if input_bytes(spark, path) < split * cores:
         return df.repartition(cores * 2)
     return df

@@ -53,3 +53,20 @@ def test_results_do_not_depend_on_session_time_zone(spark, sf0001):
         assert rows_of(syslog.syslog_event_time(spark, sf0001)) == times
     finally:
         spark.conf.set("spark.sql.session.timeZone", old)
+
+
+def test_small_inputs_are_spread_and_large_ones_left_alone(spark, sf0001):
+    from seqalert.runtime import spread_small_input
+    from seqalert.sources.tables import table_path
+    path = table_path(sf0001, "seq_lines")
+    old = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    try:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", "256MB")
+        spread = spread_small_input(read_table(spark, sf0001, "seq_lines"), path)
+        assert spread.rdd.getNumPartitions() == 2 * spark.sparkContext.defaultParallelism
+        # With one-kilobyte splits the same table already fills every core.
+        spark.conf.set("spark.sql.files.maxPartitionBytes", "1k")
+        plain = read_table(spark, sf0001, "seq_lines")
+        assert spread_small_input(plain, path).rdd.getNumPartitions() == plain.rdd.getNumPartitions()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", old)
