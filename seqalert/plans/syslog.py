@@ -163,6 +163,7 @@ def severity_threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     credited = per_sev.select(F.explode(F.sequence(F.col("severity"), F.lit(7))).alias("threshold"), "n")
     sums = credited.groupBy("threshold").agg(F.sum("n").alias("alerts"))
     levels = spark.range(0, 8).select(F.col("id").cast("int").alias("threshold"))
+    # ``sums`` has at most eight rows, one per threshold.
     return levels.join(F.broadcast(sums), "threshold", "left").select(
         "threshold", F.coalesce(F.col("alerts"), F.lit(0)).cast("bigint").alias("alerts"))
 

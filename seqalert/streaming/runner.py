@@ -1,14 +1,13 @@
 """Running micro-batch streams and the idempotent sinks they write to.
 
 Every stream has a checkpoint, so a restart resumes from the last committed
-micro-batch. Two ``foreachBatch`` sinks make the output exactly once even
-though a batch may be replayed after a failure:
-
-* :func:`batch_folder_writer` writes batch ``n`` into ``batch_id=<n>`` in
-  overwrite mode, so a replay replaces its own earlier attempt;
-* :func:`upsert_writer` merges each batch into a table keyed by some columns
-  (update- and complete-mode aggregates, per-file counts), replacing the rows
-  of the keys it carries, so replaying the merge leaves the same table.
+micro-batch. Output written from ``foreachBatch`` stays exactly once even
+though a batch may be replayed after a failure: :func:`upsert_writer` merges
+each batch into a table keyed by some columns (update- and complete-mode
+aggregates, per-file counts), replacing the rows of the keys it carries, so
+replaying the merge leaves the same table; jobs that write per-batch folders
+name them ``batch_id=<n>`` and overwrite them, so a replay replaces its own
+earlier attempt.
 """
 
 from __future__ import annotations
@@ -59,16 +58,6 @@ def run_until_caught_up(query: StreamingQuery) -> None:
         raise query.exception()
 
 
-def batch_folder_writer(path: str, fmt: str = "parquet",
-                        transform: Callable[[DataFrame, int], DataFrame] | None = None
-                        ) -> Callable[[DataFrame, int], None]:
-    """A ``foreachBatch`` function writing batch ``n`` to ``<path>/batch_id=<n>``."""
-    def write(batch: DataFrame, batch_id: int) -> None:
-        out = transform(batch, batch_id) if transform else batch
-        out.write.mode("overwrite").format(fmt).save(f"{path}/batch_id={batch_id}")
-    return write
-
-
 UPSERT_BUCKETS = 64
 
 
