@@ -120,3 +120,10 @@ def test_log_file_landing_skips_files_shipped_twice(spark, tmp_path):
     assert table.count() == 3
     first = table.where("line_no = 1").first()
     assert (first.host, first.line, first.severity) == ("web1", "3,1,Jan 05 09:00:00,web1,app:,a", 3)
+
+
+def test_alert_stream_refuses_output_topic_it_would_read(spark, sf0001, tmp_path):
+    import pytest
+    with pytest.raises(ValueError, match="matches the input pattern"):
+        alerts.syslog_alerts_stream(spark, sf0001, output_topic="SYSLOG.alerts", work_dir=str(tmp_path / "w"))
+    assert not os.path.exists(tmp_path / "w")
