@@ -26,7 +26,7 @@ def read_codon_table_file(spark: SparkSession, path: str, table_name: str | None
     Sequence files are never read this way.
     """
     whole = spark.read.text(path, wholetext=True)
-    name = F.lit(table_name) if table_name else F.input_file_name()
+    name = F.lit(table_name) if table_name else F.col("_metadata.file_path")
     rows = whole.select(name.alias("table_name"),
                         F.posexplode(F.split(F.col("value"), r"\r?\n")).alias("pos", "value"))
     # A trailing newline ends the last row; it does not start an empty one.
