@@ -29,7 +29,7 @@ END_ID = 1
 # Lengths are rounded up to a multiple of this in the linear program.
 GRID = 8
 # The program stops within this share of its optimum.
-GAP = 1e-3
+GAP = 2e-3
 PIECES_PER_SHARD = 100_000
 CACHED_WORDS = 400_000
 BATCH_BYTES = 8_000_000
@@ -103,23 +103,26 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, capacity: int = CAPACITY,
     return docs.select("doc_id", "text").mapInArrow(cut, schema)
 
 
-def _best_pattern(sizes: np.ndarray, values: np.ndarray, capacity: int) -> tuple[float, np.ndarray]:
-    """The most valuable multiset of ``sizes`` that fits, by dynamic programming."""
-    best, pick = np.zeros(capacity + 1), np.full(capacity + 1, -1)
+def _best_patterns(sizes: np.ndarray, values: np.ndarray, capacity: int) -> np.ndarray:
+    """For every size the most valuable pattern that holds it, as a column.
+
+    A knapsack dynamic program finds the best filling of every smaller room:
+    ``pick`` is its last item and ``tight`` the least room of the same worth.
+    """
+    best, pick, tight = np.zeros(capacity + 1), [-1] * (capacity + 1), [0] * (capacity + 1)
     for room in range(1, capacity + 1):
-        best[room] = best[room - 1]
+        best[room], tight[room] = best[room - 1], tight[room - 1]
         if fitting := np.searchsorted(sizes, room, "right"):
             worth = values[:fitting] + best[room - sizes[:fitting]]
             if worth[j := worth.argmax()] > best[room] + 1e-12:
-                best[room], pick[room] = worth[j], j
-    pattern, room = np.zeros(len(sizes)), capacity
-    while room > 0:
-        if pick[room] < 0:
-            room -= 1
-        else:
-            pattern[pick[room]] += 1
-            room -= sizes[pick[room]]
-    return best[capacity], pattern
+                best[room], pick[room], tight[room] = worth[j], int(j), room
+    patterns = np.eye(len(sizes))
+    for i, size in enumerate(sizes.tolist()):
+        room = tight[capacity - size]
+        while room:
+            patterns[pick[room], i] += 1
+            room = tight[room - int(sizes[pick[room]])]
+    return patterns
 
 
 def cutting_stock(demand: dict[int, int], capacity: int) -> list[tuple[int, dict[int, int]]]:
@@ -134,12 +137,18 @@ def cutting_stock(demand: dict[int, int], capacity: int) -> list[tuple[int, dict
         return []
     basis = np.diag(capacity // sizes).astype(float)
     inverse, copies = np.diag(1 / np.diag(basis)), need / np.diag(basis)
-    while True:
+    candidates = np.empty((len(sizes), 0))
+    # No packing needs fewer sequences than the tokens fill without padding.
+    while copies.sum() > (1 + GAP) * (need @ sizes) / capacity:
         prices = inverse.sum(axis=0)
-        worth, pattern = _best_pattern(sizes, prices, capacity)
-        # need @ prices / worth bounds the optimum from below.
-        if worth <= 1 + GAP:
-            break
+        worth = prices @ candidates
+        if not len(worth) or worth.max() <= 1 + GAP:
+            candidates = _best_patterns(sizes, prices, capacity)
+            worth = prices @ candidates
+            # need @ prices / worth bounds the optimum from below.
+            if worth.max() <= 1 + GAP:
+                break
+        pattern = candidates[:, worth.argmax()]
         change = inverse @ pattern
         ratio = np.where(change > 1e-9, np.maximum(copies, 0) / np.where(change > 1e-9, change, 1), np.inf)
         leaving = ratio.argmin()
