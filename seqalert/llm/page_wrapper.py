@@ -199,7 +199,7 @@ def host_wrappers(pages: DataFrame) -> DataFrame:
 
     def rows(wrappers: dict[str, dict], shard: int) -> pd.DataFrame:
         return pd.DataFrame({"host": list(wrappers), "shard": shard,
-                             "wrapper": [json.dumps(w) for w in wrappers.values()]})
+                             "wrapper": [json.dumps(w) for w in wrappers.values()]}, dtype=object)
 
     def infer(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         wrappers: dict[str, dict] = {}
@@ -238,7 +238,8 @@ def extracted(pages: DataFrame) -> DataFrame:
     def extract(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             texts = [main_text(html, *_loaded(wrapper)) for html, wrapper in zip(batch["html"], batch["wrapper"])]
-            yield batch[["page_id", "url"]].assign(text=texts, n_chars=[len(t) for t in texts])
+            yield pd.DataFrame({"page_id": batch["page_id"].astype(object), "url": batch["url"].astype(object),
+                                "text": pd.Series(texts, dtype=object), "n_chars": [len(t) for t in texts]})
 
     schema = T.StructType([pages.schema["page_id"], pages.schema["url"], T.StructField("text", T.StringType()),
                            T.StructField("n_chars", T.LongType())])

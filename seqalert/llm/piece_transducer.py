@@ -1,6 +1,6 @@
 """SentencePiece encoding and decoding with a weighted finite-state transducer.
 
-A model of byte-pair pieces is compiled once per task: a normaliser that writes
+A model of byte-pair pieces is compiled once per worker: a normaliser that writes
 spaces as a visible mark, an arc for every piece, and byte arcs for characters
 that no piece covers. The states of the composition with a text are the
 positions reached and the piece read last. An arc that the model's merges would
@@ -13,7 +13,9 @@ from __future__ import annotations
 
 import re
 from array import array
+from collections import defaultdict
 from collections.abc import Iterator
+from functools import lru_cache
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -24,7 +26,7 @@ from seqalert.llm.storage import table, tokenizer_file
 MARK = "▁"
 # No piece continues from another character into a mark, so texts are cut there.
 SEGMENT = re.compile(f"{MARK}+[^{MARK}]*")
-CACHED = 400_000
+CACHED = 1_000_000
 BATCH_TOKENS = 4_000_000
 
 
@@ -37,50 +39,61 @@ class PieceTransducer:
         model = SentencePieceProcessor(model_file=model_path)
         ids = range(model.get_piece_size())
         self.bytes = {int(model.id_to_piece(i)[1:-1], 16): i for i in ids if model.is_byte(i)}
-        self.byte_of = {i: byte for byte, i in self.bytes.items()}
-        self.text_of = {i: model.id_to_piece(i) for i in ids
-                        if not (model.is_byte(i) or model.is_control(i) or model.is_unknown(i) or model.is_unused(i))}
-        self.arcs = {piece: i for i, piece in self.text_of.items()}
+        self.arcs = {model.id_to_piece(i): i for i in ids if not (
+            model.is_byte(i) or model.is_control(i) or model.is_unknown(i) or model.is_unused(i))}
+        self.output = [b""] * len(ids)
+        for piece, i in self.arcs.items():
+            self.output[i] = piece.replace(MARK, " ").encode()
+        for byte, i in self.bytes.items():
+            self.output[i] = bytes([byte])
         if any(MARK in piece.lstrip(MARK) for piece in self.arcs):
             raise ValueError("pieces that continue into a space are not supported")
         self.score = {piece: model.get_score(i) for piece, i in self.arcs.items()}
-        self.longest = max(map(len, self.arcs), default=1)
+        # Lengths, longest first, of the pieces that end in the same two characters.
+        lengths = defaultdict(set)
+        for piece in self.arcs:
+            lengths[piece[-2:]].add(len(piece))
+        self.lengths = {end: sorted(found - {1}, reverse=True) + [1] for end, found in lengths.items()}
         self.joints: dict[tuple[str, str], bool] = {}
-        self.segments: dict[str, array] = {}
+        self.segments: dict[str, bytes] = {}
 
     def merged(self, text: str) -> list[str]:
         """Pieces of a short text by the model's rule: best-scored pair first, then leftmost."""
-        parts = list(text)
+        parts, score = list(text), self.score.get
         while True:
-            pairs = [(-self.score[a + b], i) for i, (a, b) in enumerate(zip(parts, parts[1:])) if a + b in self.score]
-            if not pairs:
+            best, at = None, -1
+            for i in range(len(parts) - 1):
+                found = score(parts[i] + parts[i + 1])
+                if found is not None and (best is None or found > best):
+                    best, at = found, i
+            if best is None:
                 return parts
-            at = min(pairs)[1]
             parts[at:at + 2] = [parts[at] + parts[at + 1]]
 
-    def _weight(self, before: str, piece: str) -> float:
-        """1 if both pieces stay as they are side by side, else infinity."""
+    def _finite(self, before: str, piece: str) -> bool:
+        """Whether both pieces stay as they are side by side."""
         pair = (before, piece)
         if pair not in self.joints:
             if len(self.joints) > CACHED:
                 self.joints.clear()
             self.joints[pair] = self.merged(before + piece) == ([before, piece] if before else [piece])
-        return 1 if self.joints[pair] else float("inf")
+        return self.joints[pair]
 
     def shortest_path(self, segment: str) -> list[str]:
         """The pieces on the path of least weight through one segment.
 
-        Only one piece can end at each position with a finite weight, so one
-        state per position is enough.
+        Only one arc into each position has a finite weight, so the search for
+        the best one stops there, and one state per position is enough.
         """
-        weight, last = [0.0] + [float("inf")] * len(segment), [""] * (len(segment) + 1)
+        last = [""] * (len(segment) + 1)
         for end in range(1, len(segment) + 1):
-            for start in range(max(0, end - self.longest), end):
-                piece = segment[start:end]
-                if (piece in self.arcs or end - start == 1) and weight[start] < float("inf"):
-                    total = weight[start] + self._weight(last[start], piece)
-                    if total < weight[end]:
-                        weight[end], last[end] = total, piece
+            for length in self.lengths.get(segment[max(0, end - 2):end], (1,)):
+                start = end - length
+                if start >= 0:
+                    piece = segment[start:end]
+                    if (length == 1 or piece in self.arcs) and self._finite(last[start], piece):
+                        last[end] = piece
+                        break
         path, at = [], len(segment)
         while at:
             path.append(last[at])
@@ -89,28 +102,25 @@ class PieceTransducer:
 
     def encode(self, text: str | None) -> array:
         """Piece ids of a text; none for a null or empty one."""
-        ids = array("i")
-        if not text:
-            return ids
-        for segment in SEGMENT.findall(MARK + text.replace(" ", MARK)):
-            known = self.segments.get(segment)
-            if known is None:
-                known = array("i")
-                for piece in self.shortest_path(segment):
-                    known.extend([self.arcs[piece]] if piece in self.arcs
-                                 else [self.bytes[b] for b in piece.encode()])
-                if len(self.segments) > CACHED:
-                    self.segments.clear()
-                if len(segment) < 100:
-                    self.segments[segment] = known
-            ids.extend(known)
-        return ids
+        segments = SEGMENT.findall(MARK + text.replace(" ", MARK)) if text else []
+        if len(self.segments) > CACHED:
+            self.segments.clear()
+        for segment in set(segments).difference(self.segments):
+            ids = array("i")
+            for piece in self.shortest_path(segment):
+                ids.extend([self.arcs[piece]] if piece in self.arcs else [self.bytes[b] for b in piece.encode()])
+            self.segments[segment] = ids.tobytes()
+        return array("i", b"".join(map(self.segments.__getitem__, segments)))
 
     def decode(self, ids: array | list[int]) -> str:
         """The text of piece ids, with bytes joined to characters again."""
-        data = b"".join(bytes([self.byte_of[i]]) if i in self.byte_of else self.text_of.get(i, "").encode()
-                        for i in ids)
-        return data.decode(errors="replace").replace(MARK, " ")[1:]
+        return b"".join(map(self.output.__getitem__, ids)).decode(errors="replace")[1:]
+
+
+@lru_cache(maxsize=1)
+def compiled(model_path: str) -> PieceTransducer:
+    """The transducer of a model, kept by the Python worker for its next tasks."""
+    return PieceTransducer(model_path)
 
 
 def encoded(docs: DataFrame, model_path: str) -> DataFrame:
@@ -124,7 +134,7 @@ def encoded(docs: DataFrame, model_path: str) -> DataFrame:
               T.StructField("n_tokens", T.LongType()), T.StructField("lossless", T.BooleanType())]
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        transducer = PieceTransducer(model_path)
+        transducer = compiled(model_path)
         for batch in batches:
             start, rows, size = 0, [], 0
             for at, text in enumerate(batch["text"], 1):

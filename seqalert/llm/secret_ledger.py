@@ -73,7 +73,7 @@ def scan_history(docs: DataFrame, ledger_path: str) -> DataFrame:
     def scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             spans = [[{"kind": k, "start": a, "end": b} for k, a, b in find_secrets(t)] for t in batch["text"]]
-            yield pd.DataFrame({"blob": batch["blob"], "rules": version, "spans": spans})
+            yield pd.DataFrame({"blob": batch["blob"].astype(object), "rules": version, "spans": spans})
 
     texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     # One document stands for each unseen text. The second condition keeps rows
