@@ -19,10 +19,6 @@ RECORD_KEY = ["topic", "partition", "offset"]
 DEFAULT_PATTERN = r"syslog\..*"
 DEFAULT_THRESHOLD = 3
 
-# How far behind the newest record time a redelivered copy may arrive and
-# still be recognised; also how long streaming dedup state is kept.
-DEFAULT_DEDUP_HORIZON = "2 hours"
-
 
 def topic_matches(pattern: str):
     """Predicate: the topic fully matches ``pattern``, ignoring case (the way a
@@ -46,27 +42,17 @@ def distinct_records(records: DataFrame) -> DataFrame:
     return records.distinct()
 
 
-def distinct_records_stream(records: DataFrame, horizon: str = DEFAULT_DEDUP_HORIZON,
-                            split_hot_copies: bool = True) -> DataFrame:
-    """Streaming dedup on the record key, with state bounded by event time.
-
-    Copies carry the same record timestamp, so a copy arriving within
-    ``horizon`` of the newest record time is dropped and the key's state is
-    evicted once the watermark passes it.
+def distinct_records_stream(records: DataFrame, horizon: str | None = None) -> DataFrame:
+    """Streaming dedup on the record key.
 
-    Streaming dedup has no map-side combine: every copy of a key travels to
-    the one task that owns the key. With ``split_hot_copies`` the copies are
-    first deduplicated per input partition (the key plus the partition id),
-    which spreads a group of copies over as many tasks as there are input
-    partitions; the second stage on the key alone then sees at most one copy
-    per input partition.
+    By default every key seen is remembered, so no record is lost however late
+    it arrives; the state grows by one small key per record. With a ``horizon``
+    such as ``"2 days"`` keys are forgotten once the newest record time is that
+    far ahead, and Spark then also drops *new* records older than that.
     """
-    watermarked = records.withWatermark("timestamp", horizon)
-    if not split_hot_copies:
-        return watermarked.dropDuplicatesWithinWatermark(RECORD_KEY)
-    per_partition = watermarked.withColumn("_split", F.spark_partition_id()) \
-        .dropDuplicatesWithinWatermark([*RECORD_KEY, "_split"]).drop("_split")
-    return per_partition.dropDuplicatesWithinWatermark(RECORD_KEY)
+    if horizon is None:
+        return records.dropDuplicates(RECORD_KEY)
+    return records.withWatermark("timestamp", horizon).dropDuplicatesWithinWatermark(RECORD_KEY)
 
 
 def record_values(records: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from seqalert.operators import codon_table as ct
-from seqalert.runtime import new_work_dir
+from seqalert.runtime import append_new_rows, new_work_dir
 from seqalert.sources.tables import read_table
 
 
@@ -42,7 +42,7 @@ def codon_table_validation(spark: SparkSession, data_dir: str, quarantine: str |
     """Rows that cannot be read, written unchanged to a quarantine table."""
     bad = ct.bad_codon_rows(_rows(spark, data_dir))
     target = quarantine or new_work_dir(spark, "codon_table_quarantine")
-    bad.write.mode("append").parquet(target)
+    append_new_rows(bad, target, ["table_name", "line_no"])
     return spark.read.parquet(target).select("table_name", "line_no", "value")
 
 

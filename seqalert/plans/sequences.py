@@ -27,8 +27,8 @@ from seqalert.operators.counts import (amino_acid_counts, count_by_amino_acid as
                                        unpivot_frames)
 from seqalert.operators.tokens import (flag_codons as _flag, split_all_frames as _split_all,
                                        split_codons as _split_one, translate_codons as _translate)
-from seqalert.plans.lines import LOWER_ASCII, clean_sequence, distinct_lines, strip_one_cr
-from seqalert.runtime import broadcast_if_small, new_work_dir, path_exists, spread_small_input, work_root
+from seqalert.plans.lines import LINE_KEY, LOWER_ASCII, clean_sequence, distinct_lines, strip_one_cr
+from seqalert.runtime import append_new_rows, broadcast_if_small, new_work_dir, spread_small_input, work_root
 from seqalert.sources import files
 from seqalert.sources.tables import read_table, table_path
 
@@ -395,18 +395,13 @@ def sequence_lines_ingest(spark: SparkSession, data_dir: str, table_path: str |
     """Land FASTA lines into a table, once per ``(file_name, line_no)``, tagged
     with the file kind and a header flag.
 
-    Landing is by file: files already present in the table are skipped (their
-    names are a small list, checked before broadcasting), and the remaining
-    lines are deduplicated on the line key. Running it again over the same
-    files adds no rows.
+    Lines already in the table are skipped by that key, so later lines of a known
+    file still land, and running it again over the same files adds no rows.
     """
     target = table_path or new_work_dir(spark, "sequence_lines")
     incoming = read_table(spark, data_dir, "seq_lines")
-    if path_exists(spark, target):
-        landed = spark.read.parquet(target).select("file_name").distinct()
-        incoming = incoming.join(broadcast_if_small(landed), "file_name", "left_anti")
     kinds = broadcast_if_small(read_table(spark, data_dir, "seq_files").select("file_name", "kind"))
     rows = distinct_lines(incoming).join(kinds, "file_name", "left").select(
         "file_name", "line_no", "line", "kind", F.col("line").startswith(">").alias("is_header"))
-    rows.write.mode("append").parquet(target)
+    append_new_rows(rows, target, LINE_KEY)
     return spark.read.parquet(target)

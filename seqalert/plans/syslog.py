@@ -21,7 +21,7 @@ from seqalert.functions.syslog import (first_digit, int_field, is_valid_utf8,
 from seqalert.operators.records import (DEFAULT_PATTERN, DEFAULT_THRESHOLD, RECORD_KEY, alert_rule,
                                         distinct_records, filter_by_severity as _filter,
                                         select_topics, with_fields, with_severity, with_text)
-from seqalert.runtime import new_work_dir, spread_small_input
+from seqalert.runtime import append_new_rows, new_work_dir, spread_small_input
 from seqalert.sources.tables import read_table, table_path
 
 
@@ -175,8 +175,8 @@ def alert_hosts_distinct_estimate(spark: SparkSession, data_dir: str, rsd: float
     sketch per severity and task, whatever the number of hosts or records.
     """
     rows = _fielded(spark, data_dir).where(F.col("severity").isNotNull())
-    kept = distinct_records(rows.select(*RECORD_KEY, "severity", F.col("f_host").alias("host")))
-    return kept.groupBy("severity").agg(F.approx_count_distinct("host", rsd).alias("hosts")) \
+    # Redelivered copies cannot change a number of distinct hosts.
+    return rows.groupBy("severity").agg(F.approx_count_distinct("f_host", rsd).alias("hosts")) \
         .select("severity", severity_label(F.col("severity")).alias("label"), "hosts")
 
 
@@ -210,7 +210,7 @@ def redelivered_records(spark: SparkSession, data_dir: str) -> DataFrame:
     are equal (up to a SHA-256 collision).
     """
     recs = read_table(spark, data_dir, "syslog_records")
-    digest = F.sha2(F.to_json(F.struct("timestamp", "timestampType", "key", "value")), 256)
+    digest = F.sha2(F.to_json(F.struct(F.unix_micros("timestamp"), "timestampType", "key", "value")), 256)
     grouped = recs.select(*RECORD_KEY, digest.alias("d")).groupBy(*RECORD_KEY).agg(
         F.count(F.lit(1)).alias("copies"), F.min("d").alias("lo"), F.max("d").alias("hi"))
     return grouped.where(F.col("copies") > 1).select(
@@ -250,7 +250,7 @@ def malformed_syslog_quarantine(spark: SparkSession, data_dir: str, side_table:
               .when(F.size(F.split(text, ",", 6)) < 6, "short"))
     bad = distinct_records(recs.withColumn("reason", reason).where(F.col("reason").isNotNull()))
     target = side_table or new_work_dir(spark, "syslog_quarantine")
-    bad.write.mode("append").parquet(target)
+    append_new_rows(bad, target, RECORD_KEY)
     return spark.read.parquet(target).select(*RECORD_KEY, "reason")
 
 
@@ -264,7 +264,13 @@ def alert_topic_decode(spark: SparkSession, data_dir: str, topic: str = "alerts"
         .select("partition", "offset", "value")
     text = F.col("value").cast("string")
     parsed = recs.where(is_valid_utf8(F.col("value"))).select(
-        "partition", "offset", F.try_parse_json(text).alias("v"))
+        "partition", "offset", F.try_parse_json(text).alias("v"), *[
+            F.try_parse_json(F.concat(F.lit(start), text, F.lit(end))).alias(name)
+            for name, start, end in (("in_array", "[", "]"), ("in_object", '{"v":', "}"))])
+    # The parser ignores what follows a value; text that is one value and nothing
+    # else stays readable inside both an array and an object.
+    parsed = parsed.where(F.col("in_object").isNotNull() & (
+        F.size(F.try_variant_get(F.col("in_array"), "$", "array<variant>")) == 1))
     members = parsed.select("partition", "offset",
                             F.try_variant_get(F.col("v"), "$", "map<string,variant>").alias("m"))
     one = members.where(F.size("m") == 1).select(

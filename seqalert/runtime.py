@@ -117,6 +117,16 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(hpath)
 
 
+def append_new_rows(rows: DataFrame, path: str, keys: list[str]) -> None:
+    """Append to the Parquet table at ``path`` the rows whose keys it lacks, so
+    that a repeated run adds nothing."""
+    spark = rows.sparkSession
+    if path_exists(spark, path):
+        known = spark.read.parquet(path).select(*keys)
+        rows = rows.join(known, keys, "left_anti").select(*rows.columns)
+    rows.write.mode("append").parquet(path)
+
+
 def is_directory(spark: SparkSession, path: str) -> bool:
     """Whether a path is a directory on its (possibly remote) file system."""
     jvm = spark.sparkContext._jvm

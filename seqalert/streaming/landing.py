@@ -1,8 +1,8 @@
 """Streaming jobs over rotated syslog files (``log_file_lines``).
 
-New files are picked up once each. Files shipped twice carry the same name
-and content, so a batch skips lines of file names already landed by an
-earlier batch (a small, size-checked list) and drops copies within itself.
+New files are picked up once each. Files shipped twice carry the same name and
+line numbers; the stream's state remembers the position of every line landed,
+so copies are dropped and later lines of a known file still arrive.
 Each batch writes its own folder in overwrite mode, so a batch replayed after
 a restart replaces its own attempt: nothing is written twice or lost.
 """
@@ -14,38 +14,17 @@ from pyspark.sql import functions as F
 
 from seqalert.functions.syslog import SEVERITY_LABELS, alert_json, severity_label
 from seqalert.operators.records import DEFAULT_THRESHOLD
-from seqalert.plans.lines import distinct_lines
+from seqalert.plans.lines import LINE_KEY
 from seqalert.plans.log_files import log_lines_with_severity
-from seqalert.runtime import broadcast_if_small, new_work_dir, path_exists
+from seqalert.runtime import new_work_dir
 from seqalert.sources.tables import stream_table
 from seqalert.streaming.runner import run_until_caught_up, start_stream
 
 
-def _new_lines(batch: DataFrame, batch_id: int, landed_root: str) -> DataFrame:
-    """Lines of ``batch`` whose file was not landed by an earlier batch, each
-    ``(file_name, line_no)`` once."""
-    spark = batch.sparkSession
-    fresh = batch
-    if path_exists(spark, landed_root):
-        earlier = spark.read.parquet(landed_root).where(F.col("batch_id") < batch_id) \
-            .select("file_name").distinct()
-        fresh = batch.join(broadcast_if_small(earlier), "file_name", "left_anti")
-    return distinct_lines(fresh)
-
-
 def _file_landing(spark: SparkSession, data_dir: str, work: str, write_batch,
                   max_files_per_trigger: int | None, continuous: bool):
-    lines = stream_table(spark, data_dir, "log_file_lines", max_files_per_trigger)
-
-    def each_batch(batch: DataFrame, batch_id: int) -> None:
-        fresh = _new_lines(batch, batch_id, f"{work}/files").persist()
-        write_batch(fresh, batch_id)
-        fresh.select("file_name").distinct().write.mode("overwrite") \
-            .parquet(f"{work}/files/batch_id={batch_id}")
-        fresh.unpersist()
-
-    query = start_stream(lines, f"{work}/checkpoint", foreach_batch=each_batch,
-                         available_now=not continuous)
+    lines = stream_table(spark, data_dir, "log_file_lines", max_files_per_trigger).dropDuplicates(LINE_KEY)
+    query = start_stream(lines, f"{work}/checkpoint", foreach_batch=write_batch, available_now=not continuous)
     if continuous:
         return query
     run_until_caught_up(query)

@@ -87,8 +87,11 @@ def upsert_by_key(updates: DataFrame, table: str, staging: str, keys: Sequence[s
     # At most ``buckets`` rows: a proven bound for the broadcast.
     current = spark.read.parquet(table).join(F.broadcast(touched), "bucket", "left_semi")
     kept = current.join(new.select(*keys).distinct(), list(keys), "left_anti")
-    # Stage first: the table cannot be overwritten while it is being read.
-    kept.unionByName(new).write.mode("overwrite").parquet(staging)
+    # Stage first: the table cannot be overwritten while it is being read. A
+    # finished copy was left by a merge that stopped while writing back; the
+    # table may lack buckets then, so that copy is used as it is.
+    if not path_exists(spark, f"{staging}/_SUCCESS"):
+        kept.unionByName(new).write.mode("overwrite").parquet(staging)
     write_buckets(spark.read.parquet(staging))
     # The staging copy was written by this merge and is no longer read.
     jvm = spark.sparkContext._jvm
@@ -110,6 +113,8 @@ def upsert_writer(table: str, keys: Sequence[str],
     return write
 
 
-def read_upserted(spark: SparkSession, table: str, columns: Sequence[str]) -> DataFrame:
-    """The merged table, without its bucket column."""
-    return spark.read.parquet(table).select(*columns)
+def read_upserted(spark: SparkSession, table: str, schema: str) -> DataFrame:
+    """The merged table, without its bucket column; empty before the first merge."""
+    if not path_exists(spark, table):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(table).drop("bucket")

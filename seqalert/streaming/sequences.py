@@ -14,10 +14,10 @@ from pyspark.sql import functions as F
 from seqalert.functions.codons import FRAMES
 from seqalert.operators.codon_table import codon_lookup
 from seqalert.operators.tokens import split_all_frames, translate_codons
-from seqalert.plans.lines import distinct_lines
+from seqalert.plans.lines import LINE_KEY
 from seqalert.plans.sequences import wide_report
-from seqalert.runtime import new_work_dir, spread_small_input
-from seqalert.sources.tables import read_table, stream_table, table_path
+from seqalert.runtime import new_work_dir
+from seqalert.sources.tables import read_table, stream_table
 from seqalert.streaming.runner import read_upserted, run_until_caught_up, start_stream, upsert_writer
 
 
@@ -34,7 +34,6 @@ def amino_acid_report_stream(spark: SparkSession, data_dir: str, work_dir: str |
     work = work_dir or new_work_dir(spark, "amino_acid_report_stream")
     lookup = codon_lookup(read_table(spark, data_dir, "codon_table_rows"), table_name)
     lines = stream_table(spark, data_dir, "seq_lines", max_files_per_trigger).select("line")
-    lines = spread_small_input(lines, table_path(data_dir, "seq_lines"))
     named = translate_codons(split_all_frames(lines, with_pos=False), lookup)
     report = named.groupBy("amino_acid").agg(
         *[F.count_if(F.col("frame") == f).alias(f"frame{f}") for f in FRAMES])
@@ -44,7 +43,7 @@ def amino_acid_report_stream(spark: SparkSession, data_dir: str, work_dir: str |
     if continuous:
         return query
     run_until_caught_up(query)
-    return read_upserted(spark, f"{work}/report", ["amino_acid", "frame1", "frame2", "frame3"])
+    return read_upserted(spark, f"{work}/report", "amino_acid string, frame1 bigint, frame2 bigint, frame3 bigint")
 
 
 def per_file_counts_upsert(spark: SparkSession, data_dir: str, work_dir: str | None = None,
@@ -53,19 +52,24 @@ def per_file_counts_upsert(spark: SparkSession, data_dir: str, work_dir: str | N
     """Maintain a table of per-file three-frame counts, where a file landing
     again replaces its rows.
 
-    Each micro-batch computes the wide counts of the files it carries (each
-    ``(file_name, line_no)`` once) and merges them into ``<work_dir>/table``
-    keyed by ``file_name`` (see :func:`upsert_by_key`): a re-landed file
-    replaces, never adds to, its counts. The checkpoint records which landed
-    files were processed, so a restart neither skips nor repeats a file. A
-    landed file is expected to arrive whole within one micro-batch.
+    Each micro-batch adds its lines to ``<work_dir>/lines`` and counts the files
+    it carries anew from all their lines, so a file may arrive in parts. Of a
+    line that landed twice the newer one counts. The counts are merged into
+    ``<work_dir>/table`` keyed by ``file_name`` (see :func:`upsert_by_key`); a
+    row without an amino acid marks a file in which nothing translates.
     """
     work = work_dir or new_work_dir(spark, "per_file_counts")
     lookup = codon_lookup(read_table(spark, data_dir, "codon_table_rows"), table_name)
     lines = stream_table(spark, data_dir, "seq_lines", max_files_per_trigger)
 
     def counts_of_batch(batch: DataFrame, batch_id: int) -> DataFrame:
-        return wide_report(distinct_lines(batch), lookup, keys=("file_name",))
+        batch.select(*LINE_KEY, "line").write.mode("overwrite").parquet(f"{work}/lines/batch_id={batch_id}")
+        files = batch.select("file_name").distinct()
+        landed = spark.read.parquet(f"{work}/lines").where(F.col("batch_id") <= batch_id)
+        lines = landed.join(files, "file_name", "left_semi").groupBy(*LINE_KEY).agg(
+            F.max_by("line", F.struct("batch_id", "line")).alias("line"))
+        counts = wide_report(lines, lookup, keys=("file_name",))
+        return counts.unionByName(files, allowMissingColumns=True)
 
     query = start_stream(lines, f"{work}/checkpoint", available_now=not continuous,
                          foreach_batch=upsert_writer(f"{work}/table", ["file_name"], counts_of_batch))
@@ -77,4 +81,5 @@ def per_file_counts_upsert(spark: SparkSession, data_dir: str, work_dir: str | N
 
 def read_per_file_counts(spark: SparkSession, table: str) -> DataFrame:
     """The merged per-file table ``file_name, amino_acid, frame1, frame2, frame3``."""
-    return read_upserted(spark, table, ["file_name", "amino_acid", "frame1", "frame2", "frame3"])
+    counts = read_upserted(spark, table, "file_name string, amino_acid string, frame1 bigint, frame2 bigint, frame3 bigint")
+    return counts.where(F.col("amino_acid").isNotNull())
