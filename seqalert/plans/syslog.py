@@ -99,6 +99,30 @@ def alerts_per_host(spark: SparkSession, data_dir: str, threshold: int = DEFAULT
         F.max("timestamp").alias("last_seen"))
 
 
+def alert_incidents(spark: SparkSession, data_dir: str, threshold: int = DEFAULT_THRESHOLD,
+                    pause_seconds: int = 3600) -> DataFrame:
+    """``host, started_at, ended_at, alerts, worst_severity``: runs of a host's
+    alerts with no pause longer than ``pause_seconds``.
+
+    Alerts in the same slot of that length always belong together, so they are
+    counted per slot first. Only the slots, whose number depends on the time
+    span and not on the number of alerts, are then put in order for each host.
+    """
+    rows = _filter(_fielded(spark, data_dir, "timestamp"), threshold)
+    kept = distinct_records(rows.select(*RECORD_KEY, "timestamp", "severity", F.col("f_host").alias("host")))
+    pause = pause_seconds * 1_000_000
+    slots = kept.groupBy("host", F.floor(F.unix_micros("timestamp") / pause).alias("slot")).agg(
+        F.min("timestamp").alias("first"), F.max("timestamp").alias("last"),
+        F.count(F.lit(1)).alias("n"), F.min("severity").alias("worst"))
+    in_order = Window.partitionBy("host").orderBy("slot")
+    waited = F.unix_micros("first") - F.unix_micros(F.lag("last").over(in_order))
+    numbered = slots.withColumn("starts", F.coalesce(waited > pause, F.lit(True)).cast("int")) \
+        .withColumn("incident", F.sum("starts").over(in_order))
+    return numbered.groupBy("host", "incident").agg(
+        F.min("first").alias("started_at"), F.max("last").alias("ended_at"), F.sum("n").alias("alerts"),
+        F.min("worst").alias("worst_severity")).drop("incident")
+
+
 def top_alert_hosts(spark: SparkSession, data_dir: str, threshold: int = DEFAULT_THRESHOLD,
                     top: int = 10) -> DataFrame:
     """The ``top`` hosts by alerts (ties by host in byte order), ranked 1, 2, ...
