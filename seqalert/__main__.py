@@ -1,6 +1,7 @@
 """Command line: run one job over a data folder and write its result.
 
     spark-submit --py-files seqalert.zip -m seqalert JOB DATA_DIR OUTPUT [--format parquet]
+    python -m seqalert amino_acid_report_of_files FASTA OUTPUT --codon-table FILE
     python -m seqalert --list
 
 The job's result is written to OUTPUT (refusing to overwrite); jobs that
@@ -13,7 +14,7 @@ from __future__ import annotations
 import argparse
 import sys
 
-from seqalert.plans import codon_tables, log_files, sequences, syslog
+from seqalert.plans import codon_tables, log_files, sequences, syslog, text_files
 from seqalert.runtime import build_session
 from seqalert.streaming import alerts, landing
 from seqalert.streaming import sequences as sequence_streams
@@ -90,24 +91,41 @@ JOBS = {
     "per_file_counts_upsert": sequence_streams.per_file_counts_upsert,
 }
 
+# These read text files by path and write their own output.
+SEQUENCE_FILE_JOBS = {
+    "amino_acid_report_of_files": text_files.amino_acid_report_of_files,
+    "amino_acid_counts_of_files": text_files.amino_acid_counts_of_files,
+}
+LOG_FOLDER_JOBS = {"syslog_alerts_of_folder": text_files.syslog_alerts_of_folder}
+
 
 def main(argv: list[str] | None = None) -> int:
+    every_job = JOBS | SEQUENCE_FILE_JOBS | LOG_FOLDER_JOBS
     parser = argparse.ArgumentParser(prog="seqalert", description=__doc__,
                                      formatter_class=argparse.RawDescriptionHelpFormatter)
-    parser.add_argument("job", nargs="?", choices=sorted(JOBS))
-    parser.add_argument("data_dir", nargs="?")
+    parser.add_argument("job", nargs="?", choices=sorted(every_job))
+    parser.add_argument("data_dir", nargs="?", help="the tables' folder, or the text files to read")
     parser.add_argument("output", nargs="?")
     parser.add_argument("--format", default="parquet")
+    parser.add_argument("--codon-table", help="codon table file, for jobs over sequence files")
     parser.add_argument("--list", action="store_true", help="list the jobs and exit")
     args = parser.parse_args(argv)
     if args.list or not args.job:
-        for name in sorted(JOBS):
-            doc = (JOBS[name].__doc__ or "").strip().splitlines()
+        for name in sorted(every_job):
+            doc = (every_job[name].__doc__ or "").strip().splitlines()
             print(f"{name:32s} {doc[0] if doc else ''}")
         return 0
     if not (args.data_dir and args.output):
         parser.error("JOB needs DATA_DIR and OUTPUT")
+    if args.job in SEQUENCE_FILE_JOBS and not args.codon_table:
+        parser.error(f"{args.job} needs --codon-table")
     spark = build_session(f"seqalert-{args.job}")
+    if args.job in SEQUENCE_FILE_JOBS:
+        SEQUENCE_FILE_JOBS[args.job](spark, args.data_dir, args.output, args.codon_table)
+        return 0
+    if args.job in LOG_FOLDER_JOBS:
+        LOG_FOLDER_JOBS[args.job](spark, args.data_dir, args.output)
+        return 0
     result = JOBS[args.job](spark, args.data_dir)
     result.write.mode("errorifexists").format(args.format).save(args.output)
     return 0

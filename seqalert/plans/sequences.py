@@ -28,18 +28,17 @@ from seqalert.operators.counts import (amino_acid_counts, count_by_amino_acid as
 from seqalert.operators.tokens import (flag_codons as _flag, split_all_frames as _split_all,
                                        split_codons as _split_one, translate_codons as _translate)
 from seqalert.plans.lines import LINE_KEY, LOWER_ASCII, clean_sequence, distinct_lines, strip_one_cr
-from seqalert.runtime import append_new_rows, broadcast_if_small, new_work_dir, spread_small_input, work_root
+from seqalert.runtime import append_new_rows, broadcast_if_small, new_work_dir, spread_input, work_root
 from seqalert.sources import files
-from seqalert.sources.tables import read_table, table_path
+from seqalert.sources.tables import read_table
 
 STANDARD = "standard"
 
 
 def _lines(spark: SparkSession, data_dir: str, *cols: str) -> DataFrame:
-    """The needed columns of ``seq_lines``, spread over all cores when the
-    table is small (see :func:`spread_small_input`)."""
-    lines = read_table(spark, data_dir, "seq_lines").select(*cols)
-    return spread_small_input(lines, table_path(data_dir, "seq_lines"))
+    """The needed columns of ``seq_lines``, dealt out anew if the session asks
+    for it (see :func:`spread_input`)."""
+    return spread_input(read_table(spark, data_dir, "seq_lines").select(*cols))
 
 
 def _raw_lines(spark: SparkSession, data_dir: str, *cols: str) -> DataFrame:
@@ -52,7 +51,7 @@ def _lookup(spark: SparkSession, data_dir: str, table_name: str, layout: str = "
     return codon_lookup(read_table(spark, data_dir, "codon_table_rows"), table_name, layout)
 
 
-def _frame_counts(lines: DataFrame, lookup: DataFrame, keys: tuple[str, ...] = (),
+def frame_counts(lines: DataFrame, lookup: DataFrame, keys: tuple[str, ...] = (),
                   keep_leading: bool = False) -> DataFrame:
     """``*keys, frame, amino_acid, n`` of matching tokens over frames 1-3."""
     tokens = _split_all(lines.select(*keys, "line"), keep_leading, with_pos=False)
@@ -120,13 +119,12 @@ def amino_acid_report_frame(spark: SparkSession, data_dir: str, table_name: str
                        keep_leading=keep_leading)
 
 
-def _write_report_job(spark: SparkSession, report: DataFrame, name: str,
-                      output_dir: str | None) -> DataFrame:
-    out = output_dir or new_work_dir(spark, name)
+def written_report(report: DataFrame, out: str) -> DataFrame:
+    """Write a wide report as ``<out>/table`` and, as text, ``<out>/report``."""
     # The small result is written once as a table; the text report is made
     # from it, so the sequence input is scanned once for both.
     report.write.mode("errorifexists").parquet(f"{out}/table")
-    table = spark.read.parquet(f"{out}/table")
+    table = report.sparkSession.read.parquet(f"{out}/table")
     files.write_frame_report(table, f"{out}/report")
     return table
 
@@ -139,7 +137,7 @@ def amino_acid_report(spark: SparkSession, data_dir: str, output_dir: str | None
     A malformed codon table row fails the job.
     """
     report = amino_acid_report_frame(spark, data_dir, table_name)
-    return _write_report_job(spark, report, "amino_acid_report", output_dir)
+    return written_report(report, output_dir or new_work_dir(spark, "amino_acid_report"))
 
 
 def amino_acid_report_positional(spark: SparkSession, data_dir: str, output_dir: str | None = None,
@@ -148,7 +146,7 @@ def amino_acid_report_positional(spark: SparkSession, data_dir: str, output_dir:
     fields and the skipped frame prefixes looked up as tokens."""
     report = amino_acid_report_frame(spark, data_dir, table_name, layout="positional",
                                      keep_leading=True)
-    return _write_report_job(spark, report, "amino_acid_report_positional", output_dir)
+    return written_report(report, output_dir or new_work_dir(spark, "amino_acid_report_positional"))
 
 
 def amino_acid_report_mito(spark: SparkSession, data_dir: str, table_name: str = "vert_mito") -> DataFrame:
@@ -170,7 +168,7 @@ def amino_acid_report_per_kind(spark: SparkSession, data_dir: str, table_name: s
     no skew to it.
     """
     lines = distinct_lines(_raw_lines(spark, data_dir, "file_name", "line_no", "line"))
-    per_file = _frame_counts(lines, _lookup(spark, data_dir, table_name), keys=("file_name",))
+    per_file = frame_counts(lines, _lookup(spark, data_dir, table_name), keys=("file_name",))
     kinds = broadcast_if_small(read_table(spark, data_dir, "seq_files").select("file_name", "kind"))
     per_kind = per_file.join(kinds, "file_name", "left").groupBy("kind", "frame", "amino_acid") \
         .agg(F.sum("n").alias("n"))
@@ -183,7 +181,7 @@ def amino_acid_report_per_assembly(spark: SparkSession, data_dir: str, table_nam
     assembly. Each ``(file_name, line_no)`` counts once, and counts are reduced
     per file before the small join to the file catalogue."""
     lines = distinct_lines(_raw_lines(spark, data_dir, "file_name", "line_no", "line"))
-    per_file = _frame_counts(lines, _lookup(spark, data_dir, table_name), keys=("file_name",))
+    per_file = frame_counts(lines, _lookup(spark, data_dir, table_name), keys=("file_name",))
     assemblies = broadcast_if_small(read_table(spark, data_dir, "seq_files").select("file_name", "assembly"))
     per_asm = per_file.join(assemblies, "file_name", "left").groupBy("assembly", "frame", "amino_acid") \
         .agg(F.sum("n").alias("n"))
@@ -201,7 +199,7 @@ def amino_acid_report_clean(spark: SparkSession, data_dir: str, table_name: str
 
 def amino_acid_composition(spark: SparkSession, data_dir: str, table_name: str = STANDARD) -> DataFrame:
     """``frame, amino_acid, n, share``: each name's share of a frame's matches."""
-    counts = _frame_counts(_lines(spark, data_dir, "line"), _lookup(spark, data_dir, table_name))
+    counts = frame_counts(_lines(spark, data_dir, "line"), _lookup(spark, data_dir, table_name))
     # At most one row per frame and name here, so the frame window is tiny.
     total = F.sum("n").over(Window.partitionBy("frame"))
     return counts.select("frame", "amino_acid", "n", (F.col("n") / total).alias("share"))

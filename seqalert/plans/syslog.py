@@ -21,21 +21,21 @@ from seqalert.functions.syslog import (first_digit, int_field, is_valid_utf8,
 from seqalert.operators.records import (DEFAULT_PATTERN, DEFAULT_THRESHOLD, RECORD_KEY, alert_rule,
                                         distinct_records, filter_by_severity as _filter,
                                         select_topics, with_fields, with_severity, with_text)
-from seqalert.runtime import append_new_rows, new_work_dir, spread_small_input
-from seqalert.sources.tables import read_table, table_path
+from seqalert.runtime import append_new_rows, new_work_dir, spread_input
+from seqalert.sources.tables import read_table
 
 
 def _records(spark: SparkSession, data_dir: str, pattern: str | None = DEFAULT_PATTERN,
              spread: bool = False) -> DataFrame:
     """Records of matching topics (all topics when ``pattern`` is None).
 
-    ``spread`` redistributes a small table over all cores first; it pays off
+    ``spread`` lets the session's setting deal the rows out anew; it pays off
     only for per-record work heavier than the shuffle, such as parsing the
     syslog time, not for the plain severity filters.
     """
     records = read_table(spark, data_dir, "syslog_records")
     records = select_topics(records, pattern) if pattern is not None else records
-    return spread_small_input(records, table_path(data_dir, "syslog_records")) if spread else records
+    return spread_input(records) if spread else records
 
 
 def _texts(spark: SparkSession, data_dir: str, *extra: str, pattern: str | None = DEFAULT_PATTERN,
@@ -306,21 +306,27 @@ def alert_topic_decode(spark: SparkSession, data_dir: str, topic: str = "alerts"
     return strings.distinct()
 
 
+def alerts_between(spark: SparkSession, data_dir: str, start: str, end: str, pattern: str = DEFAULT_PATTERN,
+                   threshold: int = DEFAULT_THRESHOLD) -> DataFrame:
+    """``topic, partition, offset, value`` alerts of records with ``start <= timestamp < end``.
+
+    The time range is a plain predicate on the scan, so Parquet row groups
+    outside it are skipped.
+    """
+    records = read_table(spark, data_dir, "syslog_records").where(
+        (F.col("timestamp") >= F.to_timestamp(F.lit(start))) & (F.col("timestamp") < F.to_timestamp(F.lit(end))))
+    return distinct_records(alert_rule(records, pattern, threshold)).select(*RECORD_KEY, "value")
+
+
 def alerts_backfill(spark: SparkSession, data_dir: str, start: str = "2026-01-01T00:00:00Z",
                     end: str = "2026-01-08T00:00:00Z", output_root: str | None = None,
                     pattern: str = DEFAULT_PATTERN, threshold: int = DEFAULT_THRESHOLD) -> DataFrame:
     """Re-run the alert rule over records with ``start <= timestamp < end``.
 
-    The time range is a plain predicate on the scan, so Parquet row groups
-    outside it are skipped. Alerts are written to
-    ``<output_root>/range=<start>_<end>``, replacing an earlier run of the
+    Alerts are written to ``<output_root>/range=<start>_<end>``, replacing an earlier run of the
     same range.
     """
-    t0 = F.to_timestamp(F.lit(start))
-    t1 = F.to_timestamp(F.lit(end))
-    recs = read_table(spark, data_dir, "syslog_records").where(
-        (F.col("timestamp") >= t0) & (F.col("timestamp") < t1))
-    alerts = distinct_records(alert_rule(recs, pattern, threshold)).select(*RECORD_KEY, "value")
+    alerts = alerts_between(spark, data_dir, start, end, pattern, threshold)
     root = output_root or new_work_dir(spark, "alerts_backfill")
     label = f"{start}_{end}".replace(":", "")
     target = f"{root}/range={label}"

@@ -5,13 +5,18 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from functools import reduce
+from operator import add
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# Lookups and dimension tables up to this many rows are broadcast; anything
-# larger goes through a shuffle join instead.
-BROADCAST_MAX_ROWS = 2_000_000
+# Lookups and dimension tables up to this size are broadcast; anything larger
+# goes through a shuffle join instead.
+BROADCAST_MAX_BYTES = 64_000_000
+# What a value takes beside its own bytes.
+VALUE_OVERHEAD = 16
+INPUT_PARTITIONS = "spark.seqalert.input.partitions"
 
 
 def build_session(app_name: str = "seqalert", master: str | None = None,
@@ -69,44 +74,29 @@ def new_work_dir(spark: SparkSession, name: str) -> str:
     return f"{work_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Hint a broadcast join for ``df`` only after checking its row count.
+def broadcast_if_small(df: DataFrame, max_bytes: int = BROADCAST_MAX_BYTES) -> DataFrame:
+    """Hint a broadcast join for ``df`` only after checking the size of its values.
 
-    The check is one count over a table that is expected to be small (a codon
-    lookup, a file catalogue). Above ``max_rows`` the frame is returned as is
+    The check is one sum over a table that is expected to be small (a codon
+    lookup, a file catalogue). Above ``max_bytes`` the frame is returned as is
     and Spark plans a shuffle join; AQE may still broadcast it if the runtime
     size turns out small.
     """
-    if df.count() <= max_rows:
-        return F.broadcast(df)
-    return df
+    widths = (F.coalesce(F.octet_length(F.col(c).cast("string")), F.lit(0)) + VALUE_OVERHEAD for c in df.columns)
+    size = df.agg(F.sum(reduce(add, widths))).first()[0] or 0
+    return F.broadcast(df) if size <= max_bytes else df
 
 
-def input_bytes(spark: SparkSession, path: str) -> int:
-    """Total size of the files under ``path`` (file-system metadata only)."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return int(fs.getContentSummary(hpath).getLength())
-
-
-def spread_small_input(df: DataFrame, path: str) -> DataFrame:
-    """Spread a small input over all cores before CPU-heavy per-row work.
+def spread_input(df: DataFrame) -> DataFrame:
+    """Deal the rows out over as many partitions as the session setting
+    ``spark.seqalert.input.partitions`` says; without it, leave them as read.
 
-    A small table is often one Parquet row group, which Spark reads as one
-    task; cutting every line into thousands of tokens would then run on one
-    core. When the input is smaller than one split per core, the rows are
-    redistributed round-robin (a shuffle of a small input). Larger inputs
-    already arrive in at least one split per core and are left alone, so a
-    large scan never pays an extra shuffle.
+    A table of one Parquet row group is read by one task, which would then cut
+    every line into tokens on one core. Set it for such tables only: it costs a
+    shuffle of the input.
     """
-    spark = df.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    # Spark's parsed value, so sizes written as e.g. "256MB" are understood.
-    split = int(spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes())
-    if input_bytes(spark, path) < split * cores:
-        return df.repartition(cores * 2)
-    return df
+    partitions = df.sparkSession.conf.get(INPUT_PARTITIONS, None)
+    return df.repartition(int(partitions)) if partitions else df
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:

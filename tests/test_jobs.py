@@ -4,6 +4,7 @@ that do not depend on how the input is partitioned."""
 from __future__ import annotations
 
 from seqalert.plans import sequences, syslog
+from seqalert.runtime import broadcast_if_small, spread_input
 from seqalert.sources.tables import read_table
 
 from conftest import rows_of
@@ -28,9 +29,9 @@ def test_report_independent_of_partitioning(spark, sf0001):
     try:
         spark.conf.set("spark.sql.shuffle.partitions", "3")
         assert rows_of(sequences.amino_acid_report_frame(spark, sf0001)) == base
+        per_file = rows_of(sequences.amino_acid_report_per_file(spark, sf0001))
         spark.conf.set("spark.sql.shuffle.partitions", "31")
-        assert rows_of(sequences.amino_acid_report_per_file(spark, sf0001)) == \
-            rows_of(sequences.amino_acid_report_per_file(spark, sf0001))
+        assert rows_of(sequences.amino_acid_report_per_file(spark, sf0001)) == per_file
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", old)
 
@@ -55,18 +56,17 @@ def test_results_do_not_depend_on_session_time_zone(spark, sf0001):
         spark.conf.set("spark.sql.session.timeZone", old)
 
 
-def test_small_inputs_are_spread_and_large_ones_left_alone(spark, sf0001):
-    from seqalert.runtime import spread_small_input
-    from seqalert.sources.tables import table_path
-    path = table_path(sf0001, "seq_lines")
-    old = spark.conf.get("spark.sql.files.maxPartitionBytes")
+def test_input_is_spread_only_when_asked(spark, sf0001):
+    lines = read_table(spark, sf0001, "seq_lines")
+    assert spread_input(lines).rdd.getNumPartitions() == lines.rdd.getNumPartitions()
     try:
-        spark.conf.set("spark.sql.files.maxPartitionBytes", "256MB")
-        spread = spread_small_input(read_table(spark, sf0001, "seq_lines"), path)
-        assert spread.rdd.getNumPartitions() == 2 * spark.sparkContext.defaultParallelism
-        # With one-kilobyte splits the same table already fills every core.
-        spark.conf.set("spark.sql.files.maxPartitionBytes", "1k")
-        plain = read_table(spark, sf0001, "seq_lines")
-        assert spread_small_input(plain, path).rdd.getNumPartitions() == plain.rdd.getNumPartitions()
+        spark.conf.set("spark.seqalert.input.partitions", "5")
+        assert spread_input(lines).rdd.getNumPartitions() == 5
     finally:
-        spark.conf.set("spark.sql.files.maxPartitionBytes", old)
+        spark.conf.unset("spark.seqalert.input.partitions")
+
+
+def test_broadcast_is_bounded_by_bytes(spark):
+    names = spark.createDataFrame([("x" * 1000,), (None,)], "name string")
+    assert "broadcast" in broadcast_if_small(names, 2000)._jdf.queryExecution().logical().toString()
+    assert broadcast_if_small(names, 900) is names

@@ -28,15 +28,9 @@ def test_per_frame_counts_scan_once(spark, sf0001):
     assert text.count("seq_lines.parquet") == 1
 
 
-def test_backfill_range_reaches_the_scan(spark, sf0001, work):
-    recs = syslog.alerts_backfill(spark, sf0001, output_root=work)
-    assert recs.count() >= 0
-    from seqalert.operators.records import alert_rule
-    from seqalert.sources.tables import read_table
-    from pyspark.sql import functions as F
-    df = alert_rule(read_table(spark, sf0001, "syslog_records")
-                    .where(F.col("timestamp") >= F.to_timestamp(F.lit("2026-01-01T00:00:00Z"))))
-    assert "GreaterThanOrEqual(timestamp" in formatted(df)
+def test_backfill_range_reaches_the_scan(spark, sf0001):
+    text = formatted(syslog.alerts_between(spark, sf0001, "2026-01-01T00:00:00Z", "2026-01-08T00:00:00Z"))
+    assert "GreaterThanOrEqual(timestamp" in text and "LessThan(timestamp" in text
 
 
 def test_alert_rule_prunes_to_needed_columns(spark, sf0001):
