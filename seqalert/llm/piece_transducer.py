@@ -49,11 +49,12 @@ class PieceTransducer:
         if any(MARK in piece.lstrip(MARK) for piece in self.arcs):
             raise ValueError("pieces that continue into a space are not supported")
         self.score = {piece: model.get_score(i) for piece, i in self.arcs.items()}
-        # Lengths, longest first, of the pieces that end in the same two characters.
-        lengths = defaultdict(set)
+        # Lengths to try, longest first, by the last three characters.
+        lengths = defaultdict(lambda: {1, 2})
         for piece in self.arcs:
-            lengths[piece[-2:]].add(len(piece))
-        self.lengths = {end: sorted(found - {1}, reverse=True) + [1] for end, found in lengths.items()}
+            if len(piece) > 2:
+                lengths[piece[-3:]].add(len(piece))
+        self.lengths = {end: sorted(found, reverse=True) for end, found in lengths.items()}
         self.joints: dict[tuple[str, str], bool] = {}
         self.segments: dict[str, bytes] = {}
 
@@ -85,15 +86,21 @@ class PieceTransducer:
         Only one arc into each position has a finite weight, so the search for
         the best one stops there, and one state per position is enough.
         """
-        last = [""] * (len(segment) + 1)
+        arcs, lengths, known = self.arcs, self.lengths.get, self.joints.get
+        last = [""]
         for end in range(1, len(segment) + 1):
-            for length in self.lengths.get(segment[max(0, end - 2):end], (1,)):
-                start = end - length
-                if start >= 0:
-                    piece = segment[start:end]
-                    if (length == 1 or piece in self.arcs) and self._finite(last[start], piece):
-                        last[end] = piece
+            for length in lengths(segment[end - 3 if end > 3 else 0:end], (2, 1)):
+                if length > end:
+                    continue
+                piece = segment[end - length:end]
+                if length == 1 or piece in arcs:
+                    before = last[-length]
+                    finite = known((before, piece))
+                    if finite or finite is None and self._finite(before, piece):
+                        last.append(piece)
                         break
+            else:
+                raise ValueError(f"no path into position {end} of {segment!r}")
         path, at = [], len(segment)
         while at:
             path.append(last[at])
