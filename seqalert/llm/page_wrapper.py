@@ -44,6 +44,10 @@ FURNITURE_WORDS = set("ad ads advert adverts advertisement banner breadcrumb bre
                       "cookie cookies disqus footer login menu modal nav navbar navigation newsletter notice "
                       "pagination popup promo recommended related replies search share sharing sidebar social "
                       "sponsor sponsored subscribe toolbar widget".split())
+# These never hold an article, however much text they have. Others only look like
+# furniture: a form or a "no-sidebar" may enclose the whole page.
+NO_ARTICLE = PAGE_FURNITURE - {"form"}
+COMMENT_WORDS = {"comment", "comments", "disqus", "replies"}
 # The article's own heading may lie in a header; that of the site may not.
 HEADER_WORDS = {"header", "masthead"}
 ARTICLE_LABELS = [{"article"}, {"main"}, {"articlebody"}, {"content", "post", "entry", "story"}]
@@ -57,10 +61,10 @@ MAX_TEMPLATE_CHARS = 300
 class Element:
     """An element of a page: its label words, and its texts and children in order."""
 
-    __slots__ = ("tag", "words", "content")
+    __slots__ = ("tag", "words", "content", "size")
 
     def __init__(self, tag: str, words: frozenset[str] = frozenset()):
-        self.tag, self.words, self.content = tag, words, []
+        self.tag, self.words, self.content, self.size = tag, words, [], 0
 
     def label(self) -> str:
         return " ".join([self.tag, *sorted(self.words)])
@@ -161,13 +165,64 @@ def _loaded(text: str) -> tuple[dict, int | None]:
     return wrapper, article_label(wrapper)
 
 
+def measure(element: Element) -> bool:
+    """Set ``size``, the characters that may belong to an article, in the whole tree.
+
+    Returns whether the element holds a main heading, which tells a page that
+    allows comments from the comments themselves.
+    """
+    heading = element.tag == "h1"
+    for x in element.content:
+        if isinstance(x, str):
+            element.size += len(x) - x.count(" ")
+        elif x.tag not in NO_ARTICLE:
+            heading |= measure(x)
+            element.size += x.size
+    if not heading and not element.words.isdisjoint(COMMENT_WORDS):
+        element.size = 0
+    return heading
+
+
+def largest(root: Element, names: set[str]) -> list[Element]:
+    """The path from below ``root`` to its largest element with one of ``names``."""
+    best: list[Element] = []
+    todo = [(root, [])]
+    while todo:
+        element, path = todo.pop()
+        for x in element.content:
+            if isinstance(x, Element) and x.size > (best[-1].size if best else 0) and x.tag not in NO_ARTICLE:
+                if names.isdisjoint([x.tag, *x.words]):
+                    todo.append((x, [*path, x]))
+                else:
+                    best = [*path, x]
+    return best
+
+
+def enclosing(root: Element, path: list[Element]) -> set[Element]:
+    """Elements that stay even if they look like furniture.
+
+    These are the ones on the ``path`` to the article, and below it, or below
+    ``root`` without one, those with most of its text.
+    """
+    found, element = set(path), path[-1] if path else root
+    half = element.size / 2
+    while element := next((x for x in element.content if isinstance(x, Element) and x.size > half), None):
+        found.add(element)
+    return found
+
+
 def main_text(html: str | None, wrapper: dict, article: int | None) -> str:
     """The article's text: blocks in page order, white space as single spaces.
 
     A page without the host's article element, and a host without any, give all
-    text that is neither page furniture nor template.
+    text that is neither page furniture nor template, unless an article element
+    has most of the page's text. Elements around the article are never furniture.
     """
     root = parse(html)
+    measure(root)
+    if article is None:
+        article = next((i for i, names in enumerate(ARTICLE_LABELS)
+                        if (path := largest(root, names)) and 2 * path[-1].size > root.size), None)
 
     def read(element: Element, part: dict | None, names: set[str], inside: bool, skip_template: bool) -> Iterator[str]:
         template = (skip_template and part and part["text"] and not part["repeated"]
@@ -180,7 +235,7 @@ def main_text(html: str | None, wrapper: dict, article: int | None) -> str:
             block = x.tag not in INLINE
             if block:
                 yield " "
-            if not _is_furniture(x.tag, x.words, inside and bool(names)):
+            if x in kept or not _is_furniture(x.tag, x.words, inside and bool(names)):
                 below = part and (part["parts"].get(x.label()) if block else None)
                 yield from read(x, below, names, inside or not names.isdisjoint([x.tag, *x.words]), skip_template)
             if block:
@@ -188,6 +243,7 @@ def main_text(html: str | None, wrapper: dict, article: int | None) -> str:
 
     attempts = [(ARTICLE_LABELS[article], False, False)] if article is not None else []
     for names, inside, skip_template in [*attempts, (set(), True, True), (set(), True, False)]:
+        kept = enclosing(root, largest(root, names))
         if text := " ".join("".join(read(root, wrapper, names, inside, skip_template)).split()):
             return text
     return ""

@@ -33,3 +33,17 @@ def test_alignment_finds_optional_repeated_and_slots():
     assert both == aligned(b, a)
     assert both["text"] == "same" and both["parts"]["h1"]["text"] is None
     assert both["parts"]["p"]["repeated"] and both["parts"]["hr"]["pages"] < both["pages"]
+
+
+def test_elements_around_the_article_are_not_furniture(spark):
+    around = [("<form id='aspnet'><article>", "</article><input value='x'></form>"),
+              ("<div class='content no-sidebar'><article>", "</article></div>"),
+              ("<article class='post share'>", "</article><div class='related'><article>Next</article></div>"),
+              ("<article><form>", "</form></article>"), ("<div id='page' class='comments-open has-header'><main>", "</main></div>"),
+              ("<form>", "</form>"), ("<div class='notice'>", "</div>")]
+    body = "<h1>Title {n}</h1><p>" + "Word {n} of a longer text. " * 9 + "</p><div class='share'>Tell</div><nav>Up</nav>"
+    rows = [(10 * k + n, f"http://h{k}.org/{n}", f"<nav>Home</nav>{a}{body.format(n=n)}{b}<footer>End</footer>")
+            for k, (a, b) in enumerate(around) for n in range(8)]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    assert {r.page_id: r.text for r in extracted(pages).collect()} == {
+        i: f"Title {i % 10} " + " ".join([f"Word {i % 10} of a longer text."] * 9) for i, *_ in rows}
