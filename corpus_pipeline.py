@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from seqalert.llm.block_naming import without_duplicates
-from seqalert.llm.packing import packed_documents
+from seqalert.llm.packing import packed_pieces
 from seqalert.llm.quality_classifier import of_good_quality
 from seqalert.llm.secret_ledger import without_secrets
 from seqalert.llm.simhash import without_near_duplicates
@@ -40,8 +40,8 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFra
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Cut the documents into pieces and place them in training sequences."""
-    return packed_documents(docs)
+    """Cut the documents into pieces of token ids and place them in training sequences."""
+    return packed_pieces(docs)
 
 
 STAGES = [

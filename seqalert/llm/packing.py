@@ -229,16 +229,25 @@ def sequences(packed: DataFrame, capacity: int = CAPACITY, pad_id: int = 0) -> D
     """Join packed pieces that still carry ``ids`` into padded training rows.
 
     Returns ``sequence_id``, ``ids`` (little-endian unsigned 32-bit numbers)
-    and ``n_tokens`` without padding. A sequence whose length is a power of two
-    is not padded.
+    and ``n_tokens`` without padding.
     """
     parts = F.array_sort(F.collect_list(F.struct("offset", "ids")))
     tokens = F.sum("length")
     joined = F.aggregate("parts", F.lit(b""), lambda a, x: F.concat(a, x["ids"]))
     padding = F.repeat(F.lit(array("I", [pad_id]).tobytes().hex()), (capacity - F.col("n_tokens")).cast("int"))
     return (packed.groupBy("sequence_id").agg(parts.alias("parts"), tokens.alias("n_tokens"))
-            .select("sequence_id", F.when(F.bit_count("n_tokens") == 1, joined)
-                    .otherwise(F.concat(joined, F.unhex(padding))).alias("ids"), "n_tokens"))
+            .select("sequence_id", F.concat(joined, F.unhex(padding)).alias("ids"), "n_tokens"))
+
+
+def packed_pieces(docs: DataFrame, tokenizer_path: str | None = None) -> DataFrame:
+    """Where each piece of each document lies, with its token ids.
+
+    :func:`sequences` joins the result into training rows.
+    """
+    pieces = token_pieces(docs, tokenizer_file("byte_bpe_50k.json", tokenizer_path))
+    # Places are found without the ids, which are shuffled once to join them.
+    pieces = stored(pieces.withColumn("piece", F.monotonically_increasing_id()), "token-pieces")
+    return pack(pieces.drop("ids")).join(pieces.select("piece", "ids"), "piece").drop("piece")
 
 
 def packed_documents(docs: DataFrame, tokenizer_path: str | None = None) -> DataFrame:

@@ -4,6 +4,7 @@ All texts, credentials included, are made up for the tests."""
 
 import os
 import random
+from array import array
 from hashlib import sha256
 from zlib import crc32
 
@@ -155,3 +156,28 @@ def test_pipeline_keeps_one_document_of_each_group(spark, tmp_path):
         .write.parquet(f"{tmp_path}/labels.parquet")
     kept = {r.doc_id for r in corpus_pipeline.run(spark, str(tmp_path)).collect()}
     assert 60 in kept and 0 not in kept and set(range(2, 60)) <= kept
+
+
+@needs_tokenizer
+def test_pipeline_result_makes_padded_training_rows(spark, tmp_path):
+    from tokenizers import Tokenizer
+
+    texts = [prose(n, 80 * n) for n in range(1, 12)]
+    documents(spark, texts).write.parquet(f"{tmp_path}/documents.parquet")
+    spark.createDataFrame([(n, 1, 0) for n in range(11)], "doc_id long, quality int, toxic int") \
+        .write.parquet(f"{tmp_path}/labels.parquet")
+    packed = corpus_pipeline.run(spark, str(tmp_path))
+    rows = {r.sequence_id: np.frombuffer(r.ids, "<u4") for r in packing.sequences(packed).collect()}
+    assert rows and all(len(ids) == 2048 for ids in rows.values())
+    found = {}
+    for r in packed.orderBy("doc_id", "start").collect():
+        found.setdefault(r.doc_id, []).extend(rows[r.sequence_id][r.offset:r.offset + r.length].tolist())
+    tokenizer = Tokenizer.from_file(tokenizer_file("byte_bpe_50k.json"))
+    assert found == {n: tokenizer.encode(t, add_special_tokens=False).ids + [1] for n, t in enumerate(texts)}
+
+
+def test_sequences_pad_every_length(spark):
+    rows = [(n, 0, n, array("I", range(1, n + 1)).tobytes()) for n in range(1, 9)]
+    packed = spark.createDataFrame(rows, "sequence_id long, offset long, length long, ids binary")
+    assert {r.n_tokens: list(array("I", bytes(r.ids))) for r in packing.sequences(packed, 8).collect()} == {
+        n: [*range(1, n + 1)] + [0] * (8 - n) for n in range(1, 9)}
