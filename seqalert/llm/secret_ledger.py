@@ -119,11 +119,16 @@ def masked(texts: pd.Series, starts: pd.Series, ends: pd.Series) -> pd.Series:
 
 
 def without_secrets(docs: DataFrame, ledger_path: str) -> DataFrame:
-    """``docs`` with found secrets masked and ``n_chars`` brought up to date."""
+    """``docs`` with found secrets masked and ``n_chars`` brought up to date.
+
+    Rows that share an id are versions of a document, each with its own findings.
+    """
     found = stored(scan_history(docs, ledger_path).filter(F.size("spans") > 0)
-                   .select("doc_id", F.col("spans")["start"].alias("secret_starts"),
-                           F.col("spans")["end"].alias("secret_ends")).dropDuplicates(["doc_id"]), "secrets")
-    clean = docs.join(found, "doc_id", "left").withColumn(
+                   .select(F.col("doc_id").alias("secret_id"), F.col("blob").alias("secret_blob"),
+                           F.col("spans")["start"].alias("secret_starts"), F.col("spans")["end"].alias("secret_ends"))
+                   .dropDuplicates(["secret_id", "secret_blob"]), "secrets")
+    same_text = F.sha2(F.coalesce(docs["text"], F.lit("")), 256) == found["secret_blob"]
+    clean = docs.join(found, (docs["doc_id"] == found["secret_id"]) & same_text, "left").withColumn(
         "text", masked("text", "secret_starts", "secret_ends"))
     if "n_chars" in docs.columns:
         clean = clean.withColumn("n_chars", F.when(F.col("secret_starts").isNull(), F.col("n_chars"))

@@ -10,6 +10,7 @@ from zlib import crc32
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from seqalert.llm import block_naming, packing, quality_classifier, quality_rules, secret_ledger, simhash
@@ -110,6 +111,15 @@ def test_secret_ledger_scans_each_text_once(spark, tmp_path):
     assert clean[2].text == "nothing" and clean[3].text is None
 
 
+def test_each_version_of_a_document_is_masked_by_its_own_findings(spark, tmp_path):
+    texts = [f"first {FAKE_KEY}", f"a later version {FAKE_KEY} end", "nothing to hide in this version at all", None]
+    versions = documents(spark, texts).withColumn("doc_id", F.lit(7).cast("long"))
+    clean = secret_ledger.without_secrets(versions, str(tmp_path / "ledger"))
+    assert {(r.text, r.n_chars) for r in clean.collect()} == {
+        (t, len(t or "")) for t in ["first [secret]", "a later version [secret] end", texts[2], None]}
+    assert clean.count() == 4
+
+
 def test_cutting_stock_uses_every_item_once():
     rng = random.Random(2)
     # Items up to a third of a sequence can fill sequences almost without padding.
