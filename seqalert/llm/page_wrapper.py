@@ -1,26 +1,25 @@
 """Main text of web pages, read with a wrapper inferred for each host.
 
-The element streams of a host's pages are aligned one after the other into a
+The elements of a host's pages are aligned by their path of labels into a
 wrapper, a regular expression without unions: an element missing on some pages
 becomes optional, one met again becomes a repeated group, and text that differs
 becomes a slot. Text that stays the same on many pages belongs to the template.
 
-Wrappers merge in any order. Each task first merges its own pages, then the few
-partial wrappers of a host are merged, so a host with very many pages needs no
-large group. The wrapper then tells where the article lies on that host's
-pages, and which of the text is template.
+Over pages, a wrapper is a table with one row for each host and path, which
+keeps the smallest and largest hash of the text. Rows merge in any order, so a
+host with very many pages or labels needs no large group. The wrapper then tells
+where the article lies on that host's pages, and which of the text is template.
 """
 
 from __future__ import annotations
 
-import json
 import re
 from collections.abc import Iterator
-from functools import lru_cache
+from hashlib import blake2b
 from html import unescape
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -52,10 +51,8 @@ COMMENT_WORDS = {"comment", "comments", "disqus", "replies"}
 HEADER_WORDS = {"header", "masthead"}
 ARTICLE_LABELS = [{"article"}, {"main"}, {"articlebody"}, {"content", "post", "entry", "story"}]
 MAX_DEPTH = 60
-MAX_CHILDREN = 200
 # Text is template when it is the same on all of at least this many pages.
 TEMPLATE_PAGES = 5
-MAX_TEMPLATE_CHARS = 300
 
 
 class Element:
@@ -110,16 +107,13 @@ def parse(html: str | None) -> Element:
 
 def wrapper_of(element: Element) -> dict:
     """The wrapper of a single page: ``pages``, ``repeated``, ``text``, ``parts``."""
-    text = element.text()
-    wrapper = {"pages": 1, "repeated": False, "text": text if len(text) <= MAX_TEMPLATE_CHARS else None, "parts": {}}
+    wrapper = {"pages": 1, "repeated": False, "text": element.text(), "parts": {}}
     for part in element.content:
         if isinstance(part, Element) and part.tag not in INLINE:
             label, found = part.label(), wrapper_of(part)
-            same = wrapper["parts"].get(label)
-            if same:
+            if same := wrapper["parts"].get(label):
                 found = aligned(same, found) | {"pages": 1, "repeated": True}
-            if same or len(wrapper["parts"]) < MAX_CHILDREN:
-                wrapper["parts"][label] = found
+            wrapper["parts"][label] = found
     return wrapper
 
 
@@ -131,10 +125,7 @@ def aligned(a: dict, b: dict) -> dict:
     """
     parts = dict(a["parts"])
     for label, part in b["parts"].items():
-        if label in parts:
-            parts[label] = aligned(parts[label], part)
-        elif len(parts) < MAX_CHILDREN:
-            parts[label] = part
+        parts[label] = aligned(parts[label], part) if label in parts else part
     return {"pages": a["pages"] + b["pages"], "repeated": a["repeated"] or b["repeated"],
             "text": a["text"] if a["text"] == b["text"] else None, "parts": parts}
 
@@ -144,25 +135,38 @@ def _is_furniture(tag: str, words: set[str] | frozenset[str], in_article: bool)
             or not in_article and (tag == "header" or not words.isdisjoint(HEADER_WORDS)))
 
 
-def article_label(wrapper: dict) -> int | None:
-    """Which of ``ARTICLE_LABELS`` marks the article on most of the host's pages."""
-    found = [0] * len(ARTICLE_LABELS)
+def article_labels(wrapper: dict) -> set[int]:
+    """Which of ``ARTICLE_LABELS`` a page has outside of page furniture."""
+    found: set[int] = set()
     todo = list(wrapper["parts"].items())
     while todo:
         label, part = todo.pop()
         tag, *words = label.split(" ")
         if not _is_furniture(tag, set(words), False):
-            for i, names in enumerate(ARTICLE_LABELS):
-                if not names.isdisjoint([tag, *words]):
-                    found[i] = max(found[i], part["pages"])
+            found |= {i for i, names in enumerate(ARTICLE_LABELS) if not names.isdisjoint([tag, *words])}
             todo += part["parts"].items()
-    return next((i for i, pages in enumerate(found) if 2 * pages > wrapper["pages"]), None)
+    return found
+
+
+def hashed(text: str) -> int:
+    """A 64-bit hash that is the same in every process."""
+    return int.from_bytes(blake2b(text.encode("utf-8", "replace"), digest_size=8).digest(), "big", signed=True)
 
 
-@lru_cache(maxsize=200)
-def _loaded(text: str) -> tuple[dict, int | None]:
-    wrapper = json.loads(text)
-    return wrapper, article_label(wrapper)
+def wrapper_rows(wrapper: dict) -> list[tuple[int, bool, int]]:
+    """``(path, slot, text)`` of every element of a page's wrapper, by hash.
+
+    Paths 0 to 3 stand for the page's ``ARTICLE_LABELS``, and -1 for the page.
+    An element without text has the text 0.
+    """
+    rows = [(i, True, 0) for i in (-1, *article_labels(wrapper))]
+    todo = [("", wrapper)]
+    while todo:
+        path, part = todo.pop()
+        slot = part["repeated"] or part["text"] is None
+        rows.append((hashed(path), slot, hashed(part["text"]) if part["text"] and not slot else 0))
+        todo += [(f"{path}/{label}", below) for label, below in part["parts"].items()]
+    return rows
 
 
 def measure(element: Element) -> bool:
@@ -211,7 +215,7 @@ def enclosing(root: Element, path: list[Element]) -> set[Element]:
     return found
 
 
-def main_text(html: str | None, wrapper: dict, article: int | None) -> str:
+def main_text(html: str | None, template: frozenset[int], article: int | None) -> str:
     """The article's text: blocks in page order, white space as single spaces.
 
     A page without the host's article element, and a host without any, give all
@@ -224,60 +228,57 @@ def main_text(html: str | None, wrapper: dict, article: int | None) -> str:
         article = next((i for i, names in enumerate(ARTICLE_LABELS)
                         if (path := largest(root, names)) and 2 * path[-1].size > root.size), None)
 
-    def read(element: Element, part: dict | None, names: set[str], inside: bool, skip_template: bool) -> Iterator[str]:
-        template = (skip_template and part and part["text"] and not part["repeated"]
-                    and part["pages"] >= TEMPLATE_PAGES)
+    def read(element: Element, path: str | None, names: set[str], inside: bool) -> Iterator[str]:
+        # Without a path, no text counts as template.
+        skipped = path is not None and hashed(path) in template
         for x in element.content:
             if isinstance(x, str):
-                if inside and not template:
+                if inside and not skipped:
                     yield x
                 continue
             block = x.tag not in INLINE
             if block:
                 yield " "
             if x in kept or not _is_furniture(x.tag, x.words, inside and bool(names)):
-                below = part and (part["parts"].get(x.label()) if block else None)
-                yield from read(x, below, names, inside or not names.isdisjoint([x.tag, *x.words]), skip_template)
+                below = f"{path}/{x.label()}" if block and path is not None else None
+                yield from read(x, below, names, inside or not names.isdisjoint([x.tag, *x.words]))
             if block:
                 yield " "
 
-    attempts = [(ARTICLE_LABELS[article], False, False)] if article is not None else []
-    for names, inside, skip_template in [*attempts, (set(), True, True), (set(), True, False)]:
+    attempts = [(ARTICLE_LABELS[article], False, None)] if article is not None else []
+    for names, inside, path in [*attempts, (set(), True, ""), (set(), True, None)]:
         kept = enclosing(root, largest(root, names))
-        if text := " ".join("".join(read(root, wrapper, names, inside, skip_template)).split()):
+        if text := " ".join("".join(read(root, path, names, inside)).split()):
             return text
     return ""
 
 
 def host_wrappers(pages: DataFrame) -> DataFrame:
-    """``host`` and ``wrapper`` (JSON) for every host of ``pages`` (``host``, ``html``)."""
-    schema = "host string, shard int, wrapper string"
-
-    def rows(wrappers: dict[str, dict], shard: int) -> pd.DataFrame:
-        return pd.DataFrame({"host": list(wrappers), "shard": shard,
-                             "wrapper": [json.dumps(w) for w in wrappers.values()]}, dtype=object)
+    """``host``, ``article`` and ``template`` for every host of ``pages`` (``host``, ``html``).
 
+    ``article`` is the place in ``ARTICLE_LABELS`` of the label that marks the
+    article on most pages, and ``template`` has the hashed paths of constant text.
+    """
     def infer(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        wrappers: dict[str, dict] = {}
-        shard = 0
         for batch in batches:
-            for host, html, shard in zip(batch["host"], batch["html"], batch["shard"]):
-                found = wrapper_of(parse(html))
-                wrappers[host] = aligned(wrappers[host], found) if host in wrappers else found
-            if len(wrappers) > 1000:
-                yield rows(wrappers, shard)
-                wrappers = {}
-        yield rows(wrappers, shard)
+            rows = [(host, *row) for host, html in zip(batch["host"], batch["html"])
+                    for row in wrapper_rows(wrapper_of(parse(html)))]
+            hosts, paths, slots, texts = zip(*rows) if rows else [()] * 4
+            yield pd.DataFrame({"host": pd.Series(hosts, dtype=object), "path": pd.Series(paths, dtype="int64"),
+                                "slot": pd.Series(slots, dtype=bool), "text": pd.Series(texts, dtype="int64")})
+
+    parts = pages.mapInPandas(infer, "host string, path long, slot boolean, text long").groupBy("host", "path").agg(
+        F.count(F.lit(1)).alias("pages"), F.max("slot").alias("slot"), F.min("text").alias("low"),
+        F.max("text").alias("high"))
 
-    def merge(group: pd.DataFrame) -> pd.DataFrame:
-        merged = None
-        for text in group["wrapper"]:
-            merged = aligned(merged, json.loads(text)) if merged else json.loads(text)
-        return rows({group["host"].iloc[0]: merged}, 0)
+    def pages_with(path: int) -> Column:
+        return F.max(F.when(F.col("path") == path, F.col("pages")))
 
-    partial = pages.withColumn("shard", F.spark_partition_id() % 256).mapInPandas(infer, schema)
-    return (partial.groupBy("host", "shard").applyInPandas(merge, schema)
-            .groupBy("host").applyInPandas(merge, schema).drop("shard"))
+    constant = (~F.col("slot") & (F.col("low") == F.col("high")) & (F.col("low") != 0)
+                & (F.col("pages") >= TEMPLATE_PAGES))
+    article = F.coalesce(*[F.when(2 * pages_with(i) > pages_with(-1), i) for i in range(len(ARTICLE_LABELS))])
+    return (parts.filter(constant | F.col("path").between(-1, len(ARTICLE_LABELS) - 1)).groupBy("host")
+            .agg(article.alias("article"), F.collect_list(F.when(constant, F.col("path"))).alias("template")))
 
 
 def extracted(pages: DataFrame) -> DataFrame:
@@ -292,14 +293,22 @@ def extracted(pages: DataFrame) -> DataFrame:
     joined = pages.join(stored(host_wrappers(pages.select("host", "html")), "wrappers"), "host", "left")
 
     def extract(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        known: dict[str, tuple[frozenset[int], int | None]] = {}
         for batch in batches:
-            texts = [main_text(html, *_loaded(wrapper)) for html, wrapper in zip(batch["html"], batch["wrapper"])]
+            texts = []
+            for host, html, template, article in zip(*(batch[c] for c in ("host", "html", "template", "article"))):
+                if host not in known:
+                    if len(known) >= 200:
+                        known.clear()
+                    known[host] = (frozenset(() if template is None else template.tolist()),
+                                   None if pd.isna(article) else int(article))
+                texts.append(main_text(html, *known[host]))
             yield pd.DataFrame({"page_id": batch["page_id"].astype(object), "url": batch["url"].astype(object),
                                 "text": pd.Series(texts, dtype=object), "n_chars": [len(t) for t in texts]})
 
     schema = T.StructType([pages.schema["page_id"], pages.schema["url"], T.StructField("text", T.StringType()),
                            T.StructField("n_chars", T.LongType())])
-    return joined.select("page_id", "url", "html", "wrapper").mapInPandas(extract, schema)
+    return joined.select("page_id", "url", "html", "host", "article", "template").mapInPandas(extract, schema)
 
 
 def pages_extracted(spark: SparkSession, data_dir: str) -> DataFrame:

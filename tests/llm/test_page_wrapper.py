@@ -47,3 +47,11 @@ def test_elements_around_the_article_are_not_furniture(spark):
     pages = spark.createDataFrame(rows, "page_id long, url string, html string")
     assert {r.page_id: r.text for r in extracted(pages).collect()} == {
         i: f"Title {i % 10} " + " ".join([f"Word {i % 10} of a longer text."] * 9) for i, *_ in rows}
+
+
+def test_long_template_text_and_many_labels(spark):
+    terms = "All rights are reserved by the owner of this site. " * 20
+    rare = "".join(f"<div class='{a}{b}'></div>" for a in "abcdefghijklmnopq" for b in "abcdefghijklmnopq")
+    rows = [(n, f"http://b.org/{n}", f"{rare}<div>Story {n}</div><section>{terms}</section>") for n in range(8)]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    assert {r.page_id: r.text for r in extracted(pages).collect()} == {n: f"Story {n}" for n in range(8)}
