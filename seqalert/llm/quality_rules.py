@@ -2,8 +2,8 @@
 
 Each document is measured once. Mergeable quantile sketches of the measures,
 kept per language and source and merged per language, then say what is usual
-there, and documents far outside of it fail. Groups too small to judge by
-themselves use their language's sketch. Only built-in functions are used.
+there, and documents far outside of it fail. The fewer documents a group has,
+the more its language counts as well. Only built-in functions are used.
 """
 
 from __future__ import annotations
@@ -17,8 +17,8 @@ SPACE = r"[\x20\x09-\x0D]+"
 WINDOW = 8
 MIN_WORDS = 20
 MAX_REPEATED_PERCENT = 30
-# A group's own sketch counts from this many documents on.
-MIN_GROUP = 100
+# The language's limits weigh as much as those of a group with so many documents.
+LANGUAGE_WEIGHT = 10
 # How many interquartile ranges beyond the quartiles a measure may lie.
 REACH = 3.0
 # measure: the least distance from the quartiles that can fail a document, so
@@ -77,7 +77,8 @@ def adaptive_verdicts(docs: DataFrame) -> DataFrame:
     ``base_failed`` holds for fewer than twenty words or when over 30 % of the
     words are repeated windows. ``kept`` is false for those and for documents
     whose symbols per word, characters per word or share of repeated lines lie
-    outside the fences of their language and source. A null language or source
+    outside the fences of their language and source, which lean towards those of
+    the language in small groups. A null language or source
     is a group of its own.
     """
     words = F.greatest("n_words", F.lit(1))
@@ -93,9 +94,10 @@ def adaptive_verdicts(docs: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("n"), *[F.kll_sketch_agg_double(m).alias(m) for m in MEASURES])
     own = stored(own, "group-sketches")
     lang = own.withColumnRenamed("lang", "same_lang").groupBy("same_lang").agg(*[F.kll_merge_agg_double(m).alias(f"{m}_lang") for m in MEASURES])
+    share = F.col("n") / (F.col("n") + LANGUAGE_WEIGHT)
     fences = own.join(lang, F.col("lang").eqNullSafe(F.col("same_lang"))).select(
         F.col("lang").alias("of_lang"), F.col("source").alias("of_source"),
-        *[F.array(*[F.when(F.col("n") >= MIN_GROUP, a).otherwise(b) for a, b in zip(
+        *[F.array(*[share * a + (1 - share) * b for a, b in zip(
             _fences(m, slack), _fences(f"{m}_lang", slack))]).alias(f"{m}_fence") for m, slack in MEASURES.items()])
     joined = rows.join(stored(fences, "fences"), F.col("lang").eqNullSafe(F.col("of_lang"))
                        & F.col("source").eqNullSafe(F.col("of_source")), "left")

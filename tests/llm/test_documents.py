@@ -81,6 +81,13 @@ def test_quality_rules_judge_by_what_is_usual(spark):
     assert quality_rules.adaptive_verdicts(docs.limit(0)).count() == 0
 
 
+def test_small_sources_are_judged_by_their_own_texts(spark):
+    tables = [" ".join(f"w{n}x{k}" + " |" * (k % 10 < 4) for k in range(60)) for n in range(99)]
+    docs = documents(spark, [prose(n, 60) for n in range(400)] + tables) \
+        .withColumns({"lang": F.lit("en"), "source": F.when(F.col("doc_id") < 400, "prose").otherwise("tables")})
+    assert all(r.kept for r in quality_rules.adaptive_verdicts(docs).collect())
+
+
 def test_classifier_on_held_out_texts(spark):
     rng = random.Random(1)
     texts = [" ".join(rng.choices(["good", "fine", "the", "of"] if n % 2 else ["junk", "buy", "the", "of"], k=30))
