@@ -9,6 +9,10 @@ overlap and rare phrases are never counted.
 Which phrases have become frequent is known to all tasks by a table of fixed
 size, indexed by a hash of the phrase and holding the step at which that
 happened. Phrases that share a place only cause needless counting.
+
+Most pairs of frequent words are rare. Before any phrase is counted, hashes of
+all pairs are added up, packed into few rows; pairs whose hash is too rare are
+then never spelled out.
 """
 
 from __future__ import annotations
@@ -26,7 +30,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from seqalert.llm.storage import stored, table
-from seqalert.llm.word_codes import BREAK, mixed, numbered, packed, unpacked, word_hashes
+from seqalert.llm.word_codes import BREAK, RANGE_WORDS, hash_ranges, mixed, numbered, packed, unpacked, word_hashes
 from seqalert.runtime import new_work_dir
 
 LONGEST = 4
@@ -79,10 +83,36 @@ def word_shards(docs: DataFrame, shards: int = SHARDS, batch_bytes: int = BATCH_
 
 
 def _place(hashes: np.ndarray, places: int) -> np.ndarray:
-    return (hashes % np.uint64(places)).astype(np.int64)
+    # The number of places is a power of two, so that the last bits decide.
+    return (hashes & hashes.dtype.type(places - 1)).astype(np.int64)
+
+
+def hopeful_pairs(rows: DataFrame, least: int, n_places: int) -> np.ndarray:
+    """The places of all pairs of neighbouring words whose hash occurs ``least`` times or more."""
+    bits = ((rows.agg(F.sum("n_words")).first()[0] or 0) // RANGE_WORDS).bit_length()
 
+    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for lang, *row in zip(*(batch[c].to_pylist() for c in ("lang", "codes", "words"))):
+                codes, words = unpacked(*row)
+                hashes = word_hashes(words, crc32(lang.encode()))[codes]
+                pairs, n = np.unique(mixed(hashes[:-1], hashes[1:])[(codes[:-1] > 0) & (codes[1:] > 0)], return_counts=True)
+                short, n, ranges = pairs.astype(np.uint32), n.astype(np.uint32), hash_ranges(pairs, bits)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([r for r, *_ in ranges], pa.int32()),
+                     *(pa.array([v[a:b].tobytes() for _, a, b in ranges], pa.binary()) for v in (short, n))],
+                    names=["range", "pairs", "n"])
 
-def _active_phrases(codes: np.ndarray, hashes: np.ndarray, frequent: np.ndarray, step: int,
+    def add(sent: pa.Table) -> pa.Table:
+        pairs, n = (np.frombuffer(b"".join(sent[c].to_pylist()), np.uint32) for c in ("pairs", "n"))
+        distinct, same = np.unique(pairs, return_inverse=True)
+        return pa.table({"place": _place(distinct[np.bincount(same, n) >= least], n_places).astype(np.int32)})
+
+    sent = rows.select("lang", "codes", "words").mapInArrow(send, "range int, pairs binary, n binary")
+    return sent.groupBy("range").applyInArrow(add, "place int").distinct().toArrow()["place"].to_numpy()
+
+
+def _active_phrases(codes: np.ndarray, hashes: np.ndarray, frequent: np.ndarray, hopeful: np.ndarray, step: int,
                     shards: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """For each length above one: the positions of phrases counted at this step, and since when each is.
 
@@ -95,18 +125,21 @@ def _active_phrases(codes: np.ndarray, hashes: np.ndarray, frequent: np.ndarray,
     reached, phrase = reached[codes], hashes[codes]
     for length in range(2, LONGEST + 1):
         since = np.where((reached[:-1] > 0) & (reached[1:] > 0), np.maximum(reached[:-1], reached[1:]) + 1, 0)
+        phrase = mixed(phrase[:-1], hashes[codes[length - 1:]])
+        place = _place(phrase, len(frequent))
+        if length == 2:
+            since[~hopeful[place]] = 0
         at = np.flatnonzero((since > 0) & (since <= step) & (step < since + shards))
         yield length, at, since[at]
-        phrase = mixed(phrase[:-1], hashes[codes[length - 1:]])
-        known = frequent[_place(phrase, len(frequent))]
+        known = frequent[place]
         reached = np.where((since > 0) & (known > 0), np.maximum(known, since - 1), 0)
 
 
-def count_shard(rows: DataFrame, frequent, step: int, shards: int) -> DataFrame:
+def count_shard(rows: DataFrame, known, step: int, shards: int) -> DataFrame:
     """Occurrences, in one shard's ``rows``, of all phrases that are counted at ``step``.
 
-    ``frequent`` is the broadcast table of places. ``since`` is the step at
-    which counting began.
+    ``known`` broadcasts two tables of places, the steps at which phrases became
+    frequent and the hopeful pairs. ``since`` is the step at which counting began.
     """
     def counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -125,7 +158,7 @@ def count_shard(rows: DataFrame, frequent, step: int, shards: int) -> DataFrame:
                     times = np.bincount(codes, minlength=len(words) + 1)[1:]
                     yield found([np.arange(1, len(words) + 1)], np.ones(len(words)), times)
                 hashes = word_hashes(words, crc32(lang.encode()))
-                for length, at, since in _active_phrases(codes, hashes, frequent.value, step, shards):
+                for length, at, since in _active_phrases(codes, hashes, *known.value, step, shards):
                     if len(at):
                         same = codes[at].astype(np.int64)
                         for i in range(1, length):
@@ -160,13 +193,14 @@ def frequent_phrases(docs: DataFrame, least: int = LEAST_COUNT, shards: int = SH
     as a second table each language's number of words, ``total``.
     """
     spark, rows = docs.sparkSession, word_shards(docs, shards, batch_bytes)
-    frequent = np.zeros(places, np.uint8)
+    frequent, hopeful = np.zeros(places, np.uint8), np.zeros(places, bool)
+    hopeful[hopeful_pairs(rows, least, places)] = True
     last_new, complete, counting = 1, [], None
     for step in count(1):
         # Whatever becomes frequent at a step is followed by a full cycle.
         if step > last_new + shards and step > shards:
             break
-        known = spark.sparkContext.broadcast(frequent)
+        known = spark.sparkContext.broadcast((frequent, hopeful))
         found = count_shard(rows.filter(F.col("shard") == step % shards), known, step, shards)
         if counting is not None:
             found = found.unionByName(counting)

@@ -27,12 +27,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from seqalert.llm.storage import stored, table
-from seqalert.llm.word_codes import BREAK, numbered, packed, unpacked, window_hashes, word_hashes
+from seqalert.llm.word_codes import (BREAK, RANGE_WORDS, hash_ranges, numbered, packed, unpacked, window_hashes,
+                                     word_hashes)
 
 WINDOW_WORDS = 20
 CHUNK_BYTES = 24_000_000
-# About so many words of the input are sent to a range of hashes.
-RANGE_WORDS = 1_000_000
 # Another way of mixing the same words, for the last 32 bits of a window's name.
 CHECK_FACTOR = 0xD6E8FEB86659FD93
 MESSAGE = "range int, chunk long, names binary, details binary"
@@ -90,15 +89,6 @@ class Chunk:
         return np.searchsorted(self.breaks, at) - 1
 
 
-def _ranges(names: np.ndarray, bits: int) -> list[tuple[int, int, int]]:
-    """``(range, from, to)``, the slices of sorted hashes that agree in their first ``bits`` bits."""
-    if not len(names):
-        return []
-    of = (names >> np.uint64(64 - bits)).astype(np.int64) if bits else np.zeros(len(names), np.int64)
-    starts = np.flatnonzero(np.diff(of, prepend=-1))
-    return list(zip(of[starts].tolist(), starts.tolist(), [*starts[1:].tolist(), len(of)]))
-
-
 def _messages(chunk: int, rows: list[tuple[int, bytes, bytes]]) -> pa.RecordBatch:
     ranges, names, details = zip(*rows) if rows else ((), (), ())
     return pa.RecordBatch.from_arrays(
@@ -141,7 +131,7 @@ def match_windows(rows: pa.Table) -> pa.Table:
 
 def _answered(bits: list[dict], names: np.ndarray, range_bits: int) -> np.ndarray:
     """The bits that all ranges sent back, in the order of the sorted ``names``."""
-    slices = _ranges(names, range_bits)
+    slices = hash_ranges(names, range_bits)
     return np.concatenate([np.zeros(0, np.uint8)] + [
         np.unpackbits(np.frombuffer(b["bits"], np.uint8))[:to - at]
         for b, (_, at, to) in zip(sorted(bits or [], key=lambda b: b["range"]), slices)]).astype(bool)
@@ -170,7 +160,7 @@ class Probes:
         anchor = np.bincount(self.number, start[self.order] % block == 0, len(self.names)) > 0
         again = np.bincount(self.number, minlength=len(self.names)) > 1
         short = (self.names >> np.uint64(32 - bits)).astype(np.uint32)
-        return [(r, short[a:b].tobytes(), np.packbits([anchor[a:b], again[a:b]]).tobytes()) for r, a, b in _ranges(self.names, bits)]
+        return [(r, short[a:b].tobytes(), np.packbits([anchor[a:b], again[a:b]]).tobytes()) for r, a, b in hash_ranges(self.names, bits)]
 
     def hits(self, answers: list[dict], bits: int, n_codes: int) -> np.ndarray:
         """For each position of the chunk, whether the window there was hit."""
@@ -196,7 +186,7 @@ class Candidates:
         text = chunk.text_of(at)
         doc_id, start = chunk.doc_ids[text], (at - chunk.breaks[text] - 1).astype(np.int32)
         return [(r, self.names[a:b].tobytes(), self.check[a:b].tobytes() + doc_id[a:b].tobytes() + start[a:b].tobytes())
-                for r, a, b in _ranges(self.names, bits)]
+                for r, a, b in hash_ranges(self.names, bits)]
 
     def repeated(self, answers: list[dict], bits: int) -> np.ndarray:
         """The places of all windows that also start earlier."""

@@ -16,6 +16,8 @@ import pyarrow.compute as pc
 
 # A byte that no UTF-8 text contains; a word of its own between two stretches.
 BREAK = b" \xff "
+# Work on hashes is dealt out in ranges, to each of which about so many words of the input belong.
+RANGE_WORDS = 1_000_000
 
 
 def _split(data: bytes) -> pa.Array:
@@ -74,3 +76,12 @@ def window_hashes(hashes: np.ndarray, size: int, factor: int = 0x9E3779B97F4A7C1
             return done if length == size else np.empty(0, np.uint64)
         power, width = mixed(power[:-width], power[width:], factor), 2 * width
     return done
+
+
+def hash_ranges(names: np.ndarray, bits: int) -> list[tuple[int, int, int]]:
+    """``(range, from, to)``, the slices of sorted hashes that agree in their first ``bits`` bits."""
+    if not len(names):
+        return []
+    of = (names >> np.uint64(64 - bits)).astype(np.int64) if bits else np.zeros(len(names), np.int64)
+    starts = np.flatnonzero(np.diff(of, prepend=-1))
+    return list(zip(of[starts].tolist(), starts.tolist(), [*starts[1:].tolist(), len(of)]))
