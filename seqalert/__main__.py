@@ -12,84 +12,26 @@ write those below the session's ``spark.checkpoint.dir``.
 from __future__ import annotations
 
 import argparse
+import inspect
 import sys
+from collections.abc import Callable
 
-from seqalert.plans import codon_tables, log_files, sequences, syslog, text_files
+from seqalert.plans import codon_tables, genomes, log_files, sequences, syslog, text_files
 from seqalert.runtime import build_session
 from seqalert.streaming import alerts, landing
 from seqalert.streaming import sequences as sequence_streams
 
-JOBS = {
-    # sequences
-    "amino_acid_report": sequences.amino_acid_report,
-    "amino_acid_report_positional": sequences.amino_acid_report_positional,
-    "amino_acid_report_mito": sequences.amino_acid_report_mito,
-    "amino_acid_report_per_file": sequences.amino_acid_report_per_file,
-    "amino_acid_report_per_kind": sequences.amino_acid_report_per_kind,
-    "amino_acid_report_per_assembly": sequences.amino_acid_report_per_assembly,
-    "amino_acid_report_clean": sequences.amino_acid_report_clean,
-    "amino_acid_composition": sequences.amino_acid_composition,
-    "amino_acid_counts_per_frame": sequences.amino_acid_counts_per_frame,
-    "count_by_amino_acid": sequences.count_by_amino_acid,
-    "frame_report_lines": sequences.frame_report_lines,
-    "frame_tuple_lines": sequences.frame_tuple_lines,
-    "report_consistency_check": sequences.report_consistency_check,
-    "split_codons": sequences.split_codons,
-    "split_all_frames": sequences.split_all_frames,
-    "split_all_frames_with_prefix": sequences.split_all_frames_with_prefix,
-    "translate_codons": sequences.translate_codons,
-    "flag_codons": sequences.flag_codons,
-    "codon_usage": sequences.codon_usage,
-    "codon_usage_per_file": sequences.codon_usage_per_file,
-    "codon_usage_per_kind": sequences.codon_usage_per_kind,
-    "untranslated_tokens_per_file": sequences.untranslated_tokens_per_file,
-    "sequence_line_quality": sequences.sequence_line_quality,
-    "line_length_quantiles": sequences.line_length_quantiles,
-    "sequence_lines_ingest": sequences.sequence_lines_ingest,
-    # codon tables
-    "codon_table_load": codon_tables.codon_table_load,
-    "codon_table_load_positional": codon_tables.codon_table_load_positional,
-    "codon_table_validation": codon_tables.codon_table_validation,
-    "codon_table_compare": codon_tables.codon_table_compare,
-    "codon_table_coverage": codon_tables.codon_table_coverage,
-    # syslog records
-    "extract_severity": syslog.extract_severity,
-    "filter_by_severity": syslog.filter_by_severity,
-    "label_severity": syslog.label_severity,
-    "parse_syslog_fields": syslog.parse_syslog_fields,
-    "alert_counts_by_label": syslog.alert_counts_by_label,
-    "alerts_per_host": syslog.alerts_per_host,
-    "top_alert_hosts": syslog.top_alert_hosts,
-    "facility_severity_matrix": syslog.facility_severity_matrix,
-    "alert_message_repeats": syslog.alert_message_repeats,
-    "severity_by_day": syslog.severity_by_day,
-    "syslog_host_activity": syslog.syslog_host_activity,
-    "severity_threshold_sweep": syslog.severity_threshold_sweep,
-    "alert_hosts_distinct_estimate": syslog.alert_hosts_distinct_estimate,
-    "syslog_event_time": syslog.syslog_event_time,
-    "late_syslog_records": syslog.late_syslog_records,
-    "redelivered_records": syslog.redelivered_records,
-    "topic_offset_coverage": syslog.topic_offset_coverage,
-    "malformed_syslog_quarantine": syslog.malformed_syslog_quarantine,
-    "alert_topic_decode": syslog.alert_topic_decode,
-    "alerts_backfill": syslog.alerts_backfill,
-    # rotated log files
-    "log_file_alerts_per_host_day": log_files.log_file_alerts_per_host_day,
-    "log_file_quality": log_files.log_file_quality,
-    "log_file_lines_ingest": landing.log_file_lines_ingest,
-    "syslog_alerts_from_log_files": landing.syslog_alerts_from_log_files,
-    # streams (run over everything available, then stop)
-    "syslog_alerts_stream": alerts.syslog_alerts_stream,
-    "syslog_alerts_code_labels": alerts.syslog_alerts_code_labels,
-    "syslog_alerts_guide_format": alerts.syslog_alerts_guide_format,
-    "syslog_alerts_to_files": alerts.syslog_alerts_to_files,
-    "syslog_records_ingest": alerts.syslog_records_ingest,
-    "alerts_per_minute_stream": alerts.alerts_per_minute_stream,
-    "alerts_per_host_stream": alerts.alerts_per_host_stream,
-    "alert_stream_latency": alerts.alert_stream_latency,
-    "amino_acid_report_stream": sequence_streams.amino_acid_report_stream,
-    "per_file_counts_upsert": sequence_streams.per_file_counts_upsert,
-}
+MODULES = [sequences, genomes, codon_tables, syslog, log_files, alerts, landing, sequence_streams]
+
+
+def _jobs() -> dict[str, Callable]:
+    """Every public function of the job modules that takes a session and a data folder first."""
+    return {name: job for module in MODULES for name, job in vars(module).items()
+            if inspect.isfunction(job) and job.__module__ == module.__name__ and not name.startswith("_")
+            and list(inspect.signature(job).parameters)[:2] == ["spark", "data_dir"]}
+
+
+JOBS = _jobs()
 
 # These read text files by path and write their own output.
 SEQUENCE_FILE_JOBS = {

@@ -126,6 +126,19 @@ def _valid_rows(rows: DataFrame, layout: str) -> DataFrame:
     return parsed.join(invalid, "table_name", "left_anti")
 
 
+def codon_letters(rows: DataFrame, table_name: str) -> dict[str, str]:
+    """The one-letter code of each DNA codon in a table, at most 64 entries.
+
+    The row that :func:`load_codon_tables` uses for a codon counts; an invalid
+    table has none.
+    """
+    letter = strip_ws(F.get(_fields(F.col("value"), "tolerant"), 1))
+    listed = (_valid_rows(rows.where(F.col("table_name") == table_name), "tolerant")
+              .select("line_no", letter.alias("letter"), F.explode("codons").alias("codon"))
+              .where(F.col("codon").isin(all_dna_codons())))
+    return dict(listed.groupBy("codon").agg(F.max_by("letter", "line_no")).collect())
+
+
 def bad_codon_rows(rows: DataFrame) -> DataFrame:
     """Rows that cannot be read: non-blank with fewer than three fields, or with a
     codon entry that is not exactly three of ``A C G T U``."""

@@ -74,6 +74,15 @@ def new_work_dir(spark: SparkSession, name: str) -> str:
     return f"{work_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def written_once(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written below :func:`work_root` and read back, for a result that
+    several later steps use: it is computed once, and a lost executor costs no
+    more than reading it again."""
+    path = new_work_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def broadcast_if_small(df: DataFrame, max_bytes: int = BROADCAST_MAX_BYTES) -> DataFrame:
     """Hint a broadcast join for ``df`` only after checking the size of its values.
 
