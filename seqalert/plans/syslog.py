@@ -21,6 +21,7 @@ from seqalert.functions.syslog import (first_digit, int_field, is_valid_utf8,
 from seqalert.operators.records import (DEFAULT_PATTERN, DEFAULT_THRESHOLD, RECORD_KEY, alert_rule,
                                         distinct_records, filter_by_severity as _filter,
                                         select_topics, with_fields, with_severity, with_text)
+from seqalert.operators.time_slots import host_slots, incidents
 from seqalert.runtime import append_new_rows, new_work_dir, spread_input
 from seqalert.sources.tables import read_table
 
@@ -104,23 +105,37 @@ def alert_incidents(spark: SparkSession, data_dir: str, threshold: int = DEFAULT
     """``host, started_at, ended_at, alerts, worst_severity``: runs of a host's
     alerts with no pause longer than ``pause_seconds``.
 
-    Alerts in the same slot of that length always belong together, so they are
-    counted per slot first. Only the slots, whose number depends on the time
-    span and not on the number of alerts, are then put in order for each host.
+    Alerts are counted per slot of time first. Only the slots, whose number
+    depends on the time span and not on the number of alerts, are then put in
+    order for each host.
     """
     rows = _filter(_fielded(spark, data_dir, "timestamp"), threshold)
     kept = distinct_records(rows.select(*RECORD_KEY, "timestamp", "severity", F.col("f_host").alias("host")))
-    pause = pause_seconds * 1_000_000
-    slots = kept.groupBy("host", F.floor(F.unix_micros("timestamp") / pause).alias("slot")).agg(
-        F.min("timestamp").alias("first"), F.max("timestamp").alias("last"),
-        F.count(F.lit(1)).alias("n"), F.min("severity").alias("worst"))
-    in_order = Window.partitionBy("host").orderBy("slot")
-    waited = F.unix_micros("first") - F.unix_micros(F.lag("last").over(in_order))
-    numbered = slots.withColumn("starts", F.coalesce(waited > pause, F.lit(True)).cast("int")) \
-        .withColumn("incident", F.sum("starts").over(in_order))
-    return numbered.groupBy("host", "incident").agg(
-        F.min("first").alias("started_at"), F.max("last").alias("ended_at"), F.sum("n").alias("alerts"),
-        F.min("worst").alias("worst_severity")).drop("incident")
+    return incidents(host_slots(kept, pause_seconds), pause_seconds)
+
+
+def alert_last_notice(spark: SparkSession, data_dir: str, threshold: int = DEFAULT_THRESHOLD, notice_severity: int = 5,
+                      slice_seconds: int = 3600) -> DataFrame:
+    """``topic, partition, offset, host, timestamp, notice_at, notice``: each alert with its host's last notice before it.
+
+    A notice at the alert's own time counts; of several at one time, the last by
+    topic, partition and offset. Hosts are cut into slices of time, so that one
+    busy host spreads over many tasks; each slice hands its last notice on.
+    """
+    rows = _fielded(spark, data_dir, "timestamp")
+    alert, notice = F.col("severity") <= threshold, F.col("severity") == notice_severity
+    rows = distinct_records(rows.where(alert | notice).select(
+        *RECORD_KEY, "timestamp", F.col("f_host").alias("host"), alert.alias("alert"),
+        F.when(notice, F.struct("timestamp", *RECORD_KEY, "text")).alias("notice"),
+        F.floor(F.unix_micros("timestamp") / (slice_seconds * 1_000_000)).alias("slice")))
+    # Records of the same time count, whatever their order.
+    so_far = Window.partitionBy("host", "slice").orderBy("timestamp").rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    earlier = Window.partitionBy("host").orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
+    carried = rows.groupBy("host", "slice").agg(F.max("notice").alias("last")) \
+        .select("host", "slice", F.max("last").over(earlier).alias("carried"))
+    last = F.coalesce("last", "carried")
+    return (rows.withColumn("last", F.max("notice").over(so_far)).where("alert").join(carried, ["host", "slice"])
+            .select(*RECORD_KEY, "host", "timestamp", last["timestamp"].alias("notice_at"), last["text"].alias("notice")))
 
 
 def top_alert_hosts(spark: SparkSession, data_dir: str, threshold: int = DEFAULT_THRESHOLD,

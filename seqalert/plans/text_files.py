@@ -38,17 +38,28 @@ def amino_acid_counts_of_files(spark: SparkSession, sequences: str, prefix: str,
     return table
 
 
+def amino_acid_reports_of_files(spark: SparkSession, sequences: str, output_dir: str, codon_table: str,
+                                layout: str = "tolerant") -> DataFrame:
+    """Both reports of FASTA files: the wide one in ``<output_dir>/report`` and
+    the counts per frame in ``<output_dir>/counts_RF1`` to ``_RF3``. Returns the
+    wide one. Existing outputs are never overwritten."""
+    report = amino_acid_report_of_files(spark, sequences, output_dir, codon_table, layout)
+    amino_acid_counts_of_files(spark, sequences, f"{output_dir}/counts", codon_table, layout)
+    return report
+
+
 def syslog_alerts_of_folder(spark: SparkSession, log_dir: str, output_dir: str, threshold: int = DEFAULT_THRESHOLD,
-                            continuous: bool = False) -> DataFrame | StreamingQuery:
-    """Alerts from the log files that land in a folder, written as JSON lines to
-    ``<output_dir>/alerts``; a later run goes on with the files that are new."""
+                            continuous: bool = False, max_files: int | None = None) -> DataFrame | StreamingQuery:
+    """Alerts from the log files that land in a folder or its subfolders, written
+    with their ``file_name`` as JSON lines to ``<output_dir>/alerts``; a later
+    run goes on with the files that are new."""
     line = strip_one_cr(F.col("value"))
     severity = alert_severity(line)
-    alerts = (files.ingest_log_files(spark, log_dir).where(severity <= threshold)
-              .select(alert_json(severity_label(severity), line).alias("value")))
-    query = start_stream(alerts, f"{output_dir}/checkpoint", fmt="text", path=f"{output_dir}/alerts",
+    alerts = (files.ingest_log_files(spark, log_dir, max_files).where(severity <= threshold)
+              .select("file_name", alert_json(severity_label(severity), line).alias("value")))
+    query = start_stream(alerts, f"{output_dir}/checkpoint", fmt="json", path=f"{output_dir}/alerts",
                          available_now=not continuous)
     if continuous:
         return query
     run_until_caught_up(query)
-    return spark.read.schema("value string").text(f"{output_dir}/alerts")
+    return spark.read.schema("file_name string, value string").json(f"{output_dir}/alerts")

@@ -121,7 +121,7 @@ def append_new_rows(rows: DataFrame, path: str, keys: list[str]) -> None:
     that a repeated run adds nothing."""
     spark = rows.sparkSession
     if path_exists(spark, path):
-        known = spark.read.parquet(path).select(*keys)
+        known = spark.read.schema(rows.schema).parquet(path).select(*keys)
         rows = rows.join(known, keys, "left_anti").select(*rows.columns)
     rows.write.mode("append").parquet(path)
 

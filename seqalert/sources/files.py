@@ -11,11 +11,11 @@ from seqalert.functions.codons import FRAMES
 
 
 def scan_sequence_lines(spark: SparkSession, path: str) -> DataFrame:
-    """FASTA files (a file, folder or glob) as plain text, one ``line`` per row.
+    """FASTA files (a file, a folder with its subfolders, or a glob) as plain text, one ``line`` per row.
 
     Headers are not special. Spark splits on LF, CRLF and CR.
     """
-    return spark.read.text(path).withColumnRenamed("value", "line")
+    return spark.read.option("recursiveFileLookup", "true").text(path).withColumnRenamed("value", "line")
 
 
 def read_codon_table_file(spark: SparkSession, path: str, table_name: str | None = None) -> DataFrame:
@@ -28,7 +28,7 @@ def read_codon_table_file(spark: SparkSession, path: str, table_name: str | None
     whole = spark.read.text(path, wholetext=True)
     name = F.lit(table_name) if table_name else F.col("_metadata.file_path")
     rows = whole.select(name.alias("table_name"),
-                        F.posexplode(F.split(F.col("value"), r"\r?\n")).alias("pos", "value"))
+                        F.posexplode(F.split(F.col("value"), r"\r\n?|\n")).alias("pos", "value"))
     # A trailing newline ends the last row; it does not start an empty one.
     last = F.max("pos").over(Window.partitionBy("table_name"))
     return (rows.withColumn("last", last)
@@ -43,13 +43,21 @@ def load_codon_table(spark: SparkSession, path: str, layout: str = "tolerant") -
     return codon_entries(read_codon_table_file(spark, path, "file"), layout).drop("table_name")
 
 
-def ingest_log_files(spark: SparkSession, directory: str) -> DataFrame:
-    """A stream of ``value`` lines from the log files that land in ``directory``.
+def ingest_log_files(spark: SparkSession, directory: str, max_files: int | None = None) -> DataFrame:
+    """A stream of ``file_name, value`` lines from the log files that land in ``directory`` or below it.
 
-    Each new file is read once; lines appended to a file already read are not
-    seen, so rotated (closed) files are what should land there.
+    ``file_name`` is the path below ``directory``. Each new file is read once;
+    lines appended to a file already read are not seen, so rotated (closed)
+    files are what should land there. ``max_files`` bounds a micro-batch.
     """
-    return spark.readStream.text(directory)
+    root = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(directory).toUri().getPath().rstrip("/") + "/"
+    reader = spark.readStream.option("recursiveFileLookup", "true")
+    if max_files:
+        reader = reader.option("maxFilesPerTrigger", max_files)
+    # Paths come percent-encoded, but with a plain "+".
+    path = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
+    below = F.substring(path, F.instr(path, root) + len(root), F.length(path))
+    return reader.text(directory).select(below.alias("file_name"), "value")
 
 
 def frame_report_lines(wide: DataFrame) -> DataFrame:

@@ -85,7 +85,8 @@ def upsert_by_key(updates: DataFrame, table: str, staging: str, keys: Sequence[s
         return
     touched = new.select("bucket").distinct()
     # At most ``buckets`` rows: a proven bound for the broadcast.
-    current = spark.read.parquet(table).join(F.broadcast(touched), "bucket", "left_semi")
+    # With a schema, the empty folder of an interrupted first merge reads as no rows.
+    current = spark.read.schema(new.schema).parquet(table).join(F.broadcast(touched), "bucket", "left_semi")
     kept = current.join(new.select(*keys).distinct(), list(keys), "left_anti")
     # Stage first: the table cannot be overwritten while it is being read. A
     # finished copy was left by a merge that stopped while writing back; the

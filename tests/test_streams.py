@@ -9,6 +9,7 @@ from datetime import datetime, timedelta, timezone
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 
 from seqalert.operators.records import alert_rule, distinct_records
 from seqalert.plans import sequences
@@ -127,3 +128,30 @@ def test_alert_stream_refuses_output_topic_it_would_read(spark, sf0001, tmp_path
     with pytest.raises(ValueError, match="matches the input pattern"):
         alerts.syslog_alerts_stream(spark, sf0001, output_topic="SYSLOG.alerts", work_dir=str(tmp_path / "w"))
     assert not os.path.exists(tmp_path / "w")
+
+
+def test_every_kafka_job_passes_group_and_rate_limit(spark, monkeypatch, work):
+    """Each job that can read Kafka hands its consumer group and rate limit to the source."""
+    import inspect
+
+    from seqalert.sources.kafka import kafka_source_options
+    from seqalert.streaming import hosts
+
+    options = kafka_source_options("b:9092", r"syslog\..*", "g7", max_records=500)
+    assert (options["kafka.group.id"], options["maxOffsetsPerTrigger"]) == ("g7", "500")
+
+    class Asked(Exception):
+        pass
+
+    def ask(spark, brokers, pattern, group, max_records=None):
+        raise Asked(brokers, group, max_records)
+
+    monkeypatch.setattr(alerts, "read_topic_stream", ask)
+    jobs = [f for module in (alerts, hosts) for f in vars(module).values()
+            if inspect.isfunction(f) and f.__module__ == module.__name__ and not f.__name__.startswith("_")
+            and {"data_dir", "brokers", "continuous"} <= set(inspect.signature(f).parameters)]
+    assert len(jobs) == 9
+    for job in jobs:
+        with pytest.raises(Asked) as asked:
+            job(spark, None, brokers="b:9092", group="g7", max_records=500)
+        assert asked.value.args == ("b:9092", "g7", 500)
