@@ -15,9 +15,11 @@ from __future__ import annotations
 
 from array import array
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -26,13 +28,17 @@ from seqalert.llm.storage import stored, table, tokenizer_file
 
 CAPACITY = 2048
 END_ID = 1
-# Lengths are rounded up to a multiple of this in the linear program.
-GRID = 8
+# The linear program counts in units of GRID tokens. Lengths up to SHORT would
+# lose much to rounding; GRID pieces of one such length make a whole number of units.
+GRID, SHORT = 8, 64
 # The program stops within this share of its optimum.
 GAP = 2e-3
 PIECES_PER_SHARD = 100_000
-CACHED_WORDS = 400_000
+CACHED_WORDS = 300_000
+# Letters below this have had their class in every version of Unicode.
+SETTLED = "\u2000"
 BATCH_BYTES = 8_000_000
+TEXTS_AT_ONCE = 2000
 
 
 class WordwiseEncoder:
@@ -41,29 +47,86 @@ class WordwiseEncoder:
     The byte-level pattern never joins a letter to a following space, so a text
     can be cut before every single space and each part encoded on its own.
     Parts that touch other white space send the whole text to the tokenizer.
+    Nor does it join letters to the punctuation after them, so that most words
+    at the end of a sentence are known already.
     """
 
     def __init__(self, path: str):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
+        self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
+        # The younger half of the words takes over those of the older half that occur again.
         self.ids: dict[str, bytes | None] = {}
+        self.older: dict[str, bytes | None] = {}
+        self.tails: dict[str, bytes] = {}
 
     def _encode(self, text: str) -> bytes:
         return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
 
-    def __call__(self, text: str) -> bytes:
-        first, *rest = text.split(" ")
-        if not rest or not first or first[-1].isspace():
-            return self._encode(text)
+    def _learn(self, words: list[str]) -> None:
+        """Encode new words that are all letters, the most common case, in one go."""
+        new = [w for w in {w.rstrip(".,;:!?") for w in words} if w not in self.ids and w not in self.older
+               and w.isalpha() and max(w) < SETTLED]
+        for word, found in zip(new, self.tokenizer.encode_batch_fast([f" {w}" for w in new], add_special_tokens=False)):
+            self.ids[word] = array("I", found.ids).tobytes()
+
+    def _of_word(self, word: str) -> bytes | None:
+        """The ids of a word after a space, or None if they depend on its neighbours."""
+        if word in self.ids:
+            return self.ids[word]
+        if word in self.older:
+            ids = self.older[word]
+        elif not word or word[0].isspace() or word[-1].isspace():
+            ids = None
+        elif (stem := word.rstrip(".,;:!?")) != word and stem.isalpha() and max(stem) < SETTLED \
+                and not any(t in word for t in self.special):
+            tail = word[len(stem):]
+            if tail not in self.tails:
+                self.tails[tail] = self._encode(tail)
+            return self._of_word(stem) + self.tails[tail]
+        else:
+            ids = self._encode(f" {word}")
+        self.ids[word] = ids
+        return ids
+
+    def __call__(self, texts: pa.Array) -> list[bytes]:
+        """The ids of every text, as little-endian unsigned 32-bit numbers; nulls have none.
+
+        The distinct words of all texts are looked up once, and their ids then
+        dealt out to all places with numpy.
+        """
         if len(self.ids) > CACHED_WORDS:
-            self.ids.clear()
-        new = list(set(rest).difference(self.ids))
-        for word in new:
-            odd = not word or word[0].isspace() or word[-1].isspace()
-            self.ids[word] = None if odd else self._encode(f" {word}")
-        parts = [self.ids[word] for word in rest]
-        return self._encode(text) if None in parts else self._encode(first) + b"".join(parts)
+            self.ids, self.older = {}, self.ids
+            self.tails.clear()
+        split = pc.split_pattern(texts.fill_null("").cast(pa.large_string()), " ")
+        words = split.flatten().dictionary_encode()
+        ends = np.cumsum(pc.list_value_length(split).to_numpy())
+        codes, first = words.indices.to_numpy(), np.concatenate([[0], ends])[:-1]
+        distinct = words.dictionary.to_pylist()
+        self._learn(distinct)
+        known = [self.ids[w] if w in self.ids else self._of_word(w) for w in distinct]
+        whole = np.array([ids is None for ids in known], bool)[codes]
+        whole[first] = False
+        # A text's first word has no space before it. If white space ends it, that may join the next.
+        openings = [self._encode(w) if w and not w[-1].isspace() else None for w in words.take(pa.array(first)).to_pylist()]
+        sizes = np.array([len(ids or b"") // 4 for ids in known], np.int64)
+        starts = np.cumsum(sizes) - sizes
+        lengths = sizes[codes]
+        lengths[first] = 0
+        before = np.cumsum(lengths) - lengths
+        ids = np.frombuffer(b"".join(ids or b"" for ids in known), np.uint32)
+        dealt = ids[np.repeat(starts[codes] - before, lengths) + np.arange(lengths.sum())].tobytes()
+        odd = np.add.reduceat(whole, first) > 0 if len(first) else []
+        last = np.append(before, lengths.sum())
+        return [self._encode(text or "") if strange or opening is None else opening + dealt[4 * a:4 * b]
+                for text, strange, opening, a, b in zip(texts.to_pylist(), odd, openings, last[first].tolist(), last[ends].tolist())]
+
+
+@lru_cache(maxsize=1)
+def _encoder(path: str) -> WordwiseEncoder:
+    """One encoder per worker process, which keeps its words from task to task."""
+    return WordwiseEncoder(path)
 
 
 def token_pieces(docs: DataFrame, tokenizer_path: str, capacity: int = CAPACITY,
@@ -80,11 +143,11 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, capacity: int = CAPACITY,
     end = array("I", [end_id]).tobytes()
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = WordwiseEncoder(tokenizer_path)
+        encode = _encoder(tokenizer_path)
         rows, size = [], 0
-        for batch in batches:
-            for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"]):
-                ids = (encode(text.as_py()) if text.is_valid else b"") + end
+        for batch in (b.slice(at, TEXTS_AT_ONCE) for b in batches for at in range(0, b.num_rows, TEXTS_AT_ONCE)):
+            for doc_id, ids in zip(batch["doc_id"].to_pylist(), encode(batch["text"])):
+                ids += end
                 rows += [(doc_id, at // 4, min(len(ids) - at, 4 * capacity) // 4, len(ids) // 4,
                           ids[at:at + 4 * capacity]) for at in range(0, len(ids), 4 * capacity)]
                 size += len(ids)
@@ -180,6 +243,18 @@ def cutting_stock(demand: dict[int, int], capacity: int) -> list[tuple[int, dict
     return patterns
 
 
+def _items(counts: dict[int, int], grid: int) -> list[tuple[int, int, int, int, int]]:
+    """``(length class, first, last, bundle, units)``: how the pieces of a class, by rank, make items to pack.
+
+    A class is the length of short pieces, else minus the number of units.
+    """
+    items = []
+    for kind, n in sorted(counts.items()):
+        bundled = n // grid * grid if kind > 0 else 0
+        items += [(kind, 0, bundled, grid, kind), (kind, bundled, n, 1, -(-kind // grid) if kind > 0 else -kind)]
+    return [i for i in items if i[1] < i[2]]
+
+
 def pack(pieces: DataFrame, capacity: int = CAPACITY, grid: int = GRID) -> DataFrame:
     """Place pieces of at most ``capacity`` tokens into sequences.
 
@@ -188,53 +263,63 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY, grid: int = GRID) -> DataF
     the sequence. No pieces give no sequences.
     """
     spark = pieces.sparkSession
-    size = F.ceil(F.col("length") / grid).cast("int")
-    pieces = stored(pieces.withColumn("size", size), "pieces")
-    demand = dict(pieces.groupBy("size").count().collect())
+    short = F.col("length") <= min(SHORT, capacity // grid)
+    kind = F.when(short, F.col("length")).otherwise(-F.ceil(F.col("length") / grid)).cast("int")
+    pieces = stored(pieces.select(F.struct(*pieces.drop("sequence_id", "offset").columns).alias("piece"), "doc_id", "start",
+                                  "length", kind.alias("kind")), "pieces")
+    counts = dict(pieces.groupBy("kind").count().collect())
+    items, demand = [], {}
+    for kind, first, last, bundle, units in _items(counts, grid):
+        items.append((kind, first, last, bundle, units, demand.get(units, 0)))
+        demand[units] = demand.get(units, 0) + (last - first) // bundle
     slots, sequence = [], 0
     taken = dict.fromkeys(demand, 0)
     for copies, pattern in cutting_stock(demand, capacity // grid):
         slot = 0
-        for s, items in sorted(pattern.items(), reverse=True):
-            slots.append((s, taken[s], taken[s] + copies * items, items, sequence, slot))
-            taken[s] += copies * items
-            slot += items
+        for units, n in sorted(pattern.items(), reverse=True):
+            slots.append((units, taken[units], taken[units] + copies * n, n, sequence, slot))
+            taken[units] += copies * n
+            slot += n
         sequence += copies
-    # A row for each length of each pattern: bounded by the square of the capacity.
+    # Two rows for each length, and one for each length of each pattern: bounded by the square of the capacity.
+    items = F.broadcast(spark.createDataFrame(items, "kind int, first long, last long, bundle int, units int, before long"))
     slots = F.broadcast(spark.createDataFrame(
-        slots, "size int, first long, last long, items int, first_sequence long, first_slot int"))
+        slots, "units int, from_item long, to_item long, n int, first_sequence long, first_slot int"))
 
     # The rank within a length is the rank within a shard plus the sizes of the
     # shards before it, so that one common length spreads over many tasks.
-    shards = sum(demand.values()) // PIECES_PER_SHARD + 1
+    shards = sum(counts.values()) // PIECES_PER_SHARD + 1
     pieces = pieces.withColumn("shard", F.pmod(F.xxhash64("doc_id", "start"), F.lit(shards)))
-    before = Window.partitionBy("size").orderBy("shard").rowsBetween(Window.unboundedPreceding, -1)
-    shard_starts = pieces.groupBy("size", "shard").count().select(
-        "size", "shard", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("shard_start"))
+    before = Window.partitionBy("kind").orderBy("shard").rowsBetween(Window.unboundedPreceding, -1)
+    shard_starts = pieces.groupBy("kind", "shard").count().select(
+        "kind", "shard", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("shard_start"))
     ranked = (pieces.withColumn("rank", F.row_number().over(
-        Window.partitionBy("size", "shard").orderBy("doc_id", "start")) - 1)
-        .join(shard_starts, ["size", "shard"])
-        .withColumn("rank", F.col("rank") + F.col("shard_start")))
-    at = F.col("rank") - F.col("first")
-    placed = (ranked.join(slots, "size").filter((at >= 0) & (F.col("rank") < F.col("last")))
-              .withColumn("sequence_id", F.col("first_sequence") + F.floor(at / F.col("items")))
-              .withColumn("slot", F.col("first_slot") + at % F.col("items")))
-    earlier = Window.partitionBy("sequence_id").orderBy("slot").rowsBetween(Window.unboundedPreceding, -1)
-    return placed.withColumn("offset", F.coalesce(F.sum("length").over(earlier), F.lit(0))) \
-        .drop("size", "shard", "shard_start", "rank", "first", "last", "items", "first_sequence",
-              "first_slot", "slot")
+        Window.partitionBy("kind", "shard").orderBy("doc_id", "start")) - 1)
+        .join(shard_starts, ["kind", "shard"]).withColumn("rank", F.col("rank") + F.col("shard_start")))
+    place = F.col("rank") - F.col("first")
+    at = F.col("item") - F.col("from_item")
+    placed = (ranked.join(items, "kind").filter((place >= 0) & (F.col("rank") < F.col("last")))
+              .withColumn("item", F.col("before") + F.floor(place / F.col("bundle")))
+              .join(slots, "units").filter((at >= 0) & (F.col("item") < F.col("to_item")))
+              .select("piece", "length", (F.col("first_sequence") + F.floor(at / F.col("n"))).alias("sequence_id"),
+                      (F.col("first_slot") + at % F.col("n")).alias("slot"), "rank"))
+    earlier = Window.partitionBy("sequence_id").orderBy("slot", "rank").rowsBetween(Window.unboundedPreceding, -1)
+    return placed.select("piece.*", "sequence_id", F.coalesce(F.sum("length").over(earlier), F.lit(0)).alias("offset"))
 
 
 def sequences(packed: DataFrame, capacity: int = CAPACITY, pad_id: int = 0) -> DataFrame:
     """Join packed pieces that still carry ``ids`` into padded training rows.
 
     Returns ``sequence_id``, ``ids`` (little-endian unsigned 32-bit numbers)
-    and ``n_tokens`` without padding.
+    and ``n_tokens`` without padding. A sequence whose length is a power of two
+    is a training shape of its own and stays as it is.
     """
     parts = F.array_sort(F.collect_list(F.struct("offset", "ids")))
     tokens = F.sum("length")
     joined = F.aggregate("parts", F.lit(b""), lambda a, x: F.concat(a, x["ids"]))
-    padding = F.repeat(F.lit(array("I", [pad_id]).tobytes().hex()), (capacity - F.col("n_tokens")).cast("int"))
+    power = F.col("n_tokens").bitwiseAND(F.col("n_tokens") - 1) == 0
+    missing = F.when(power, 0).otherwise(capacity - F.col("n_tokens"))
+    padding = F.repeat(F.lit(array("I", [pad_id]).tobytes().hex()), missing.cast("int"))
     return (packed.groupBy("sequence_id").agg(parts.alias("parts"), tokens.alias("n_tokens"))
             .select("sequence_id", F.concat(joined, F.unhex(padding)).alias("ids"), "n_tokens"))
 

@@ -9,6 +9,7 @@ from hashlib import sha256
 from zlib import crc32
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -193,8 +194,31 @@ def test_pipeline_result_makes_padded_training_rows(spark, tmp_path):
     assert found == {n: tokenizer.encode(t, add_special_tokens=False).ids + [1] for n, t in enumerate(texts)}
 
 
-def test_sequences_pad_every_length(spark):
+def test_sequences_are_padded_except_at_a_power_of_two(spark):
     rows = [(n, 0, n, array("I", range(1, n + 1)).tobytes()) for n in range(1, 9)]
     packed = spark.createDataFrame(rows, "sequence_id long, offset long, length long, ids binary")
     assert {r.n_tokens: list(array("I", bytes(r.ids))) for r in packing.sequences(packed, 8).collect()} == {
-        n: [*range(1, n + 1)] + [0] * (8 - n) for n in range(1, 9)}
+        n: [*range(1, n + 1)] + [0] * (8 - n if n not in (1, 2, 4, 8) else 0) for n in range(1, 9)}
+
+
+def test_short_texts_leave_little_padding(spark):
+    pieces = spark.range(5000).select(F.col("id").alias("doc_id"), F.lit(0).alias("start"), F.lit(9).alias("length"),
+                                      F.lit("x").alias("rank"), F.lit("y").alias("kind"))
+    packed = packing.pack(pieces)
+    assert packed.select("rank", "kind").distinct().collect() == [("x", "y")]
+    packed = packed.agg(F.countDistinct("sequence_id"), F.sum("length")).first()
+    assert packed[1] == 45_000 and packed[0] * 2048 * 0.95 < 45_000
+
+
+@needs_tokenizer
+def test_encoder_equals_the_tokenizer():
+    from tokenizers import Tokenizer
+
+    path = tokenizer_file("byte_bpe_50k.json")
+    encode, tokenizer = packing.WordwiseEncoder(path), Tokenizer.from_file(path)
+    texts = ["One, two. Two, one!? one.", "a été. Été; x1, 3. '. it's. dots... ...", "a <|endoftext|>. b<|endoftext|>, c",
+             "tab\t. a \n, b", "日本。 日本, ﬁ. \u0378.", "a  b . , !", "", None, " ", "a", " a", "a ", "\n b c", "a\n b"]
+    for _ in range(2):
+        got = [list(array("I", ids)) for ids in encode(pa.array(texts))]
+        assert got == [tokenizer.encode(t or "", add_special_tokens=False).ids for t in texts]
+    assert encode(pa.array([], pa.string())) == []
