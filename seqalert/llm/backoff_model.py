@@ -3,71 +3,40 @@
 Counts of neighbouring words are discounted by Good and Turing's rule. What the
 discounts free in a context goes to the words never seen there, in proportion
 to their own frequency, and a weight for each context makes the probabilities
-of all words sum to exactly one. The model is three tables, ``words``, ``pairs``
-and ``contexts``; they grow with the corpus, so texts are joined to them and
-never the other way round.
+of all words sum to exactly one. A word is scored by its pair with the word
+before; only where training never saw the pair is the word itself looked up.
 
-Words are compared by a 64-bit hash. A text's first word has the end of a text
-as its context, and every text closes with an end.
+The model's tables are partitioned by ranges of hashes and grow with the corpus.
+Texts are never joined to them word by word. They are kept in chunks, each of
+which sends the names of its distinct words and pairs, packed into one row per
+range, and gets their numbers back in the same order.
+
+A text's first word has the end of a text as its context, and every text closes
+with an end.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from itertools import repeat
-from typing import NamedTuple
+from collections.abc import Callable, Iterator
+from functools import partial
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from seqalert.llm.storage import fold, stored, table
+from seqalert.llm.repeated_passages import CHUNK_BYTES, word_chunks
+from seqalert.llm.storage import stored, table
+from seqalert.llm.word_codes import RANGE_WORDS, hash_ranges, mixed, unpacked, word_hashes
 
 TEST_FOLDS, TEST_FOLD = 7, 2
 # Counts above this are reliable and stay as they are.
 LARGEST_DISCOUNTED = 5
-END = b" "
-
-
-class BackoffModel(NamedTuple):
-    """``words`` (word, count), ``pairs`` (before, word, log_p), ``contexts``
-    (before, log_weight), and the numbers of training tokens and distinct words."""
-
-    words: DataFrame
-    pairs: DataFrame
-    contexts: DataFrame
-    n_tokens: int
-    n_words: int
-
-
-def word_pairs(docs: DataFrame) -> DataFrame:
-    """``doc_id``, ``held_out``, ``before``, ``word`` and ``times``, one row per distinct pair of a text."""
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        from xxhash import xxh64_intdigest
-
-        end = xxh64_intdigest(END)
-        for batch in batches:
-            for start in range(0, batch.num_rows, 500):
-                part, parts = batch.slice(start, 500), []
-                for text in part["text"]:
-                    words = (text.as_py() or "").encode().lower().split()
-                    ids = np.fromiter(map(xxh64_intdigest, words, repeat(0)), np.uint64, len(words))
-                    ids = np.concatenate([[end], ids, [end]]).astype(np.uint64).view(np.int64)
-                    pairs, times = np.unique(ids.repeat(2)[1:-1].reshape(-1, 2), axis=0, return_counts=True)
-                    parts.append((pairs, times))
-                rows = np.repeat(np.arange(part.num_rows), [len(p) for p, _ in parts])
-                pairs = np.concatenate([p for p, _ in parts])
-                yield pa.RecordBatch.from_arrays(
-                    [part["doc_id"].take(pa.array(rows)), part["held_out"].take(pa.array(rows)), pa.array(pairs[:, 0]),
-                     pa.array(pairs[:, 1]), pa.array(np.concatenate([t for _, t in parts]))],
-                    names=["doc_id", "held_out", "before", "word", "times"])
-
-    held_out = fold("doc_id", TEST_FOLDS) == TEST_FOLD
-    schema = T.StructType([docs.schema["doc_id"], T.StructField("held_out", T.BooleanType()),
-                           *(T.StructField(c, T.LongType()) for c in ("before", "word", "times"))])
-    return docs.select("doc_id", held_out.alias("held_out"), "text").mapInArrow(count, schema)
+MESSAGE = "kind string, range int, chunk long, names binary, values binary"
+ANSWER = "kind string, range int, chunk long, values binary, seen array<long>"
+SCORES = ("doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, "
+          "score double")
 
 
 def good_turing_discounts(pairs_seen: dict[int, int]) -> list[float]:
@@ -85,55 +54,154 @@ def good_turing_discounts(pairs_seen: dict[int, int]) -> list[float]:
     return kept
 
 
-def _smoothed(count: str, n_tokens: int, n_words: int) -> Column:
-    """A word's own probability; all unknown words together count as one more word."""
-    return (F.coalesce(count, F.lit(0)) + 1) / F.lit(float(n_tokens + n_words + 1))
-
-
-def train(pairs: DataFrame) -> BackoffModel:
-    """The model of the pairs outside the held-out fold; an empty one without any."""
-    counts = stored(pairs.filter(~F.col("held_out")).groupBy("before", "word").agg(F.sum("times").alias("count")),
-                    "pair-counts")
-    words = stored(counts.groupBy("word").agg(F.sum("count").alias("word_count")), "word-counts")
-    n_tokens, n_words = words.agg(F.coalesce(F.sum("word_count"), F.lit(0)), F.count(F.lit(1))).first()
-    seen = counts.filter(F.col("count") <= LARGEST_DISCOUNTED + 1).groupBy("count").agg(F.count(F.lit(1)))
-    kept = F.coalesce(F.get(F.array(*map(F.lit, good_turing_discounts(dict(seen.collect())))),
-                            F.col("count").cast("int") - 1), F.lit(1.0))
-    freed = F.sum((1 - kept) * F.col("count"))
-    contexts = (counts.join(words, "word").groupBy("before")
-                .agg(F.sum("count").alias("total"), freed.alias("freed"),
-                     F.sum(_smoothed("word_count", n_tokens, n_words)).alias("covered"))
-                # A context with reliable counts only lends one occurrence to new words.
-                .withColumn("lent", F.when(F.col("freed") > 1e-9, 0).otherwise(1))
-                .select("before", (F.col("total") + F.col("lent")).alias("total"),
-                        F.log10((F.col("freed") + F.col("lent")) / (F.col("total") + F.col("lent"))
-                                / (1 - F.col("covered"))).alias("log_weight")))
-    contexts = stored(contexts, "contexts")
-    log_p = F.log10(kept * F.col("count") / F.col("total")).alias("log_p")
-    known = stored(counts.join(contexts, "before").select("before", "word", log_p), "pairs")
-    return BackoffModel(words, known, contexts.drop("total"), n_tokens, n_words)
-
-
-def scored(docs: DataFrame) -> DataFrame:
+class Chunk:
+    """The distinct words and pairs of a chunk's texts; number 0 is the end of a text.
+
+    ``pair`` has the number of the pair at each token, ``before`` and ``word``
+    the two words of each pair. Names are sorted hashes.
+    """
+
+    def __init__(self, doc_ids: list, codes: bytes, words: bytes):
+        codes, words = unpacked(codes, words)
+        hashes, n = word_hashes(words), len(words) + 1
+        self.tokens, ends = codes[1:], np.flatnonzero(codes == 0)
+        self.text = np.repeat(np.arange(len(doc_ids)), np.diff(ends))
+        self.held_out = np.array([crc32(("" if i is None else str(i)).encode()) % TEST_FOLDS == TEST_FOLD for i in doc_ids], bool)
+        pairs, self.pair = np.unique(codes[:-1].astype(np.int64) * n + self.tokens, return_inverse=True)
+        self.before, self.word = pairs // n, pairs % n
+        self.names = {"words": hashes, "pairs": mixed(hashes[self.before], hashes[self.word])}
+        self.order = {kind: np.argsort(names, kind="stable") for kind, names in self.names.items()}
+
+    def send(self, chunk: int, kind: str, values: np.ndarray, bits: int) -> pa.RecordBatch:
+        """One row per range of names with a row of ``values`` for each."""
+        names, values = self.names[kind][self.order[kind]], values[self.order[kind]]
+        ranges = hash_ranges(names, bits)
+        return pa.RecordBatch.from_arrays(
+            [pa.array([kind] * len(ranges)), pa.array([r for r, *_ in ranges], pa.int32()), pa.array([chunk] * len(ranges)),
+             *(pa.array([v[a:b].tobytes() for _, a, b in ranges], pa.binary()) for v in (names, values))],
+            names=["kind", "range", "chunk", "names", "values"])
+
+    def receive(self, answers: list[dict], kind: str, dtype: type, columns: int) -> np.ndarray:
+        """The values that the ranges sent back, a row for each word or pair."""
+        found = b"".join(a["values"] for a in sorted((a for a in answers if a["kind"] == kind), key=lambda a: a["range"]))
+        out = np.empty((len(self.names[kind]), columns), dtype)
+        out[self.order[kind]] = np.frombuffer(found, dtype).reshape(-1, columns)
+        return out
+
+
+def _same(rows: pa.Table) -> tuple[np.ndarray, np.ndarray, list[int]]:
+    """Where each distinct name first stands, which one stands at each place, and the size of each message."""
+    names = [np.frombuffer(n, np.uint64) for n in rows["names"].to_pylist()]
+    _, first, same = np.unique(np.concatenate(names), return_index=True, return_inverse=True)
+    return first, same, [len(n) for n in names]
+
+
+def _answer(rows: pa.Table, values: np.ndarray, sizes: list[int], seen: list[int]) -> pa.Table:
+    parts = np.split(values, np.cumsum(sizes)[:-1])
+    return pa.table({"kind": rows["kind"], "range": rows["range"], "chunk": rows["chunk"],
+                     "values": pa.array([p.tobytes() for p in parts], pa.binary()),
+                     "seen": pa.array([seen] + [[]] * (len(parts) - 1), pa.list_(pa.int64()))})
+
+
+def add_counts(rows: pa.Table) -> pa.Table:
+    """Each name's count over all chunks, and 1 for the one chunk that stands for it.
+
+    ``seen`` holds the sum of all counts, the number of names that have any, and
+    how many names were seen once, twice, and so on.
+    """
+    rows = rows.sort_by("chunk")
+    first, same, sizes = _same(rows)
+    counts = np.concatenate([np.frombuffer(v, np.uint32) for v in rows["values"].to_pylist()])
+    total = np.bincount(same, counts).astype(np.int64)
+    values = np.zeros((len(same), 2), np.uint32)
+    values[:, 0], values[first, 1] = total[same], 1
+    few = np.bincount(total[total <= LARGEST_DISCOUNTED + 1], minlength=LARGEST_DISCOUNTED + 2)
+    return _answer(rows, values, sizes, [int(total.sum()), int((total > 0).sum()), *few[1:].tolist()])
+
+
+def add_contexts(rows: pa.Table) -> pa.Table:
+    """What each context frees and how much of the words' own probability it covers, over all chunks."""
+    rows = rows.sort_by("chunk")
+    _, same, sizes = _same(rows)
+    parts = np.concatenate([np.frombuffer(v, np.float32).reshape(-1, 2) for v in rows["values"].to_pylist()])
+    return _answer(rows, np.stack([np.bincount(same, p)[same] for p in parts.T], axis=1).astype(np.float32), sizes, [])
+
+
+def _in_chunks(rows: DataFrame, schema: str, work: Callable[[Chunk, dict], Iterator[pa.RecordBatch] | list[pa.RecordBatch]]) -> DataFrame:
+    def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in batch.to_pylist():
+                yield from work(Chunk(row["doc_ids"], row["codes"], row["words"]), row)
+
+    return rows.mapInArrow(each, schema)
+
+
+def _per_chunk(answers: DataFrame, name: str) -> DataFrame:
+    return answers.groupBy("chunk").agg(F.collect_list(F.struct("kind", "range", "values")).alias(name))
+
+
+def scored(docs: DataFrame, chunk_bytes: int = CHUNK_BYTES, range_words: int = RANGE_WORDS) -> DataFrame:
     """Scores of every document under the model of those outside the held-out fold.
 
     ``score`` is the model's log10 probability of the text, ``base_score`` that
     of its words taken singly, ``n_tokens`` counts words and the end, and
     ``n_known`` those seen in training, of which there are ``train_tokens``.
-    Null texts count as empty: an end alone. Rows that share an id are scored as
-    one document, the sum of their texts.
+    Null texts count as empty: an end alone. Ids are whole numbers; rows that
+    share one are scored each by itself.
     """
-    pairs = word_pairs(docs)
-    model = train(pairs)
-    single = F.log10(_smoothed("word_count", model.n_tokens, model.n_words))
-    log_p = F.coalesce("log_p", F.coalesce("log_weight", F.lit(0.0)) + single)
-    times = F.col("times")
-    return (pairs.join(model.pairs, ["before", "word"], "left").join(model.contexts, "before", "left")
-            .join(model.words, "word", "left").groupBy("doc_id", "held_out")
-            .agg(F.sum(times).alias("n_tokens"),
-                 F.sum(F.when(F.col("word_count") > 0, times).otherwise(0)).alias("n_known"),
-                 F.lit(model.n_tokens).cast("long").alias("train_tokens"),
-                 F.sum(times * single).alias("base_score"), F.sum(times * log_p).alias("score")))
+    chunks = stored(word_chunks(docs, chunk_bytes, any_case=True), "word-chunks").select("chunk", "n_words", "doc_ids", "codes", "words")
+    bits = ((chunks.agg(F.sum("n_words")).first()[0] or 0) // range_words).bit_length()
+
+    def count(chunk: Chunk, row: dict) -> Iterator[pa.RecordBatch]:
+        learnt = ~chunk.held_out[chunk.text]
+        for kind, at in (("words", chunk.tokens), ("pairs", chunk.pair)):
+            yield chunk.send(row["chunk"], kind, np.bincount(at, learnt, len(chunk.names[kind])).astype(np.uint32), bits)
+
+    counts = stored(_in_chunks(chunks, MESSAGE, count).groupBy("kind", "range").applyInArrow(add_counts, ANSWER), "counts")
+    # Seven numbers for each kind.
+    totals = [F.coalesce(F.sum(F.get("seen", F.lit(i))), F.lit(0)) for i in range(LARGEST_DISCOUNTED + 3)]
+    seen = {kind: n for kind, *n in counts.groupBy("kind").agg(*totals).collect()}
+    n_tokens, n_words, *_ = seen.get("words", [0, 0])
+    kept = np.array([0.0, *good_turing_discounts(dict(enumerate(seen.get("pairs", [0, 0])[2:], 1)))])
+    add_up = partial(_weigh, kept=kept, n_all=n_tokens + n_words + 1)
+
+    def free(chunk: Chunk, row: dict) -> Iterator[pa.RecordBatch]:
+        count, single, seen_as, stands = add_up(chunk, row["counts"])
+        mine = stands & (count > 0)
+        n = len(chunk.names["words"])
+        values = [np.bincount(chunk.before[mine], v[mine], n) for v in (count - seen_as, single[chunk.word])]
+        yield chunk.send(row["chunk"], "words", np.stack(values, axis=1).astype(np.float32), bits)
+
+    counted = chunks.drop("n_words").join(_per_chunk(counts, "counts"), "chunk")
+    contexts = stored(_in_chunks(counted, MESSAGE, free).groupBy("kind", "range").applyInArrow(add_contexts, ANSWER), "contexts")
+
+    def score(chunk: Chunk, row: dict) -> Iterator[pa.RecordBatch]:
+        count, single, seen_as, _ = add_up(chunk, row["counts"])
+        total = chunk.receive(row["counts"], "words", np.uint32, 2)[:, 0].astype(float)
+        freed, covered = chunk.receive(row["contexts"], "words", np.float32, 2).astype(float).T
+        # A context with reliable counts only lends one occurrence to new words.
+        lent = np.where(freed > 1e-6, 0, 1)
+        with np.errstate(divide="ignore", invalid="ignore"):
+            weight = np.where(total > 0, np.log10((freed + lent) / (total + lent) / (1 - covered)), 0)
+            known = np.log10(seen_as / (total + lent)[chunk.before])
+        log_single = np.log10(single)
+        log_p = np.where(count > 0, known, weight[chunk.before] + log_single[chunk.word])
+        n = len(row["doc_ids"])
+        sums = [np.bincount(chunk.text, v, n) for v in (total[chunk.tokens] > 0, log_single[chunk.tokens], log_p[chunk.pair])]
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(row["doc_ids"], pa.int64()), pa.array(chunk.held_out), pa.array(np.bincount(chunk.text, minlength=n)),
+             pa.array(sums[0].astype(np.int64)), pa.array(np.full(n, n_tokens, np.int64)), *map(pa.array, sums[1:])],
+            names=["doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score"])
+
+    return _in_chunks(counted.join(_per_chunk(contexts, "contexts"), "chunk"), SCORES, score)
+
+
+def _weigh(chunk: Chunk, answers: list[dict], kept: np.ndarray, n_all: int) -> tuple[np.ndarray, ...]:
+    """Per pair its count, per word its own probability, per pair its discounted count and whether this chunk stands for it."""
+    words, pairs = (chunk.receive(answers, kind, np.uint32, 2) for kind in ("words", "pairs"))
+    count = pairs[:, 0].astype(float)
+    share = np.where(count <= LARGEST_DISCOUNTED, kept[np.minimum(pairs[:, 0], LARGEST_DISCOUNTED)], 1)
+    return count, (words[:, 0] + 1.0) / n_all, share * count, pairs[:, 1] > 0
 
 
 def documents_scored(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -39,10 +39,11 @@ ANSWER = "range int, chunk long, bits binary"
 SPANS = "array<struct<start:int,end:int>>"
 
 
-def word_chunks(docs: DataFrame, chunk_bytes: int = CHUNK_BYTES) -> DataFrame:
+def word_chunks(docs: DataFrame, chunk_bytes: int = CHUNK_BYTES, any_case: bool = False) -> DataFrame:
     """``chunk``, ``n_words``, ``doc_ids`` in ascending order, and the numbered words of many texts a row.
 
-    Null texts count as empty, and a null id comes before all others.
+    Null texts count as empty, and a null id comes before all others. With
+    ``any_case``, A-Z count as a-z.
     """
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         waiting, size, chunk = [], 0, TaskContext.get().partitionId() << 32
@@ -57,7 +58,7 @@ def word_chunks(docs: DataFrame, chunk_bytes: int = CHUNK_BYTES) -> DataFrame:
 
         for batch in batches:
             for doc_id, text in zip(batch["doc_id"].to_pylist(), pc.cast(batch["text"], pa.binary()).to_pylist()):
-                waiting.append((doc_id, text or b""))
+                waiting.append((doc_id, (text or b"").lower() if any_case else text or b""))
                 size += len(text or b"") + 100
                 if size > chunk_bytes:
                     yield row()

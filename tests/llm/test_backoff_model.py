@@ -45,8 +45,8 @@ def test_scores_equal_a_plain_model(spark):
     words, single, p = plain_model([t for i, t in tokens.items() if not held[i]])
     for h in ["w0", "w5", ".", "never"]:
         assert sum(p(h, w) for w in [*words, "unknown"]) == pytest.approx(1)
-    got = scored(docs).collect()
-    assert len(got) == len(rows)
+    got = scored(docs).collect() + scored(docs.repartition(5), chunk_bytes=2000, range_words=100).collect()
+    assert len(got) == 2 * len(rows)
     for r in got:
         t = tokens[r.doc_id] + ["."]
         assert (r.held_out, r.n_tokens, r.train_tokens) == (held[r.doc_id], len(t), sum(words.values()))
