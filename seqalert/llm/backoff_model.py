@@ -26,11 +26,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from seqalert.llm.repeated_passages import CHUNK_BYTES, word_chunks
+from seqalert.llm.repeated_passages import word_chunks
 from seqalert.llm.storage import stored, table
 from seqalert.llm.word_codes import RANGE_WORDS, hash_ranges, mixed, unpacked, word_hashes
 
 TEST_FOLDS, TEST_FOLD = 7, 2
+# A task needs about thirty times the memory of a chunk's text.
+CHUNK_BYTES = 12_000_000
 # Counts above this are reliable and stay as they are.
 LARGEST_DISCOUNTED = 5
 MESSAGE = "kind string, range int, chunk long, names binary, values binary"

@@ -39,7 +39,7 @@ TOP = 2000
 SHARDS = 2
 # A place takes one byte. A crowded table costs time, never a phrase.
 PLACES = 1 << 24
-BATCH_BYTES = 32_000_000
+BATCH_BYTES = 14_000_000
 # Phrases don't cross these characters.
 _TO_BREAK = bytes.maketrans(b".,;:!?\n\v\f\r", b"\xff" * 10)
 COUNTS = "lang string, phrase string, since int, n long"
