@@ -29,7 +29,7 @@ from seqalert.llm.url_filter import split_url
 TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)"
     r"|<(?P<raw>script|style|title|textarea|iframe|noembed|noframes|xmp)\b[^>]*>.*?(?:</(?P=raw)\s*>|\Z)"
-    r"""|<(?P<end>/?)(?P<tag>[a-z][^\s/>]*)(?P<attributes>(?:=\s*"[^"]{0,9999}"|=\s*'[^']{0,9999}'|[^>])*+)(?:>|\Z)"""
+    r"""|<(?P<end>/?)(?P<tag>[a-z][^\s/>]*)(?P<attributes>(?:=\s*"[^"]*+"|=\s*'[^']*+'|[^>])*+)(?:>|\Z)"""
     r"|<[!?/][^>]*(?:>|\Z)", re.IGNORECASE | re.DOTALL)
 ATTRIBUTE = re.compile(r"""\b(?:class|id|role|itemprop)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.IGNORECASE)
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())

@@ -30,7 +30,8 @@ RULES = {
     "private_key": (r"-----BEGIN [A-Z ]*PRIVATE KEY-----[A-Za-z0-9+/=\s]+", 0, 40, False),
     "github": (r"gh[pousr]_[A-Za-z0-9]+", 0, 40, False),
     "slack": (r"xox[abprs]-[A-Za-z0-9-]+", 0, 20, False),
-    "json_web_token": (r"eyJ[A-Za-z0-9_-]+\.[A-Za-z0-9_-]+\.[A-Za-z0-9_-]+", 0, 30, False),
+    # Starting only where a word does, it reads every word once.
+    "json_web_token": (r"(?<![A-Za-z0-9_-])eyJ[A-Za-z0-9_-]+\.[A-Za-z0-9_-]+\.[A-Za-z0-9_-]+", 0, 30, False),
 }
 BASE_KINDS = ["assign", "access", "hex"]
 SPANS = "array<struct<kind: string, start: int, end: int>>"

@@ -4,6 +4,7 @@ All texts, credentials included, are made up for the tests."""
 
 import os
 import random
+import time
 from array import array
 from hashlib import sha256
 from zlib import crc32
@@ -222,3 +223,11 @@ def test_encoder_equals_the_tokenizer():
         got = [list(array("I", ids)) for ids in encode(pa.array(texts))]
         assert got == [tokenizer.encode(t or "", add_special_tokens=False).ids for t in texts]
     assert encode(pa.array([], pa.string())) == []
+
+
+def test_a_million_characters_are_scanned_in_seconds():
+    began = time.monotonic()
+    token = "eyJ" + "a" * 30 + ".b.c"  # made up
+    text = "eyJ" * 400_000 + " " + token
+    assert ("json_web_token", 1_200_001, 1_200_001 + len(token)) in secret_ledger.find_secrets(text)
+    assert time.monotonic() - began < 10

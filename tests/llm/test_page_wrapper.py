@@ -1,6 +1,6 @@
 """Texts of small made-up pages, whose article is known."""
 
-from seqalert.llm.page_wrapper import aligned, extracted, parse, wrapper_of
+from seqalert.llm.page_wrapper import TOKEN, aligned, extracted, parse, wrapper_of
 
 PAGE = """<!DOCTYPE html><html><head><title>T{n}</title><style>p{{}}</style><script>"</p>"</script></head><body>
 <header><h1>Site</h1></header><nav><ul><li><a href="/">Home {n}</a></ul></nav><div class="ad">Buy {n}</div>
@@ -55,3 +55,8 @@ def test_long_template_text_and_many_labels(spark):
     rows = [(n, f"http://b.org/{n}", f"{rare}<div>Story {n}</div><section>{terms}</section>") for n in range(8)]
     pages = spark.createDataFrame(rows, "page_id long, url string, html string")
     assert {r.page_id: r.text for r in extracted(pages).collect()} == {n: f"Story {n}" for n in range(8)}
+
+
+def test_long_attributes_leave_nothing_in_the_text():
+    tag = TOKEN.match('<img alt="' + "leaked> " * 5000 + '">text')
+    assert tag.string[tag.end():] == "text"
