@@ -64,6 +64,7 @@ class Chunk:
     """
 
     def __init__(self, doc_ids: list, codes: bytes, words: bytes):
+        self.doc_ids = doc_ids
         codes, words = unpacked(codes, words)
         hashes, n = word_hashes(words), len(words) + 1
         self.tokens, ends = codes[1:], np.flatnonzero(codes == 0)
@@ -106,7 +107,7 @@ def _answer(rows: pa.Table, values: np.ndarray, sizes: list[int], seen: list[int
 
 
 def add_counts(rows: pa.Table) -> pa.Table:
-    """Each name's count over all chunks, and 1 for the one chunk that stands for it.
+    """Each name's count over all chunks, as minus the count minus one for the one chunk that stands for it.
 
     ``seen`` holds the sum of all counts, the number of names that have any, and
     how many names were seen once, twice, and so on.
@@ -115,8 +116,8 @@ def add_counts(rows: pa.Table) -> pa.Table:
     first, same, sizes = _same(rows)
     counts = np.concatenate([np.frombuffer(v, np.uint32) for v in rows["values"].to_pylist()])
     total = np.bincount(same, counts).astype(np.int64)
-    values = np.zeros((len(same), 2), np.uint32)
-    values[:, 0], values[first, 1] = total[same], 1
+    values = total[same]
+    values[first] = ~values[first]
     few = np.bincount(total[total <= LARGEST_DISCOUNTED + 1], minlength=LARGEST_DISCOUNTED + 2)
     return _answer(rows, values, sizes, [int(total.sum()), int((total > 0).sum()), *few[1:].tolist()])
 
@@ -132,8 +133,9 @@ def add_contexts(rows: pa.Table) -> pa.Table:
 def _in_chunks(rows: DataFrame, schema: str, work: Callable[[Chunk, dict], Iterator[pa.RecordBatch] | list[pa.RecordBatch]]) -> DataFrame:
     def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for row in batch.to_pylist():
-                yield from work(Chunk(row["doc_ids"], row["codes"], row["words"]), row)
+            for at in range(batch.num_rows):
+                row = batch.slice(at, 1).to_pylist()[0]
+                yield from work(Chunk(row.pop("doc_ids"), row.pop("codes"), row.pop("words")), row)
 
     return rows.mapInArrow(each, schema)
 
@@ -179,7 +181,7 @@ def scored(docs: DataFrame, chunk_bytes: int = CHUNK_BYTES, range_words: int = R
 
     def score(chunk: Chunk, row: dict) -> Iterator[pa.RecordBatch]:
         count, single, seen_as, _ = add_up(chunk, row["counts"])
-        total = chunk.receive(row["counts"], "words", np.uint32, 2)[:, 0].astype(float)
+        total = _count(chunk.receive(row["counts"], "words", np.int64, 1)[:, 0]).astype(float)
         freed, covered = chunk.receive(row["contexts"], "words", np.float32, 2).astype(float).T
         # A context with reliable counts only lends one occurrence to new words.
         lent = np.where(freed > 1e-6, 0, 1)
@@ -188,22 +190,26 @@ def scored(docs: DataFrame, chunk_bytes: int = CHUNK_BYTES, range_words: int = R
             known = np.log10(seen_as / (total + lent)[chunk.before])
         log_single = np.log10(single)
         log_p = np.where(count > 0, known, weight[chunk.before] + log_single[chunk.word])
-        n = len(row["doc_ids"])
+        n = len(chunk.doc_ids)
         sums = [np.bincount(chunk.text, v, n) for v in (total[chunk.tokens] > 0, log_single[chunk.tokens], log_p[chunk.pair])]
         yield pa.RecordBatch.from_arrays(
-            [pa.array(row["doc_ids"], pa.int64()), pa.array(chunk.held_out), pa.array(np.bincount(chunk.text, minlength=n)),
+            [pa.array(chunk.doc_ids, pa.int64()), pa.array(chunk.held_out), pa.array(np.bincount(chunk.text, minlength=n)),
              pa.array(sums[0].astype(np.int64)), pa.array(np.full(n, n_tokens, np.int64)), *map(pa.array, sums[1:])],
             names=["doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score"])
 
     return _in_chunks(counted.join(_per_chunk(contexts, "contexts"), "chunk"), SCORES, score)
 
 
+def _count(values: np.ndarray) -> np.ndarray:
+    return np.where(values < 0, ~values, values)
+
+
 def _weigh(chunk: Chunk, answers: list[dict], kept: np.ndarray, n_all: int) -> tuple[np.ndarray, ...]:
     """Per pair its count, per word its own probability, per pair its discounted count and whether this chunk stands for it."""
-    words, pairs = (chunk.receive(answers, kind, np.uint32, 2) for kind in ("words", "pairs"))
-    count = pairs[:, 0].astype(float)
-    share = np.where(count <= LARGEST_DISCOUNTED, kept[np.minimum(pairs[:, 0], LARGEST_DISCOUNTED)], 1)
-    return count, (words[:, 0] + 1.0) / n_all, share * count, pairs[:, 1] > 0
+    words, pairs = (chunk.receive(answers, kind, np.int64, 1)[:, 0] for kind in ("words", "pairs"))
+    count = _count(pairs)
+    share = np.where(count <= LARGEST_DISCOUNTED, kept[np.minimum(count, LARGEST_DISCOUNTED)], 1)
+    return count, (_count(words) + 1.0) / n_all, share * count, pairs < 0
 
 
 def documents_scored(spark: SparkSession, data_dir: str) -> DataFrame:
