@@ -63,30 +63,32 @@ class Chunk:
     the two words of each pair. Names are sorted hashes.
     """
 
-    def __init__(self, doc_ids: list, codes: bytes, words: bytes):
-        self.doc_ids = doc_ids
+    def __init__(self, doc_ids: list, codes: bytes, words: bytes, number: int):
+        self.doc_ids, self.number = doc_ids, number
         codes, words = unpacked(codes, words)
         hashes, n = word_hashes(words), len(words) + 1
         self.tokens, ends = codes[1:], np.flatnonzero(codes == 0)
-        self.text = np.repeat(np.arange(len(doc_ids)), np.diff(ends))
+        self.text = np.repeat(np.arange(len(doc_ids), dtype=np.int32), np.diff(ends))
         self.held_out = np.array([crc32(("" if i is None else str(i)).encode()) % TEST_FOLDS == TEST_FOLD for i in doc_ids], bool)
-        pairs, self.pair = np.unique(codes[:-1].astype(np.int64) * n + self.tokens, return_inverse=True)
-        self.before, self.word = pairs // n, pairs % n
+        pairs, pair = np.unique(codes[:-1].astype(np.int64) * n + self.tokens, return_inverse=True)
+        self.pair = pair.astype(np.int32)
+        self.before, self.word = (part.astype(np.int32) for part in np.divmod(pairs, n))
         self.names = {"words": hashes, "pairs": mixed(hashes[self.before], hashes[self.word])}
         self.order = {kind: np.argsort(names, kind="stable") for kind, names in self.names.items()}
 
-    def send(self, chunk: int, kind: str, values: np.ndarray, bits: int) -> pa.RecordBatch:
+    def send(self, kind: str, values: np.ndarray, bits: int) -> pa.RecordBatch:
         """One row per range of names with a row of ``values`` for each."""
         names, values = self.names[kind][self.order[kind]], values[self.order[kind]]
         ranges = hash_ranges(names, bits)
         return pa.RecordBatch.from_arrays(
-            [pa.array([kind] * len(ranges)), pa.array([r for r, *_ in ranges], pa.int32()), pa.array([chunk] * len(ranges)),
+            [pa.array([kind] * len(ranges)), pa.array([r for r, *_ in ranges], pa.int32()), pa.array([self.number] * len(ranges), pa.int64()),
              *(pa.array([v[a:b].tobytes() for _, a, b in ranges], pa.binary()) for v in (names, values))],
             names=["kind", "range", "chunk", "names", "values"])
 
-    def receive(self, answers: list[dict], kind: str, dtype: type, columns: int) -> np.ndarray:
+    def receive(self, answers: list[dict], kind: str, dtype: type, columns: int, sent_as: str | None = None) -> np.ndarray:
         """The values that the ranges sent back, a row for each word or pair."""
-        found = b"".join(a["values"] for a in sorted((a for a in answers if a["kind"] == kind), key=lambda a: a["range"]))
+        of_kind = (a for a in answers if a["kind"] == (sent_as or kind))
+        found = b"".join(a["values"] for a in sorted(of_kind, key=lambda a: a["range"]))
         out = np.empty((len(self.names[kind]), columns), dtype)
         out[self.order[kind]] = np.frombuffer(found, dtype).reshape(-1, columns)
         return out
@@ -130,18 +132,14 @@ def add_contexts(rows: pa.Table) -> pa.Table:
     return _answer(rows, np.stack([np.bincount(same, p)[same] for p in parts.T], axis=1).astype(np.float32), sizes, [])
 
 
-def _in_chunks(rows: DataFrame, schema: str, work: Callable[[Chunk, dict], Iterator[pa.RecordBatch] | list[pa.RecordBatch]]) -> DataFrame:
-    def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for at in range(batch.num_rows):
-                row = batch.slice(at, 1).to_pylist()[0]
-                yield from work(Chunk(row.pop("doc_ids"), row.pop("codes"), row.pop("words")), row)
-
-    return rows.mapInArrow(each, schema)
-
+def _answered(chunks: DataFrame, answers: DataFrame, schema: str, work: Callable[[Chunk, list[dict]], pa.RecordBatch]) -> DataFrame:
+    """``work`` on each chunk with all that the ranges sent back to it, one chunk in memory at a time."""
+    def each(texts: pa.Table, found: pa.Table) -> pa.Table:
+        chunk = Chunk(*(texts[c][0].as_py() for c in ("doc_ids", "codes", "words")), number=texts["chunk"][0].as_py())
+        return pa.Table.from_batches([work(chunk, found.to_pylist())])
 
-def _per_chunk(answers: DataFrame, name: str) -> DataFrame:
-    return answers.groupBy("chunk").agg(F.collect_list(F.struct("kind", "range", "values")).alias(name))
+    answers = answers.select("chunk", "kind", "range", "values")
+    return chunks.groupBy("chunk").cogroup(answers.groupBy("chunk")).applyInArrow(each, schema)
 
 
 def scored(docs: DataFrame, chunk_bytes: int = CHUNK_BYTES, range_words: int = RANGE_WORDS) -> DataFrame:
@@ -156,12 +154,16 @@ def scored(docs: DataFrame, chunk_bytes: int = CHUNK_BYTES, range_words: int = R
     chunks = stored(word_chunks(docs, chunk_bytes, any_case=True), "word-chunks").select("chunk", "n_words", "doc_ids", "codes", "words")
     bits = ((chunks.agg(F.sum("n_words")).first()[0] or 0) // range_words).bit_length()
 
-    def count(chunk: Chunk, row: dict) -> Iterator[pa.RecordBatch]:
-        learnt = ~chunk.held_out[chunk.text]
-        for kind, at in (("words", chunk.tokens), ("pairs", chunk.pair)):
-            yield chunk.send(row["chunk"], kind, np.bincount(at, learnt, len(chunk.names[kind])).astype(np.uint32), bits)
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for at in range(batch.num_rows):
+                chunk = Chunk(*(batch[c][at].as_py() for c in ("doc_ids", "codes", "words")), number=batch["chunk"][at].as_py())
+                learnt = ~chunk.held_out[chunk.text]
+                for kind, of in (("words", chunk.tokens), ("pairs", chunk.pair)):
+                    yield chunk.send(kind, np.bincount(of, learnt, len(chunk.names[kind])).astype(np.uint32), bits)
 
-    counts = stored(_in_chunks(chunks, MESSAGE, count).groupBy("kind", "range").applyInArrow(add_counts, ANSWER), "counts")
+    chunks = chunks.drop("n_words")
+    counts = stored(chunks.mapInArrow(count, MESSAGE).groupBy("kind", "range").applyInArrow(add_counts, ANSWER), "counts")
     # Seven numbers for each kind.
     totals = [F.coalesce(F.sum(F.get("seen", F.lit(i))), F.lit(0)) for i in range(LARGEST_DISCOUNTED + 3)]
     seen = {kind: n for kind, *n in counts.groupBy("kind").agg(*totals).collect()}
@@ -169,20 +171,20 @@ def scored(docs: DataFrame, chunk_bytes: int = CHUNK_BYTES, range_words: int = R
     kept = np.array([0.0, *good_turing_discounts(dict(enumerate(seen.get("pairs", [0, 0])[2:], 1)))])
     add_up = partial(_weigh, kept=kept, n_all=n_tokens + n_words + 1)
 
-    def free(chunk: Chunk, row: dict) -> Iterator[pa.RecordBatch]:
-        count, single, seen_as, stands = add_up(chunk, row["counts"])
+    def free(chunk: Chunk, answers: list[dict]) -> pa.RecordBatch:
+        count, single, seen_as, stands = add_up(chunk, answers)
         mine = stands & (count > 0)
         n = len(chunk.names["words"])
         values = [np.bincount(chunk.before[mine], v[mine], n) for v in (count - seen_as, single[chunk.word])]
-        yield chunk.send(row["chunk"], "words", np.stack(values, axis=1).astype(np.float32), bits)
+        return chunk.send("words", np.stack(values, axis=1).astype(np.float32), bits)
 
-    counted = chunks.drop("n_words").join(_per_chunk(counts, "counts"), "chunk")
-    contexts = stored(_in_chunks(counted, MESSAGE, free).groupBy("kind", "range").applyInArrow(add_contexts, ANSWER), "contexts")
+    contexts = _answered(chunks, counts, MESSAGE, free).groupBy("kind", "range").applyInArrow(add_contexts, ANSWER)
+    contexts = stored(contexts.withColumn("kind", F.lit("contexts")), "contexts")
 
-    def score(chunk: Chunk, row: dict) -> Iterator[pa.RecordBatch]:
-        count, single, seen_as, _ = add_up(chunk, row["counts"])
-        total = _count(chunk.receive(row["counts"], "words", np.int64, 1)[:, 0]).astype(float)
-        freed, covered = chunk.receive(row["contexts"], "words", np.float32, 2).astype(float).T
+    def score(chunk: Chunk, answers: list[dict]) -> pa.RecordBatch:
+        count, single, seen_as, _ = add_up(chunk, answers)
+        total = _count(chunk.receive(answers, "words", np.int64, 1)[:, 0]).astype(float)
+        freed, covered = chunk.receive(answers, "words", np.float32, 2, sent_as="contexts").astype(float).T
         # A context with reliable counts only lends one occurrence to new words.
         lent = np.where(freed > 1e-6, 0, 1)
         with np.errstate(divide="ignore", invalid="ignore"):
@@ -192,12 +194,12 @@ def scored(docs: DataFrame, chunk_bytes: int = CHUNK_BYTES, range_words: int = R
         log_p = np.where(count > 0, known, weight[chunk.before] + log_single[chunk.word])
         n = len(chunk.doc_ids)
         sums = [np.bincount(chunk.text, v, n) for v in (total[chunk.tokens] > 0, log_single[chunk.tokens], log_p[chunk.pair])]
-        yield pa.RecordBatch.from_arrays(
+        return pa.RecordBatch.from_arrays(
             [pa.array(chunk.doc_ids, pa.int64()), pa.array(chunk.held_out), pa.array(np.bincount(chunk.text, minlength=n)),
              pa.array(sums[0].astype(np.int64)), pa.array(np.full(n, n_tokens, np.int64)), *map(pa.array, sums[1:])],
             names=["doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score"])
 
-    return _in_chunks(counted.join(_per_chunk(contexts, "contexts"), "chunk"), SCORES, score)
+    return _answered(chunks, counts.unionByName(contexts), SCORES, score)
 
 
 def _count(values: np.ndarray) -> np.ndarray:
