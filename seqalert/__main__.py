@@ -18,10 +18,10 @@ from collections.abc import Callable
 
 from seqalert.plans import codon_tables, genomes, log_files, sequences, syslog, text_files
 from seqalert.runtime import build_session
-from seqalert.streaming import alerts, hosts, landing
+from seqalert.streaming import alerts, hosts, landing, lost
 from seqalert.streaming import sequences as sequence_streams
 
-MODULES = [sequences, genomes, codon_tables, syslog, log_files, alerts, hosts, landing, sequence_streams]
+MODULES = [sequences, genomes, codon_tables, syslog, log_files, alerts, hosts, landing, lost, sequence_streams]
 
 
 def _jobs() -> dict[str, Callable]:

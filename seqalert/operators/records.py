@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from seqalert.functions.syslog import (GUIDE_ALERT_KEY, SEVERITY_LABELS, alert_json,
-                                       alert_severity, decode_text, severity_label, split_fields)
+                                       alert_severity, decode_text, is_valid_utf8, severity_label, split_fields)
 
 RECORD_KEY = ["topic", "partition", "offset"]
 
@@ -124,6 +124,27 @@ def syslog_alerts(df: DataFrame, threshold: int = DEFAULT_THRESHOLD, pattern: st
     return alert_rule(df, pattern, threshold, labels)
 
 
+def published_lines(alerts: DataFrame, *columns: str) -> DataFrame:
+    """``columns``, ``label`` and ``line`` of published alerts, read from their ``value``.
+
+    Values that are not valid UTF-8 JSON holding exactly one member, a text, are
+    left out.
+    """
+    text = F.col("value").cast("string")
+    parsed = alerts.where(is_valid_utf8(F.col("value"))).select(
+        *columns, F.try_parse_json(text).alias("v"), *[
+            F.try_parse_json(F.concat(F.lit(start), text, F.lit(end))).alias(name)
+            for name, start, end in (("in_array", "[", "]"), ("in_object", '{"v":', "}"))])
+    # The parser ignores what follows a value; text that is one value and nothing
+    # else stays readable inside both an array and an object.
+    parsed = parsed.where(F.col("in_object").isNotNull() & (
+        F.size(F.try_variant_get(F.col("in_array"), "$", "array<variant>")) == 1))
+    members = parsed.select(*columns, F.try_variant_get(F.col("v"), "$", "map<string,variant>").alias("m"))
+    one = members.where(F.size("m") == 1).select(*columns, F.explode("m").alias("label", "member"))
+    return one.where(F.schema_of_variant(F.col("member")) == "STRING").select(
+        *columns, "label", F.variant_get(F.col("member"), "$", "string").alias("line"))
+
+
 def with_fields(df: DataFrame, text_col: str = "text") -> DataFrame:
     """Add the six raw syslog fields as ``f_severity ... f_message`` (null when
     the text has fewer than five commas) and ``has_fields``."""

@@ -20,7 +20,7 @@ from seqalert.functions.syslog import (first_digit, int_field, is_valid_utf8,
                                        severity_label, syslog_event_time as _event_time, utc_date)
 from seqalert.operators.records import (DEFAULT_PATTERN, DEFAULT_THRESHOLD, RECORD_KEY, alert_rule,
                                         distinct_records, filter_by_severity as _filter,
-                                        select_topics, with_fields, with_severity, with_text)
+                                        published_lines, select_topics, with_fields, with_severity, with_text)
 from seqalert.operators.time_slots import host_slots, incidents
 from seqalert.runtime import append_new_rows, new_work_dir, spread_input
 from seqalert.sources.tables import read_table
@@ -299,26 +299,10 @@ def alert_topic_decode(spark: SparkSession, data_dir: str, topic: str = "alerts"
     A record counts when its value is valid UTF-8 JSON holding exactly one
     member whose value is a string.
     """
-    recs = read_table(spark, data_dir, "syslog_records").where(F.col("topic") == topic) \
-        .select("partition", "offset", "value")
-    text = F.col("value").cast("string")
-    parsed = recs.where(is_valid_utf8(F.col("value"))).select(
-        "partition", "offset", F.try_parse_json(text).alias("v"), *[
-            F.try_parse_json(F.concat(F.lit(start), text, F.lit(end))).alias(name)
-            for name, start, end in (("in_array", "[", "]"), ("in_object", '{"v":', "}"))])
-    # The parser ignores what follows a value; text that is one value and nothing
-    # else stays readable inside both an array and an object.
-    parsed = parsed.where(F.col("in_object").isNotNull() & (
-        F.size(F.try_variant_get(F.col("in_array"), "$", "array<variant>")) == 1))
-    members = parsed.select("partition", "offset",
-                            F.try_variant_get(F.col("v"), "$", "map<string,variant>").alias("m"))
-    one = members.where(F.size("m") == 1).select(
-        "partition", "offset", F.explode("m").alias("label", "member"))
-    strings = one.where(F.schema_of_variant(F.col("member")) == "STRING").select(
-        "partition", "offset", "label", F.variant_get(F.col("member"), "$", "string").alias("line"))
+    recs = read_table(spark, data_dir, "syslog_records").where(F.col("topic") == topic)
     # Copies of a (partition, offset) are identical records, so their decoded
     # rows are identical too.
-    return strings.distinct()
+    return published_lines(recs, "partition", "offset").distinct()
 
 
 def alerts_between(spark: SparkSession, data_dir: str, start: str, end: str, pattern: str = DEFAULT_PATTERN,

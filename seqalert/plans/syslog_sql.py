@@ -245,6 +245,17 @@ FROM parsed
 WHERE json_type(j) = 'OBJECT' AND len(json_keys(j)) = 1
   AND json_type(j -> json_keys(j)[1]) = 'VARCHAR'"""
 
+LOST_ALERTS_SQL = f"""
+WITH {_records()},
+parsed AS (SELECT "timestamp" AS published_at, TRY_CAST(TRY(decode(value)) AS JSON) AS j FROM published_alerts),
+published AS (
+  SELECT published_at, j ->> json_keys(j)[1] AS line FROM parsed
+  WHERE json_type(j) = 'OBJECT' AND len(json_keys(j)) = 1 AND json_type(j -> json_keys(j)[1]) = 'VARCHAR'
+)
+SELECT topic, "partition", "offset", "timestamp", text FROM recs
+WHERE severity <= 3 AND NOT EXISTS (
+  FROM published WHERE line = text AND published_at BETWEEN "timestamp" AND "timestamp" + INTERVAL 1 hour)"""
+
 # --- rotated log files -------------------------------------------------------
 
 _LOG_LINES = """

@@ -116,6 +116,13 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(hpath)
 
 
+def delete_written(spark: SparkSession, path: str) -> None:
+    """Delete a folder that the calling job wrote itself and no longer reads."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hpath, True)
+
+
 def append_new_rows(rows: DataFrame, path: str, keys: list[str]) -> None:
     """Append to the Parquet table at ``path`` the rows whose keys it lacks, so
     that a repeated run adds nothing."""

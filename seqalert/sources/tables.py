@@ -42,6 +42,13 @@ SYSLOG_RECORDS_SCHEMA = T.StructType([
     T.StructField("value", T.BinaryType()),
 ])
 
+PUBLISHED_ALERTS_SCHEMA = T.StructType([
+    T.StructField("partition", T.IntegerType()),
+    T.StructField("offset", T.LongType()),
+    T.StructField("timestamp", T.TimestampType()),
+    T.StructField("value", T.BinaryType()),
+])
+
 LOG_FILE_LINES_SCHEMA = T.StructType([
     T.StructField("file_name", T.StringType()),
     T.StructField("line_no", T.LongType()),
@@ -53,6 +60,7 @@ SCHEMAS = {
     "seq_lines": SEQ_LINES_SCHEMA,
     "codon_table_rows": CODON_TABLE_ROWS_SCHEMA,
     "syslog_records": SYSLOG_RECORDS_SCHEMA,
+    "published_alerts": PUBLISHED_ALERTS_SCHEMA,
     "log_file_lines": LOG_FILE_LINES_SCHEMA,
 }
 

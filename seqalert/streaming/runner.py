@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from seqalert.runtime import path_exists
+from seqalert.runtime import delete_written, path_exists
 
 DEFAULT_INTERVAL_MS = 5000
 
@@ -95,9 +95,7 @@ def upsert_by_key(updates: DataFrame, table: str, staging: str, keys: Sequence[s
         kept.unionByName(new).write.mode("overwrite").parquet(staging)
     write_buckets(spark.read.parquet(staging))
     # The staging copy was written by this merge and is no longer read.
-    jvm = spark.sparkContext._jvm
-    staged = jvm.org.apache.hadoop.fs.Path(staging)
-    staged.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(staged, True)
+    delete_written(spark, staging)
 
 
 def upsert_writer(table: str, keys: Sequence[str],

@@ -15,7 +15,7 @@ from pyspark.sql import SparkSession
 from seqalert.runtime import build_session
 from seqalert.sources.tables import SCHEMAS
 
-TABLES = ["seq_files", "seq_lines", "codon_table_rows", "syslog_records", "log_file_lines"]
+TABLES = ["seq_files", "seq_lines", "codon_table_rows", "syslog_records", "published_alerts", "log_file_lines"]
 
 
 def data_root() -> str:
