@@ -18,7 +18,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from seqalert.llm.storage import stored, table, without_ids
+from seqalert.llm.storage import stored, table
 
 BLOCK_BYTES = 16384
 BUCKET_BITS = 64
@@ -84,24 +84,25 @@ def exact_duplicates(docs: DataFrame, block_bytes: int = BLOCK_BYTES,
     names = stored(document_names(docs, block_bytes, bucket_bits), "document-names")
     groups = names.groupBy("n_blocks", "name").agg(F.max("doc_id").alias("keep_id"),
                                                    F.count(F.lit(1)).alias("group_size"))
+    # Written first, so that Spark may split a text that many documents share.
+    groups = stored(groups, "text-groups")
     return names.join(groups, ["n_blocks", "name"]).select(
         "doc_id", "keep_id", "group_size", F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept"),
         "text_sha256")
 
 
 def without_duplicates(docs: DataFrame) -> DataFrame:
-    """``docs`` with one row, that of the largest id, for each distinct text."""
-    return without_ids(docs, exact_duplicates(docs).filter(~F.col("kept")))
+    """``docs`` without the texts that a document of a larger id also has.
+
+    Rows that repeat both an id and a text are one document and stay or go
+    together; different texts that share an id are judged each by itself.
+    """
+    dropped = stored(exact_duplicates(docs).filter(~F.col("kept")).select(
+        F.col("doc_id").alias("dropped_id"), F.col("text_sha256").alias("dropped_text")), "dropped-texts")
+    same_text = F.sha2(F.coalesce(docs["text"], F.lit("")), 256) == dropped["dropped_text"]
+    return docs.join(dropped, (docs["doc_id"] == dropped["dropped_id"]) & same_text, "left_anti")
 
 
 def documents_exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of identical texts among all documents."""
     return exact_duplicates(table(spark, data_dir, "documents"))
-
-
-EXACT_DUPLICATES_SQL = """
-SELECT doc_id, max(doc_id) OVER same AS keep_id, count(*) OVER same AS group_size,
-       doc_id = max(doc_id) OVER same AS kept, sha256(coalesce(text, '')) AS text_sha256
-FROM (SELECT DISTINCT doc_id, text FROM documents)
-WINDOW same AS (PARTITION BY coalesce(text, ''))
-"""

@@ -20,10 +20,10 @@ MAX_REPEATED_PERCENT = 30
 # The language's limits weigh as much as those of a group with so many documents.
 LANGUAGE_WEIGHT = 10
 # How many interquartile ranges beyond the quartiles a measure may lie.
-REACH = 3.0
+REACH = 5.0
 # measure: the least distance from the quartiles that can fail a document, so
 # that groups of nearly equal documents do not reject harmless differences.
-MEASURES = {"symbols_per_word": 0.1, "chars_per_word": 2.0, "duplicate_line_share": 0.2}
+MEASURES = {"symbols_per_word": 0.1, "chars_per_word": 1.0, "duplicate_line_share": 0.2}
 
 
 def measured(docs: DataFrame) -> DataFrame:
@@ -87,7 +87,8 @@ def adaptive_verdicts(docs: DataFrame) -> DataFrame:
         | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words")),
         "symbols_per_word": F.col("n_symbols") / words,
         "chars_per_word": F.col("word_chars") / words,
-        "duplicate_line_share": F.col("n_dup_lines") / F.greatest("n_lines", F.lit(1))})
+        # One repeated line says nothing about a short text.
+        "duplicate_line_share": F.greatest(F.col("n_dup_lines") - 1, F.lit(0)) / F.greatest("n_lines", F.lit(1))})
     rows = stored(rows, "text-measures")
     # Sketches grow with the logarithm of a group at most, never with its rows.
     own = rows.filter(~F.col("base_failed")).groupBy("lang", "source").agg(

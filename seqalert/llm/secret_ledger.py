@@ -83,7 +83,9 @@ def scan_history(docs: DataFrame, ledger_path: str) -> DataFrame:
            .select("blob", "text").mapInPandas(scan, f"blob string, rules string, spans {SPANS}"))
     new.write.mode("append").parquet(ledger_path)
     ledger = spark.read.schema(new.schema).parquet(ledger_path).filter(F.col("rules") == version)
-    return blobs.join(ledger.dropDuplicates(["blob"]), "blob", "left") \
+    # Most texts have no findings. Written first, so that Spark may split a text that many documents share.
+    found = stored(ledger.filter(F.size("spans") > 0).dropDuplicates(["blob"]), "found-spans")
+    return blobs.join(found, "blob", "left") \
         .select("doc_id", "blob", F.coalesce("spans", F.array().cast(SPANS)).alias("spans"))
 
 

@@ -136,7 +136,8 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, radius:
     roots = components(close_pairs(prints.select("bits").distinct(), radius))
     rooted = prints.join(roots, F.col("bits") == F.col("node"), "left") \
         .select("doc_id", "bits", F.coalesce("root", "bits").alias("root"))
-    smallest = rooted.groupBy("root").agg(F.min("doc_id").alias("component_id"))
+    # Written first, so that Spark may split a component that many documents share.
+    smallest = stored(rooted.groupBy("root").agg(F.min("doc_id").alias("component_id")), "smallest-ids")
     return rooted.join(smallest, "root").select(
         "doc_id", F.lower(F.lpad(F.hex("bits"), 16, "0")).alias("fingerprint"), "component_id")
 

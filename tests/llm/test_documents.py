@@ -4,6 +4,7 @@ All texts, credentials included, are made up for the tests."""
 
 import os
 import random
+import re
 import time
 from array import array
 from hashlib import sha256
@@ -90,6 +91,44 @@ def test_small_sources_are_judged_by_their_own_texts(spark):
     assert all(r.kept for r in quality_rules.adaptive_verdicts(docs).collect())
 
 
+def test_text_measures_equal_plain_loops(spark):
+    rng = random.Random(4)
+    pieces = ["a", "b", "ü", "x|", "#", "<c>", "\u00a0", " ", " ", "\t", "\n", "\n", "\r\n", "\x1c", "\v"]
+    texts = ["".join(rng.choices(pieces, k=rng.choice([3, 40, 400]))) for _ in range(120)] + [None, "", " \n "]
+    rows = quality_rules.adaptive_verdicts(documents(spark, texts)).collect()
+    assert len(rows) == len(texts)
+    for r in rows:
+        text = texts[r.doc_id] or ""
+        words = re.findall(r"[^\x20\x09-\x0D]+", text)
+        windows = [tuple(words[i:i + 8]) for i in range(len(words) - 7)]
+        repeated = {i + k for i, w in enumerate(windows) if windows.count(w) > 1 for k in range(8)}
+        lines = [line for line in text.split("\n") if re.search(r"[^\x20\x09-\x0D]", line)]
+        want = (len(words), sum(map(len, words)), len(re.findall(r"[#*$%&|<>]", text)), len(lines) - len(set(lines)), len(repeated))
+        assert (r.n_words, r.word_chars, r.n_symbols, r.n_dup_lines, r.n_repeat_words) == want
+        assert r.base_failed == (len(words) < 20 or 100 * len(repeated) > 30 * len(words))
+
+
+def test_sources_of_different_habits_have_different_limits(spark):
+    """Words of nine characters are usual in one source and far outside of the other."""
+    def words(seed, low, high):
+        rng = random.Random(seed)
+        return " ".join("".join(rng.choices("abcdefgh", k=rng.randint(low, high))) for _ in range(50))
+
+    texts = [words(n, 3, 5) for n in range(150)] + [words(n, 3, 15) for n in range(150)] + [words(1, 9, 9), words(2, 9, 9)]
+    docs = documents(spark, texts).withColumns({"lang": F.lit("en"), "source": F.when(
+        (F.col("doc_id") < 150) | (F.col("doc_id") == 300), "short").otherwise("mixed")})
+    kept = {r.doc_id: r.kept for r in quality_rules.adaptive_verdicts(docs).collect()}
+    assert [n for n, stays in kept.items() if not stays] == [300]
+
+
+def test_dropping_copies_judges_each_text_of_a_shared_id(spark):
+    rows = [(1, "same"), (2, "same"), (1, "other"), (3, None), (4, ""), (2, "same")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").withColumn("group_size", F.lit("a column of its own"))
+    kept = block_naming.without_duplicates(docs)
+    assert kept.columns == docs.columns
+    assert sorted((r.doc_id, r.text) for r in kept.collect()) == [(1, "other"), (2, "same"), (2, "same"), (4, "")]
+
+
 def test_classifier_on_held_out_texts(spark):
     rng = random.Random(1)
     texts = [" ".join(rng.choices(["good", "fine", "the", "of"] if n % 2 else ["junk", "buy", "the", "of"], k=30))
