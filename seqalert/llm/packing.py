@@ -34,7 +34,9 @@ GRID, SHORT = 8, 64
 # The program stops within this share of its optimum.
 GAP = 2e-3
 PIECES_PER_SHARD = 100_000
-CACHED_WORDS = 300_000
+CACHED_WORDS = 100_000
+# The tokenizer's answer for a word takes about a kilobyte until its ids are taken out.
+WORDS_AT_ONCE = 5000
 # Letters below this have had their class in every version of Unicode.
 SETTLED = "\u2000"
 BATCH_BYTES = 8_000_000
@@ -65,11 +67,12 @@ class WordwiseEncoder:
         return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
 
     def _learn(self, words: list[str]) -> None:
-        """Encode new words that are all letters, the most common case, in one go."""
+        """Encode new words that are all letters, the most common case, many in one go."""
         new = [w for w in {w.rstrip(".,;:!?") for w in words} if w not in self.ids and w not in self.older
                and w.isalpha() and max(w) < SETTLED]
-        for word, found in zip(new, self.tokenizer.encode_batch_fast([f" {w}" for w in new], add_special_tokens=False)):
-            self.ids[word] = array("I", found.ids).tobytes()
+        for some in (new[at:at + WORDS_AT_ONCE] for at in range(0, len(new), WORDS_AT_ONCE)):
+            for word, found in zip(some, self.tokenizer.encode_batch_fast([f" {w}" for w in some], add_special_tokens=False)):
+                self.ids[word] = array("I", found.ids).tobytes()
 
     def _of_word(self, word: str) -> bytes | None:
         """The ids of a word after a space, or None if they depend on its neighbours."""

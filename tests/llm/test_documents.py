@@ -264,6 +264,25 @@ def test_encoder_equals_the_tokenizer():
     assert encode(pa.array([], pa.string())) == []
 
 
+@needs_tokenizer
+def test_encoder_hands_over_a_bounded_number_of_new_words():
+    encode = packing.WordwiseEncoder(tokenizer_file("byte_bpe_50k.json"))
+    tokenizer, sizes = encode.tokenizer, []
+
+    class Watched:
+        encode = staticmethod(tokenizer.encode)
+
+        def encode_batch_fast(self, words, **options):
+            sizes.append(len(words))
+            return tokenizer.encode_batch_fast(words, **options)
+
+    encode.tokenizer = Watched()
+    letters = "abcdefghijklmnopqrstuvwxyz"
+    text = " ".join(a + b + c for a in letters for b in letters for c in letters)
+    assert encode(pa.array([text])) == [array("I", tokenizer.encode(text, add_special_tokens=False).ids).tobytes()]
+    assert sum(sizes) > 15_000 and max(sizes) <= 5000
+
+
 def test_a_million_characters_are_scanned_in_seconds():
     began = time.monotonic()
     token = "eyJ" + "a" * 30 + ".b.c"  # made up
