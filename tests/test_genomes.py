@@ -10,6 +10,8 @@ import random
 import re
 from collections import Counter, defaultdict
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -143,3 +145,13 @@ def test_jobs_on_landed_tables(spark, folder, request):
             kmers[files[f][0]].update(min(m[1], m[1][::-1].translate(COMPLEMENT)) for m in re.finditer("(?=([ACGT]{15}))", dna))
     spectrum = {(kind, n): kmers for kind, found in kmers.items() for n, kmers in Counter(found.values()).items()}
     assert {(r.kind, r.occurrences): r.kmers for r in genomes.kmer_spectrum(spark, data_dir).collect()} == spectrum
+
+
+def test_pieces_are_handed_on_in_bounded_portions():
+    texts = ["ACGT" * n for n in (3, 0, 40, 1, 1, 1, 1, 1, 200, 2)]
+    batch = pa.RecordBatch.from_pydict({"piece": pa.array(range(10)), "bases": pa.array(texts)})
+    portions = list(fasta.in_portions([batch, batch.slice(0, 0)], bases_at_once=100))
+    assert [t for p in portions for t in p["bases"].to_pylist()] == texts
+    assert all(sum(map(len, p["bases"].to_pylist()[1:])) < 100 for p in portions)
+    # Spark's batches hold up to 10,000 rows.
+    assert 10_000 * fasta.PIECE_BASES < 100_000_000
