@@ -1,8 +1,9 @@
 """Gene candidates: stretches from a start codon to the next stop codon.
 
-Each piece of a sequence is searched on its own, on both strands and in all
-frames. What a piece cannot decide is a gene that is open at its end; a few
+Pieces of sequences are searched on both strands and in all frames, many pieces
+in one go. What a piece cannot decide is a gene that is open at its end; a few
 numbers per piece, strand and frame are enough to find its start and stop.
+Sequences of a single piece need none.
 
 Positions are counted along the strand: those of the reverse strand are
 negative, so that in both cases a gene starts at the smallest one.
@@ -17,48 +18,60 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from seqalert.operators.fasta import PIECE_BASES, RECORD, base_numbers
+from seqalert.operators.fasta import PIECE_BASES, RECORD, base_numbers, in_portions
 from seqalert.runtime import written_once
 
 LEAST_CODONS = 100
 STOPS, START = ("TAA", "TAG", "TGA"), "ATG"
-_GENE = [("strand", pa.string()), ("start", pa.int64()), ("stop", pa.int64())]
-_EDGE = [*_GENE, ("frame", pa.int32()), ("open", pa.int64())]
-_FOUND = ("file_name string, sequence_line long, piece long, genes array<struct<strand:string,start:long,stop:long>>, "
-          "edges array<struct<strand:string,start:long,stop:long,frame:int,open:long>>")
+_FOUND = "file_name string, sequence_line long, strand string, start long, stop long, frame int, along long"
 
 
 def _complement(codon: str) -> str:
     return codon[::-1].translate(str.maketrans("ACGT", "TGCA"))
 
 
-def _search(bases: str, offset: int, piece_bases: int, least: int) -> tuple[list[dict], list[dict]]:
-    """Genes that lie within a piece, and for each strand and frame what its ends leave open.
+def _search(texts: list[str], pieces: np.ndarray, piece_bases: int, least: int) -> Iterator[tuple[np.ndarray, dict[str, pa.Array]]]:
+    """Genes that lie within a piece, and what its ends leave open, each with the index of its text.
 
-    An edge holds the first start codon before the first stop, that stop, and
-    the first start codon after the last stop; without a stop, ``open`` is the
-    first start codon.
+    Start and stop codons of a frame are cut into runs that end with a stop or
+    with the piece. A run's first start codon and its stop are a gene. Only the
+    first run of a piece may have begun before it, and only a last one without
+    a stop may go on; these two have ``along``, the place of the piece along
+    the strand.
     """
-    codons = base_numbers(bases, 3)[:piece_bases]
-    genes, edges = [], []
+    # No codon holds the letters between two pieces.
+    codons = base_numbers("NN".join(texts), 3)
+    lengths = np.array([len(t) for t in texts], np.int64)
+    begins = np.cumsum(lengths + 2) - lengths - 2
+    alone = (pieces == 0) & (lengths <= piece_bases)
     for strand, written in (("+", str), ("-", _complement)):
-        stop = np.isin(codons, [base_numbers(written(c), 3)[0] for c in STOPS])
-        start = codons == base_numbers(written(START), 3)[0]
+        role = np.zeros(65, np.int8)
+        role[[base_numbers(written(c), 3)[0] for c in STOPS]] = 2
+        role[base_numbers(written(START), 3)[0]] = 1
+        # Number -1, a codon with another letter, is the last of the roles.
+        roles = role[codons]
+        hits = np.flatnonzero(roles)
+        text = np.searchsorted(begins, hits, "right") - 1
+        place = hits - begins[text]
         for frame in range(3):
-            stops, starts = (offset + frame + 3 * np.flatnonzero(f[frame::3]) for f in (stop, start))
+            chosen = np.flatnonzero((place % 3 == frame) & (place < piece_bases))
             if strand == "-":
-                stops, starts = -stops[::-1], -starts[::-1]
-            # The first start codon after the piece's beginning and after each stop.
-            firsts = np.append(starts, np.iinfo(np.int64).max)[np.searchsorted(starts, [np.iinfo(np.int64).min, *stops.tolist()])]
-            known = (firsts[1:-1] < stops[1:]) & (stops[1:] - firsts[1:-1] >= 3 * least)
-            genes += [{"strand": strand, "start": a, "stop": b}
-                      for a, b in zip(firsts[1:-1][known].tolist(), stops[1:][known].tolist())]
-            first, last = (int(v) if v < np.iinfo(np.int64).max else None for v in (firsts[0], firsts[-1]))
-            stop_at = int(stops[0]) if len(stops) else None
-            if first is not None and stop_at is not None and first > stop_at:
-                first = None
-            edges.append({"strand": strand, "frame": frame, "start": first, "stop": stop_at, "open": last})
-    return genes, edges
+                chosen = chosen[::-1]
+            if not len(chosen):
+                continue
+            of, stops = text[chosen], roles[hits[chosen]] == 2
+            at = (pieces[of] * piece_bases + place[chosen]) * (1 if strand == "+" else -1)
+            new_piece = np.append(True, of[1:] != of[:-1])
+            first = np.flatnonzero(new_piece | np.append(True, stops[:-1]))
+            last = np.append(first[1:], len(of)) - 1
+            of, begun, closed, at_edge = of[first], ~stops[first], stops[last], new_piece[first]
+            edge = ~alone[of] & (at_edge | ~closed)
+            kept = edge | (begun & closed & (at[last] - at[first] >= 3 * least))
+            of, begun, closed, edge, start, stop = (v[kept] for v in (of, begun, closed, edge, at[first], at[last]))
+            yield of, {
+                "strand": pa.array([strand] * len(of), pa.string()), "start": pa.array(start, mask=~begun),
+                "stop": pa.array(stop, mask=~closed), "frame": pa.array(np.full(len(of), frame, np.int32)),
+                "along": pa.array(pieces[of] * (1 if strand == "+" else -1), mask=~edge)}
 
 
 def open_reading_frames(pieces: DataFrame, least_codons: int = LEAST_CODONS, piece_bases: int = PIECE_BASES) -> DataFrame:
@@ -69,26 +82,19 @@ def open_reading_frames(pieces: DataFrame, least_codons: int = LEAST_CODONS, pie
     reverse strand. Of several start codons before a stop, the first counts.
     """
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found = [_search(bases, piece * piece_bases, piece_bases, least_codons)
-                     for piece, bases in zip(batch["piece"].to_pylist(), batch["bases"].to_pylist())]
-            yield pa.RecordBatch.from_arrays(
-                [*(batch[c] for c in (*RECORD, "piece")), pa.array([g for g, _ in found], pa.list_(pa.struct(_GENE))),
-                 pa.array([e for _, e in found], pa.list_(pa.struct(_EDGE)))], names=[*RECORD, "piece", "genes", "edges"])
+        for batch in in_portions(batches):
+            for of, found in _search(batch["bases"].to_pylist(), batch["piece"].to_numpy(), piece_bases, least_codons):
+                record = {c: batch[c].take(pa.array(of)) for c in RECORD}
+                yield pa.RecordBatch.from_pydict(record | found)
 
     found = written_once(pieces.select(*RECORD, "piece", "bases").mapInArrow(search, _FOUND), "reading-frames")
-    inner = found.select(*RECORD, F.explode("genes").alias("gene")).select(*RECORD, "gene.*")
-
-    along = F.when(F.col("strand") == "+", F.col("piece")).otherwise(-F.col("piece"))
-    edges = (found.select(*RECORD, "piece", F.explode("edges").alias("edge")).select(*RECORD, "piece", "edge.*")
-             .withColumn("along", along))
-    frame = Window.partitionBy(*RECORD, "strand", "frame").orderBy("along")
-    so_far = frame.rowsBetween(Window.unboundedPreceding, 0)
-    # A gene stays open from the last piece with a stop on.
-    since_stop = Window.partitionBy(*RECORD, "strand", "frame", "closed").orderBy("along").rowsBetween(Window.unboundedPreceding, 0)
-    across = (edges.withColumn("closed", F.max(F.when(F.col("stop").isNotNull(), F.col("along"))).over(so_far))
-              .withColumn("open", F.min("open").over(since_stop))
-              .withColumn("start", F.coalesce(F.lag("open").over(frame), "start"))
+    inner = found.filter("along IS NULL").select(*RECORD, "strand", "start", "stop")
+
+    # Runs up to and with the next stop belong together.
+    earlier = (Window.partitionBy(*RECORD, "strand", "frame").orderBy("along", F.col("stop").isNull())
+               .rowsBetween(Window.unboundedPreceding, -1))
+    across = (found.filter("along IS NOT NULL").withColumn("run", F.count("stop").over(earlier))
+              .groupBy(*RECORD, "strand", "frame", "run").agg(F.min("start").alias("start"), F.min("stop").alias("stop"))
               .filter(F.col("stop") - F.col("start") >= 3 * least_codons))
     return inner.union(across.select(inner.columns))
 

@@ -155,3 +155,13 @@ def test_pieces_are_handed_on_in_bounded_portions():
     assert all(sum(map(len, p["bases"].to_pylist()[1:])) < 100 for p in portions)
     # Spark's batches hold up to 10,000 rows.
     assert 10_000 * fasta.PIECE_BASES < 100_000_000
+
+
+def test_many_short_sequences_are_searched_in_one_go():
+    texts = ["ATGGCCGCCTAA", "GCCATG", "TAAATGTAG", "TTAGGCGGCCAT"] * 1000
+    found = list(genes._search(texts, np.zeros(len(texts), np.int64), 60, 2))
+    assert len(found) <= 6
+    # A sequence of one piece leaves nothing open.
+    assert all(part["along"].null_count == len(of) for of, part in found)
+    assert Counter((text % 4, s) for of, part in found for text, s in zip(of.tolist(), part["strand"].to_pylist())) == {
+        (0, "+"): 1000, (3, "-"): 1000}
