@@ -165,3 +165,10 @@ def test_many_short_sequences_are_searched_in_one_go():
     assert all(part["along"].null_count == len(of) for of, part in found)
     assert Counter((text % 4, s) for of, part in found for text, s in zip(of.tolist(), part["strand"].to_pylist())) == {
         (0, "+"): 1000, (3, "-"): 1000}
+
+
+def test_masked_genes_place_the_lines_once(spark, sf0001, monkeypatch):
+    calls = []
+    monkeypatch.setattr(genomes, "placed_lines", lambda lines: calls.append(1) or fasta.placed_lines(lines))
+    genomes.masked_genes(spark, sf0001)
+    assert len(calls) == 1
