@@ -28,7 +28,7 @@ from seqalert.operators.counts import (amino_acid_counts, count_by_amino_acid as
 from seqalert.operators.tokens import (flag_codons as _flag, split_all_frames as _split_all,
                                        split_codons as _split_one, translate_codons as _translate)
 from seqalert.plans.lines import LINE_KEY, LOWER_ASCII, clean_sequence, distinct_lines, strip_one_cr
-from seqalert.runtime import append_new_rows, broadcast_if_small, new_work_dir, spread_input, work_root
+from seqalert.runtime import INPUT_PARTITIONS, append_new_rows, broadcast_if_small, new_work_dir, spread_input, work_root
 from seqalert.sources import files
 from seqalert.sources.tables import read_table
 
@@ -41,6 +41,18 @@ def _lines(spark: SparkSession, data_dir: str, *cols: str) -> DataFrame:
     return spread_input(read_table(spark, data_dir, "seq_lines").select(*cols))
 
 
+def _dealt_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``seq_lines`` dealt out evenly by line, for jobs that return every token.
+
+    Each character becomes about one row, so the work of a task follows the
+    length of its text, which the sizes of compressed files don't show. The
+    shuffle of the lines is small beside it.
+    """
+    conf = spark.conf
+    partitions = conf.get(INPUT_PARTITIONS, None) or conf.get("spark.sql.shuffle.partitions")
+    return _raw_lines(spark, data_dir, "file_name", "line_no", "line").repartition(int(partitions), "file_name", "line_no")
+
+
 def _raw_lines(spark: SparkSession, data_dir: str, *cols: str) -> DataFrame:
     """The needed columns of ``seq_lines``, for jobs whose first step is a
     shuffle (the dedup of file lines) that spreads the rows anyway."""
@@ -75,17 +87,17 @@ def wide_report(lines: DataFrame, lookup: DataFrame, keys: tuple[str, ...] = (),
 
 def split_codons(spark: SparkSession, data_dir: str, frame: int = 2) -> DataFrame:
     """Every line cut into tokens of one reading frame: ``file_name, line_no, pos, codon``."""
-    return _split_one(_lines(spark, data_dir, "file_name", "line_no", "line"), frame)
+    return _split_one(_dealt_lines(spark, data_dir), frame)
 
 
 def split_all_frames(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every line cut into tokens of frames 1-3 in one pass."""
-    return _split_all(_lines(spark, data_dir, "file_name", "line_no", "line"))
+    return _split_all(_dealt_lines(spark, data_dir))
 
 
 def split_all_frames_with_prefix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tokens of frames 1-3 plus the skipped prefix of frames 2 and 3 at ``pos`` 0."""
-    return _split_all(_lines(spark, data_dir, "file_name", "line_no", "line"), keep_leading=True)
+    return _split_all(_dealt_lines(spark, data_dir), keep_leading=True)
 
 
 def translate_codons(spark: SparkSession, data_dir: str, table_name: str = STANDARD) -> DataFrame:

@@ -3,6 +3,8 @@ pushed filters, and no Python evaluation in the hot path."""
 
 from __future__ import annotations
 
+from pyspark.sql import functions as F
+
 from seqalert.plans import sequences, syslog
 
 
@@ -42,3 +44,12 @@ def test_alert_rule_prunes_to_needed_columns(spark, sf0001):
 def test_host_rollup_aggregates_before_shuffle(spark, sf0001):
     text = formatted(syslog.alerts_per_host(spark, sf0001))
     assert "partial_count" in text
+
+
+def test_tokens_are_cut_from_evenly_dealt_lines(spark, make_tables):
+    # All long lines lie together, as in a file of transcripts.
+    rows = [("a.fa", n, "ACGT" * (500 if n < 200 else 1)) for n in range(2000)]
+    data_dir = make_tables(seq_lines=rows, codon_table_rows=[("standard", 1, "Valine\tV\tGTT, GTC")])
+    for job in (sequences.split_all_frames,):
+        tokens = [r["count"] for r in job(spark, data_dir).groupBy(F.spark_partition_id()).count().collect()]
+        assert len(tokens) == 8 and max(tokens) < 2 * sum(tokens) / 8
