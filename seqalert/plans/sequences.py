@@ -102,14 +102,14 @@ def split_all_frames_with_prefix(spark: SparkSession, data_dir: str) -> DataFram
 
 def translate_codons(spark: SparkSession, data_dir: str, table_name: str = STANDARD) -> DataFrame:
     """Tokens of frames 1-3 that match the codon table, with their amino acid."""
-    tokens = _split_all(_lines(spark, data_dir, "file_name", "line_no", "line"))
+    tokens = _split_all(_dealt_lines(spark, data_dir))
     out = _translate(tokens, _lookup(spark, data_dir, table_name))
     return out.select("file_name", "line_no", "frame", "pos", "codon", "amino_acid")
 
 
 def flag_codons(spark: SparkSession, data_dir: str, table_name: str = STANDARD) -> DataFrame:
     """Every token of frames 1-3 flagged ``hit`` 1 (with its name) or 0 (null name)."""
-    tokens = _split_all(_lines(spark, data_dir, "file_name", "line_no", "line"))
+    tokens = _split_all(_dealt_lines(spark, data_dir))
     out = _flag(tokens, _lookup(spark, data_dir, table_name))
     return out.select("file_name", "line_no", "frame", "pos", "codon", "amino_acid", "hit")
 

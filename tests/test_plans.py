@@ -50,6 +50,6 @@ def test_tokens_are_cut_from_evenly_dealt_lines(spark, make_tables):
     # All long lines lie together, as in a file of transcripts.
     rows = [("a.fa", n, "ACGT" * (500 if n < 200 else 1)) for n in range(2000)]
     data_dir = make_tables(seq_lines=rows, codon_table_rows=[("standard", 1, "Valine\tV\tGTT, GTC")])
-    for job in (sequences.split_all_frames,):
+    for job in (sequences.split_all_frames, sequences.flag_codons):
         tokens = [r["count"] for r in job(spark, data_dir).groupBy(F.spark_partition_id()).count().collect()]
         assert len(tokens) == 8 and max(tokens) < 2 * sum(tokens) / 8
