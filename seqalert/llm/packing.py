@@ -13,6 +13,7 @@ Spark driver. Pieces are tokenised, ranked and placed on the executors.
 
 from __future__ import annotations
 
+import os
 from array import array
 from collections.abc import Iterator
 from functools import lru_cache
@@ -34,101 +35,90 @@ GRID, SHORT = 8, 64
 # The program stops within this share of its optimum.
 GAP = 2e-3
 PIECES_PER_SHARD = 100_000
-CACHED_WORDS = 100_000
 # The tokenizer's answer for a word takes about a kilobyte until its ids are taken out.
 WORDS_AT_ONCE = 5000
-# Letters below this have had their class in every version of Unicode.
-SETTLED = "\u2000"
+# About 30 bytes each.
+KNOWN_WORDS = 500_000
+# White space of any kind, and control characters, which some count as such.
+SPACE = r"[\x00-\x20\x7f-\x{a0}\x{180e}\pZ]"
+# A part that no white space but one line break, tab or the like begins.
+PART = r"^[\t-\r]?[^\x00-\x20\x7f-\x{a0}\x{180e}\pZ]"
+NOTHING = pa.scalar("", pa.large_string())
 BATCH_BYTES = 8_000_000
 TEXTS_AT_ONCE = 2000
 
 
 class WordwiseEncoder:
-    """Token ids of texts, remembering the ids of each space-separated part.
+    """Token ids of many texts at once, for which each distinct word is encoded once.
 
-    The byte-level pattern never joins a letter to a following space, so a text
-    can be cut before every single space and each part encoded on its own.
-    Parts that touch other white space send the whole text to the tokenizer.
-    Nor does it join letters to the punctuation after them, so that most words
-    at the end of a sentence are known already.
+    The byte-level pattern joins a word to one space before it and to nothing
+    after it. So a text can be cut before the last white space between any two
+    words, and the parts encoded in any order. Texts with two spaces in a row
+    or other white space beside a space go to the tokenizer as a whole.
+    The ids of the latest words are remembered from call to call, in a few flat arrays.
     """
 
     def __init__(self, path: str):
         from tokenizers import Tokenizer
 
+        # Spark keeps every core busy already; the tokenizer's own threads would double its CPU time.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer = Tokenizer.from_file(path)
         self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
-        # The younger half of the words takes over those of the older half that occur again.
-        self.ids: dict[str, bytes | None] = {}
-        self.older: dict[str, bytes | None] = {}
-        self.tails: dict[str, bytes] = {}
-
-    def _encode(self, text: str) -> bytes:
-        return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
-
-    def _learn(self, words: list[str]) -> None:
-        """Encode new words that are all letters, the most common case, many in one go."""
-        new = [w for w in {w.rstrip(".,;:!?") for w in words} if w not in self.ids and w not in self.older
-               and w.isalpha() and max(w) < SETTLED]
-        for some in (new[at:at + WORDS_AT_ONCE] for at in range(0, len(new), WORDS_AT_ONCE)):
-            for word, found in zip(some, self.tokenizer.encode_batch_fast([f" {w}" for w in some], add_special_tokens=False)):
-                self.ids[word] = array("I", found.ids).tobytes()
-
-    def _of_word(self, word: str) -> bytes | None:
-        """The ids of a word after a space, or None if they depend on its neighbours."""
-        if word in self.ids:
-            return self.ids[word]
-        if word in self.older:
-            ids = self.older[word]
-        elif not word or word[0].isspace() or word[-1].isspace():
-            ids = None
-        elif (stem := word.rstrip(".,;:!?")) != word and stem.isalpha() and max(stem) < SETTLED \
-                and not any(t in word for t in self.special):
-            tail = word[len(stem):]
-            if tail not in self.tails:
-                self.tails[tail] = self._encode(tail)
-            return self._of_word(stem) + self.tails[tail]
-        else:
-            ids = self._encode(f" {word}")
-        self.ids[word] = ids
-        return ids
+
+        self.words, self.ids, self.ends = pa.array([], pa.large_string()), np.empty(0, np.uint32), np.zeros(1, np.int64)
+
+    def _places(self, words: pa.Array) -> np.ndarray:
+        """Where the ids of distinct words stand among the known ones; new words are encoded and added."""
+        if (surplus := len(self.words) - KNOWN_WORDS) > 0:
+            self.words, self.ids = self.words[surplus:], self.ids[self.ends[surplus]:]
+            self.ends = self.ends[surplus:] - self.ends[surplus]
+        found = pc.index_in(words, value_set=self.words)
+        new = words.filter(found.is_null())
+        places = found.fill_null(0).to_numpy().astype(np.int64)
+        places[found.is_null().to_numpy(zero_copy_only=False)] = len(self.words) + np.arange(len(new))
+        ids, sizes = array("I"), array("q")
+        for at in range(0, len(new), WORDS_AT_ONCE):
+            for encoded in self.tokenizer.encode_batch_fast(new[at:at + WORDS_AT_ONCE].to_pylist(), add_special_tokens=False):
+                ids.extend(some := encoded.ids)
+                sizes.append(len(some))
+        self.words = pa.concat_arrays([self.words, new])
+        self.ids = np.concatenate([self.ids, np.array(ids, np.uint32)])
+        self.ends = np.concatenate([self.ends, self.ends[-1] + np.cumsum(np.array(sizes, np.int64))])
+        return places
 
     def __call__(self, texts: pa.Array) -> list[bytes]:
-        """The ids of every text, as little-endian unsigned 32-bit numbers; nulls have none.
-
-        The distinct words of all texts are looked up once, and their ids then
-        dealt out to all places with numpy.
-        """
-        if len(self.ids) > CACHED_WORDS:
-            self.ids, self.older = {}, self.ids
-            self.tails.clear()
-        split = pc.split_pattern(texts.fill_null("").cast(pa.large_string()), " ")
+        """The ids of every text, as little-endian unsigned 32-bit numbers; nulls have none."""
+        texts = texts.fill_null("").cast(pa.large_string())
+        # A line break put first makes the first word a part like any other.
+        lines = pc.binary_join_element_wise(NOTHING, texts, pa.scalar("\n", pa.large_string()))
+        split = pc.split_pattern(pc.replace_substring_regex(lines, r"[\t-\r][^\t-\r ]", r" \0"), " ")
         words = split.flatten().dictionary_encode()
-        ends = np.cumsum(pc.list_value_length(split).to_numpy())
-        codes, first = words.indices.to_numpy(), np.concatenate([[0], ends])[:-1]
-        distinct = words.dictionary.to_pylist()
-        self._learn(distinct)
-        known = [self.ids[w] if w in self.ids else self._of_word(w) for w in distinct]
-        whole = np.array([ids is None for ids in known], bool)[codes]
-        whole[first] = False
-        # A text's first word has no space before it. If white space ends it, that may join the next.
-        openings = [self._encode(w) if w and not w[-1].isspace() else None for w in words.take(pa.array(first)).to_pylist()]
-        sizes = np.array([len(ids or b"") // 4 for ids in known], np.int64)
-        starts = np.cumsum(sizes) - sizes
+        codes, ends = words.indices.to_numpy(), np.cumsum(pc.list_value_length(split).to_numpy())
+        first = np.concatenate([[0], ends])[:-1]
+        unclear = ~pc.match_substring_regex(words.dictionary, PART).to_numpy(zero_copy_only=False)
+        for token in self.special:  # They change how the white space before them is cut.
+            unclear |= pc.match_substring(words.dictionary, token).to_numpy(zero_copy_only=False)
+        space = pc.if_else(pc.match_substring_regex(words.dictionary, r"^[\t-\r]"), NOTHING, pa.scalar(" ", pa.large_string()))
+        places = self._places(pc.binary_join_element_wise(space, words.dictionary, NOTHING).filter(pa.array(~unclear)))
+        starts, sizes = np.zeros((2, len(unclear)), np.int64)
+        starts[~unclear], sizes[~unclear] = self.ends[places], np.diff(self.ends)[places]
         lengths = sizes[codes]
-        lengths[first] = 0
         before = np.cumsum(lengths) - lengths
-        ids = np.frombuffer(b"".join(ids or b"" for ids in known), np.uint32)
-        dealt = ids[np.repeat(starts[codes] - before, lengths) + np.arange(lengths.sum())].tobytes()
-        odd = np.add.reduceat(whole, first) > 0 if len(first) else []
-        last = np.append(before, lengths.sum())
-        return [self._encode(text or "") if strange or opening is None else opening + dealt[4 * a:4 * b]
-                for text, strange, opening, a, b in zip(texts.to_pylist(), odd, openings, last[first].tolist(), last[ends].tolist())]
+        dealt = self.ids[np.repeat(starts[codes] - before, lengths) + np.arange(lengths.sum())].tobytes()
+        # Before the first word's line break stands an empty part.
+        unclear = unclear[codes]
+        unclear[first] = False
+        whole = pc.match_substring_regex(texts, f"^{SPACE}").to_numpy(zero_copy_only=False)
+        whole |= np.add.reduceat(unclear, first) > 0 if len(first) else False
+        edges = 4 * np.append(before, lengths.sum())
+        return [array("I", self.tokenizer.encode(texts[i].as_py(), add_special_tokens=False).ids).tobytes() if odd else dealt[a + 4:b]
+                for i, (odd, a, b) in enumerate(zip(whole.tolist(), edges[first].tolist(), edges[ends].tolist()))]
 
 
 @lru_cache(maxsize=1)
 def _encoder(path: str) -> WordwiseEncoder:
-    """One encoder per worker process, which keeps its words from task to task."""
+    """One tokenizer per worker process, kept from task to task."""
     return WordwiseEncoder(path)
 
 

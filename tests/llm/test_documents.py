@@ -283,6 +283,36 @@ def test_encoder_hands_over_a_bounded_number_of_new_words():
     assert sum(sizes) > 15_000 and max(sizes) <= 5000
 
 
+@needs_tokenizer
+def test_encoder_encodes_words_at_line_breaks_together():
+    encode = packing.WordwiseEncoder(tokenizer_file("byte_bpe_50k.json"))
+    tokenizer, single = encode.tokenizer, []
+
+    class Watched:
+        encode_batch_fast = staticmethod(tokenizer.encode_batch_fast)
+
+        def encode(self, text, **options):
+            single.append(text)
+            return tokenizer.encode(text, **options)
+
+    texts = [f"one{'x' * n}.\nTwo three,\n\nfour\r\nfive\n" for n in range(50)]
+    encode.tokenizer = Watched()
+    assert encode(pa.array(texts)) == [array("I", tokenizer.encode(t, add_special_tokens=False).ids).tobytes() for t in texts]
+    assert not single
+    texts = ["a\n\n<|endoftext|>b c", "a\n <|endoftext|>"]
+    assert encode(pa.array(texts)) == [array("I", tokenizer.encode(t, add_special_tokens=False).ids).tobytes() for t in texts]
+
+
+@needs_tokenizer
+def test_encoder_remembers_a_bounded_number_of_words(monkeypatch):
+    monkeypatch.setattr(packing, "KNOWN_WORDS", 100)
+    encode = packing.WordwiseEncoder(tokenizer_file("byte_bpe_50k.json"))
+    for n in range(5):
+        text = " ".join(f"w{i}x common" for i in range(60 * n, 60 * n + 90))
+        assert encode(pa.array([text])) == [array("I", encode.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()]
+        assert len(encode.words) <= 100 + 91 and len(encode.ends) == len(encode.words) + 1
+
+
 def test_a_million_characters_are_scanned_in_seconds():
     began = time.monotonic()
     token = "eyJ" + "a" * 30 + ".b.c"  # made up
