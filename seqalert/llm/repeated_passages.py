@@ -16,7 +16,7 @@ by 96 bits.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -83,8 +83,9 @@ class Chunk:
         """The starts of all windows of ``size`` words within a text."""
         lengths = np.diff(self.breaks) - 1
         whole = np.maximum(lengths - size + 1, 0)
-        first = np.repeat(self.breaks[:-1] + 1 - (np.cumsum(whole) - whole), whole)
-        return first + np.arange(len(first))
+        at = np.repeat((self.breaks[:-1] + 1 - (np.cumsum(whole) - whole)).astype(np.int32), whole)
+        at += np.arange(len(at), dtype=np.int32)
+        return at
 
     def text_of(self, at: np.ndarray) -> np.ndarray:
         return np.searchsorted(self.breaks, at) - 1
@@ -140,11 +141,14 @@ def _answered(bits: list[dict], names: np.ndarray, range_bits: int) -> np.ndarra
 
 def _distinct(hashes: np.ndarray, check: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Order of the hashes, where in it a new one begins, and its number for each place in it."""
-    order = np.argsort(hashes, kind="stable")
-    new = np.diff(hashes[order], prepend=~hashes[order[:1]]) != 0
+    order = np.argsort(hashes, kind="stable").astype(np.int32)
+    new = np.ones(len(order), bool)
+    ordered = hashes[order]
+    new[1:] = ordered[1:] != ordered[:-1]
     if check is not None:
-        new |= np.diff(check[order], prepend=~check[order[:1]]) != 0
-    return order, np.flatnonzero(new), np.cumsum(new) - 1
+        ordered = check[order]
+        new[1:] |= ordered[1:] != ordered[:-1]
+    return order, np.flatnonzero(new), np.cumsum(new, dtype=np.int32) - 1
 
 
 class Probes:
@@ -174,7 +178,7 @@ class Candidates:
     """The distinct full windows that hold a hit, ordered by hash, with the first place of each."""
 
     def __init__(self, chunk: Chunk, window: int, hit: np.ndarray):
-        at, before = chunk.windows(window), np.concatenate([[0], np.cumsum(hit)])
+        at, before = chunk.windows(window), np.concatenate([np.zeros(1, np.int32), np.cumsum(hit, dtype=np.int32)])
         self.at = at[before[at + window - window // 2 + 1] > before[at]]
         names, check = (window_hashes(chunk.hashes, window, *f)[self.at] for f in ((), (CHECK_FACTOR,)))
         check = (check >> np.uint64(32)).astype(np.uint32)
@@ -196,6 +200,17 @@ class Candidates:
         return self.at[self.order[repeated]]
 
 
+def _one_by_one(work: Callable[[dict], pa.RecordBatch]) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """``work`` on every row, with no more than one row's chunk in memory at a time."""
+    def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for at in range(batch.num_rows):
+                yield work(batch.slice(at, 1).to_pylist()[0])
+                pa.default_memory_pool().release_unused()
+
+    return each
+
+
 def _ask(messages: DataFrame, match) -> DataFrame:
     """What all ranges answer to each chunk: ``chunk`` and ``answers``."""
     found = messages.groupBy("range").applyInArrow(match, ANSWER)
@@ -218,38 +233,34 @@ def without_repeats(docs: DataFrame, window: int = WINDOW_WORDS, chunk_bytes: in
     n_words = chunks.agg(F.sum("n_words")).first()[0] or 0
     bits = (n_words // range_words).bit_length()
 
-    def probe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for row in batch.to_pylist():
-                chunk = Chunk(row["doc_ids"], row["codes"], row["words"])
-                yield _messages(row["chunk"], Probes(chunk, block).messages(chunk, block, bits))
-
-    def extend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for row in batch.to_pylist():
-                chunk = Chunk(row["doc_ids"], row["codes"], row["words"])
-                hit = Probes(chunk, block).hits(row["answers"], bits, len(chunk.codes))
-                mask = pa.compress(np.packbits(hit).tobytes(), "zstd", asbytes=True)
-                yield _messages(row["chunk"], [(-1, mask, b""), *Candidates(chunk, window, hit).messages(chunk, bits)])
-
-    def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for row in batch.to_pylist():
-                chunk = Chunk(row["doc_ids"], row["codes"], row["words"])
-                n = len(chunk.codes)
-                hit = np.unpackbits(np.frombuffer(pa.decompress(row["hits"], (n + 7) // 8, "zstd", asbytes=True), np.uint8))[:n]
-                starts = Candidates(chunk, window, hit).repeated(row["answers"], bits)
-                edges = np.bincount(starts, minlength=n + 1) - np.bincount(starts + window, minlength=n + 1)
-                yield _kept(chunk, row["doc_ids"], np.cumsum(edges)[:n] > 0)
+    def probe(row: dict) -> pa.RecordBatch:
+        chunk = Chunk(row["doc_ids"], row["codes"], row["words"])
+        return _messages(row["chunk"], Probes(chunk, block).messages(chunk, block, bits))
+
+    def extend(row: dict) -> pa.RecordBatch:
+        chunk = Chunk(row["doc_ids"], row["codes"], row["words"])
+        hit = Probes(chunk, block).hits(row["answers"], bits, len(chunk.codes))
+        mask = pa.compress(np.packbits(hit).tobytes(), "zstd", asbytes=True)
+        return _messages(row["chunk"], [(-1, mask, b""), *Candidates(chunk, window, hit).messages(chunk, bits)])
+
+    def remove(row: dict) -> pa.RecordBatch:
+        chunk = Chunk(row["doc_ids"], row["codes"], row["words"])
+        n = len(chunk.codes)
+        hit = np.unpackbits(np.frombuffer(pa.decompress(row["hits"], (n + 7) // 8, "zstd", asbytes=True), np.uint8))[:n]
+        starts = Candidates(chunk, window, hit).repeated(row["answers"], bits)
+        repeated = np.zeros(n, bool)
+        repeated[starts] = True
+        before = np.concatenate([np.zeros(window, np.int32), np.cumsum(repeated, dtype=np.int32)])
+        return _kept(chunk, row["doc_ids"], before[window:] > before[:-window])
 
     columns = ["chunk", "doc_ids", "codes", "words"]
-    anchors = _ask(chunks.select(columns).mapInArrow(probe, MESSAGE), match_anchors)
-    asked = stored(chunks.select(columns).join(anchors, "chunk", "left").mapInArrow(extend, MESSAGE), "windows")
+    anchors = _ask(chunks.select(columns).mapInArrow(_one_by_one(probe), MESSAGE), match_anchors)
+    asked = stored(chunks.select(columns).join(anchors, "chunk", "left").mapInArrow(_one_by_one(extend), MESSAGE), "windows")
     earlier = _ask(asked.filter("range >= 0"), match_windows)
     hits = asked.filter("range < 0").select("chunk", F.col("names").alias("hits"))
     schema = T.StructType([T.StructField("doc_id", T.LongType())]).add("n_words", "long").add(
         "removed", T._parse_datatype_string(SPANS)).add("text", "string")
-    return chunks.select(columns).join(hits, "chunk").join(earlier, "chunk", "left").mapInArrow(remove, schema)
+    return chunks.select(columns).join(hits, "chunk").join(earlier, "chunk", "left").mapInArrow(_one_by_one(remove), schema)
 
 
 def _kept(chunk: Chunk, doc_ids: list, gone: np.ndarray) -> pa.RecordBatch:

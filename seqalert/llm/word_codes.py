@@ -58,8 +58,13 @@ def word_hashes(words: pa.Array, seed: int = 0) -> np.ndarray:
 
 def mixed(left: np.ndarray, right: np.ndarray, factor: int = 0x9E3779B97F4A7C15) -> np.ndarray:
     """Hashes of two neighbouring stretches made into one; the order counts."""
-    out = (left ^ (left >> np.uint64(32))) * np.uint64(factor) + right
-    return (out ^ (out >> np.uint64(29))) * np.uint64(0xBF58476D1CE4E5B9)
+    out = left >> np.uint64(32)
+    out ^= left
+    out *= np.uint64(factor)
+    out += right
+    out ^= out >> np.uint64(29)
+    out *= np.uint64(0xBF58476D1CE4E5B9)
+    return out
 
 
 def window_hashes(hashes: np.ndarray, size: int, factor: int = 0x9E3779B97F4A7C15) -> np.ndarray:

@@ -2,11 +2,14 @@
 
 import random
 import re
+import tracemalloc
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from seqalert.llm.repeated_passages import without_repeats
+from seqalert.llm.repeated_passages import Chunk, Probes, without_repeats
+from seqalert.llm.word_codes import numbered, packed
 
 SCHEMA = "doc_id long, text string, chunk long, words string, lang string"
 
@@ -54,3 +57,15 @@ def test_rows_that_share_an_id_and_none(spark):
     docs = spark.createDataFrame([(1, passage, 1, "x", "en"), (1, passage, 1, "x", "en"), (None, "a b", 1, "x", "en")], SCHEMA)
     assert sorted(r.text for r in without_repeats(docs).collect()) == ["", "a b", passage]
     assert without_repeats(docs.limit(0)).count() == 0
+
+
+def test_windows_of_a_chunk_take_few_bytes_a_word():
+    n = 300_000
+    codes, words = numbered(" ".join(f"w{w}" for w in np.random.default_rng(1).integers(0, 5000, n)).encode())
+    chunk = Chunk([1], *packed(codes, words))
+    tracemalloc.start()
+    try:
+        assert len(Probes(chunk, 10).messages(chunk, 10, 0)) == 1
+        assert tracemalloc.get_traced_memory()[1] < 70 * n
+    finally:
+        tracemalloc.stop()
