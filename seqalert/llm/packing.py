@@ -148,6 +148,8 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, capacity: int = CAPACITY,
                     yield arrow(rows)
                     rows, size = [], 0
         yield arrow(rows)
+        # The worker lives on, and later jobs need the memory.
+        pa.default_memory_pool().release_unused()
 
     def arrow(rows: list[tuple]) -> pa.RecordBatch:
         columns = list(zip(*rows)) or [()] * 5

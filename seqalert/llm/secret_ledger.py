@@ -14,6 +14,7 @@ from collections.abc import Iterator
 from hashlib import sha256
 
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -36,6 +37,7 @@ RULES = {
 BASE_KINDS = ["assign", "access", "hex"]
 SPANS = "array<struct<kind: string, start: int, end: int>>"
 MASK = "[secret]"
+TEXTS_AT_ONCE = 1000
 
 
 def rules_version(rules: dict = RULES) -> str:
@@ -71,16 +73,21 @@ def scan_history(docs: DataFrame, ledger_path: str) -> DataFrame:
         seen = spark.read.parquet(ledger_path).filter(F.col("rules") == version)
         unseen = unseen.join(seen, "blob", "left_anti")
 
-    def scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            spans = [[{"kind": k, "start": a, "end": b} for k, a, b in find_secrets(t)] for t in batch["text"]]
-            yield pd.DataFrame({"blob": batch["blob"].astype(object), "rules": version, "spans": spans})
+    kinds = pa.schema([("blob", pa.string()), ("rules", pa.string()), ("spans", pa.list_(pa.struct(
+        [("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32())])))])
+
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in (b.slice(at, TEXTS_AT_ONCE) for b in batches for at in range(0, b.num_rows, TEXTS_AT_ONCE)):
+            spans = [[{"kind": k, "start": a, "end": b} for k, a, b in find_secrets(t)] for t in batch["text"].to_pylist()]
+            yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(
+                (batch["blob"].to_pylist(), [version] * len(spans), spans), kinds)], schema=kinds)
+        pa.default_memory_pool().release_unused()
 
     texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     # One document stands for each unseen text. The second condition keeps rows
     # apart that share an id but not a text.
     new = (texts.join(stored(unseen, "unseen-blobs"), "doc_id").filter(F.sha2("text", 256) == F.col("blob"))
-           .select("blob", "text").mapInPandas(scan, f"blob string, rules string, spans {SPANS}"))
+           .select("blob", "text").mapInArrow(scan, f"blob string, rules string, spans {SPANS}"))
     new.write.mode("append").parquet(ledger_path)
     ledger = spark.read.schema(new.schema).parquet(ledger_path).filter(F.col("rules") == version)
     # Most texts have no findings. Written first, so that Spark may split a text that many documents share.
