@@ -31,7 +31,9 @@ from seqalert.llm.word_codes import (BREAK, RANGE_WORDS, hash_ranges, numbered,
                                      word_hashes)
 
 WINDOW_WORDS = 20
-CHUNK_BYTES = 24_000_000
+TEXTS_AT_ONCE = 1000
+# A worker needs about 15 times as much while it compares the windows of a chunk.
+CHUNK_BYTES = 16_000_000
 # Another way of mixing the same words, for the last 32 bits of a window's name.
 CHECK_FACTOR = 0xD6E8FEB86659FD93
 MESSAGE = "range int, chunk long, names binary, details binary"
@@ -56,7 +58,7 @@ def word_chunks(docs: DataFrame, chunk_bytes: int = CHUNK_BYTES, any_case: bool
             return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)],
                                               names=["chunk", "n_words", "doc_ids", "codes", "words"])
 
-        for batch in batches:
+        for batch in (b.slice(at, TEXTS_AT_ONCE) for b in batches for at in range(0, b.num_rows, TEXTS_AT_ONCE)):
             for doc_id, text in zip(batch["doc_id"].to_pylist(), pc.cast(batch["text"], pa.binary()).to_pylist()):
                 waiting.append((doc_id, (text or b"").lower() if any_case else text or b""))
                 size += len(text or b"") + 100
@@ -65,6 +67,7 @@ def word_chunks(docs: DataFrame, chunk_bytes: int = CHUNK_BYTES, any_case: bool
                     waiting, size, chunk = [], 0, chunk + 1
         if waiting:
             yield row()
+        pa.default_memory_pool().release_unused()
 
     return (docs.select(F.col("doc_id").cast("long"), "text")
             .mapInArrow(encode, "chunk long, n_words long, doc_ids array<long>, codes binary, words binary"))

@@ -31,7 +31,7 @@ def numbered(stretches: bytes) -> tuple[np.ndarray, pa.Array]:
     Number n > 0 stands for the word at n - 1. A break is put before the first
     stretch and after the last. Words are cut at ASCII white space.
     """
-    found = _split(b"\xff " + stretches + b" \xff").dictionary_encode()
+    found = _split(b"".join([b"\xff ", stretches, b" \xff"])).dictionary_encode()
     return found.indices.to_numpy(), found.dictionary[1:]
 
 
