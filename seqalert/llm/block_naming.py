@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seqalert.llm.storage import stored, table
+from seqalert.runtime import broadcast_if_small
 
 BLOCK_BYTES = 16384
 BUCKET_BITS = 64
@@ -100,7 +101,8 @@ def without_duplicates(docs: DataFrame) -> DataFrame:
     dropped = stored(exact_duplicates(docs).filter(~F.col("kept")).select(
         F.col("doc_id").alias("dropped_id"), F.col("text_sha256").alias("dropped_text")), "dropped-texts")
     same_text = F.sha2(F.coalesce(docs["text"], F.lit("")), 256) == dropped["dropped_text"]
-    return docs.join(dropped, (docs["doc_id"] == dropped["dropped_id"]) & same_text, "left_anti")
+    # Few rows go, as a rule; sent to every executor, they spare a shuffle of all texts.
+    return docs.join(broadcast_if_small(dropped), (docs["doc_id"] == dropped["dropped_id"]) & same_text, "left_anti")
 
 
 def documents_exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

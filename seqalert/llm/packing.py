@@ -16,7 +16,7 @@ from __future__ import annotations
 import os
 from array import array
 from collections.abc import Iterator
-from functools import lru_cache
+from functools import lru_cache, partial
 
 import numpy as np
 import pyarrow as pa
@@ -46,6 +46,7 @@ PART = r"^[\t-\r]?[^\x00-\x20\x7f-\x{a0}\x{180e}\pZ]"
 NOTHING = pa.scalar("", pa.large_string())
 BATCH_BYTES = 8_000_000
 TEXTS_AT_ONCE = 2000
+PIECES_AT_ONCE = 1000
 
 
 class WordwiseEncoder:
@@ -123,12 +124,13 @@ def _encoder(path: str) -> WordwiseEncoder:
 
 
 def token_pieces(docs: DataFrame, tokenizer_path: str, capacity: int = CAPACITY,
-                 end_id: int = END_ID) -> DataFrame:
+                 end_id: int = END_ID, compressed: bool = False) -> DataFrame:
     """Tokenise every document and cut it at multiples of ``capacity``.
 
     Returns ``doc_id``, ``start``, ``length``, ``doc_tokens`` and ``ids``, the
     piece's token ids as little-endian unsigned 32-bit numbers. Each document
-    ends in ``end_id``; a null or empty text is that id alone.
+    ends in ``end_id``; a null or empty text is that id alone. With ``compressed``,
+    ``ids`` hold what :func:`with_plain_ids` turns into these numbers.
     """
     schema = T.StructType([docs.schema["doc_id"], *(T.StructField(c, T.LongType()) for c in
                                                     ("start", "length", "doc_tokens")),
@@ -137,12 +139,13 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, capacity: int = CAPACITY,
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = _encoder(tokenizer_path)
+        shrink = partial(pa.Codec("zstd", 1).compress, asbytes=True) if compressed else bytes
         rows, size = [], 0
         for batch in (b.slice(at, TEXTS_AT_ONCE) for b in batches for at in range(0, b.num_rows, TEXTS_AT_ONCE)):
             for doc_id, ids in zip(batch["doc_id"].to_pylist(), encode(batch["text"])):
                 ids += end
                 rows += [(doc_id, at // 4, min(len(ids) - at, 4 * capacity) // 4, len(ids) // 4,
-                          ids[at:at + 4 * capacity]) for at in range(0, len(ids), 4 * capacity)]
+                          shrink(ids[at:at + 4 * capacity])) for at in range(0, len(ids), 4 * capacity)]
                 size += len(ids)
                 if size > BATCH_BYTES:
                     yield arrow(rows)
@@ -161,6 +164,19 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, capacity: int = CAPACITY,
     return docs.select("doc_id", "text").mapInArrow(cut, schema)
 
 
+def with_plain_ids(pieces: DataFrame) -> DataFrame:
+    """``pieces`` with the compressed ``ids`` of :func:`token_pieces` as plain numbers."""
+    def expand(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        codec = pa.Codec("zstd")
+        for batch in (b.slice(at, PIECES_AT_ONCE) for b in batches for at in range(0, b.num_rows, PIECES_AT_ONCE)):
+            ids = [codec.decompress(i, 4 * n, asbytes=True)
+                   for i, n in zip(batch["ids"].to_pylist(), batch["length"].to_pylist())]
+            yield batch.set_column(batch.schema.get_field_index("ids"), "ids", pa.array(ids, pa.binary()))
+        pa.default_memory_pool().release_unused()
+
+    return pieces.mapInArrow(expand, pieces.schema)
+
+
 def _best_patterns(sizes: np.ndarray, values: np.ndarray, capacity: int) -> np.ndarray:
     """For every size the most valuable pattern that holds it, as a column.
 
@@ -324,10 +340,11 @@ def packed_pieces(docs: DataFrame, tokenizer_path: str | None = None) -> DataFra
 
     :func:`sequences` joins the result into training rows.
     """
-    pieces = token_pieces(docs, tokenizer_file("byte_bpe_50k.json", tokenizer_path))
-    # Places are found without the ids, which are shuffled once to join them.
+    pieces = token_pieces(docs, tokenizer_file("byte_bpe_50k.json", tokenizer_path), compressed=True)
+    # Places are found without the ids, which are written once and shuffled once to join them.
+    # Plain, they would take more room than the texts each time.
     pieces = stored(pieces.withColumn("piece", F.monotonically_increasing_id()), "token-pieces")
-    return pack(pieces.drop("ids")).join(pieces.select("piece", "ids"), "piece").drop("piece")
+    return with_plain_ids(pack(pieces.drop("ids")).join(pieces.select("piece", "ids"), "piece").drop("piece"))
 
 
 def packed_documents(docs: DataFrame, tokenizer_path: str | None = None) -> DataFrame:

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from seqalert.llm.storage import stored, table
-from seqalert.runtime import new_work_dir, path_exists
+from seqalert.runtime import broadcast_if_small, new_work_dir, path_exists
 
 # kind: pattern, group whose length counts, least length, case ignored. The
 # order breaks ties between findings that start at the same character.
@@ -138,7 +138,8 @@ def without_secrets(docs: DataFrame, ledger_path: str) -> DataFrame:
                            F.col("spans")["start"].alias("secret_starts"), F.col("spans")["end"].alias("secret_ends"))
                    .dropDuplicates(["secret_id", "secret_blob"]), "secrets")
     same_text = F.sha2(F.coalesce(docs["text"], F.lit("")), 256) == found["secret_blob"]
-    clean = docs.join(found, (docs["doc_id"] == found["secret_id"]) & same_text, "left").withColumn(
+    # Few texts hold secrets, as a rule; sent to every executor, they spare a shuffle of all texts.
+    clean = docs.join(broadcast_if_small(found), (docs["doc_id"] == found["secret_id"]) & same_text, "left").withColumn(
         "text", masked("text", "secret_starts", "secret_ends"))
     if "n_chars" in docs.columns:
         clean = clean.withColumn("n_chars", F.when(F.col("secret_starts").isNull(), F.col("n_chars"))

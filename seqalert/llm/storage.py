@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from seqalert.runtime import new_work_dir
+from seqalert.runtime import broadcast_if_small, new_work_dir
 
 
 def stored(df: DataFrame, name: str) -> DataFrame:
@@ -34,7 +34,8 @@ def fold(column: str | Column, folds: int) -> Column:
 
 def without_ids(docs: DataFrame, dropped: DataFrame) -> DataFrame:
     """``docs`` without the rows whose ``doc_id`` is in ``dropped``."""
-    return docs.join(stored(dropped.select("doc_id"), "dropped-ids"), "doc_id", "left_anti").select(docs.columns)
+    dropped = broadcast_if_small(stored(dropped.select("doc_id"), "dropped-ids"))
+    return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
 
 
 def tokenizer_file(name: str, path: str | None = None) -> str:

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from seqalert.llm import block_naming, packing, quality_classifier, quality_rules, secret_ledger, simhash
-from seqalert.llm.storage import tokenizer_file
+from seqalert.llm.storage import stored, tokenizer_file
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, name string"
 FAKE_KEY = "AKIA" + "ABCDEFGHIJ234567"
@@ -234,6 +234,38 @@ def test_pipeline_result_makes_padded_training_rows(spark, tmp_path):
     assert found == {n: tokenizer.encode(t, add_special_tokens=False).ids + [1] for n, t in enumerate(texts)}
 
 
+@needs_tokenizer
+def test_token_ids_are_kept_compressed_until_they_are_placed(spark, monkeypatch):
+    from tokenizers import Tokenizer
+
+    kept = []
+    monkeypatch.setattr(packing, "stored", lambda df, name: kept.append((name, stored(df, name))) or kept[-1][1])
+    texts = [None, "", *(prose(n, 700 * n) for n in range(1, 9))]
+    rows = packing.packed_pieces(documents(spark, texts)).collect()
+    tokenizer, found = Tokenizer.from_file(tokenizer_file("byte_bpe_50k.json")), {}
+    for r in sorted(rows, key=lambda r: (r.doc_id, r.start)):
+        assert len(r.ids) == 4 * r.length
+        found.setdefault(r.doc_id, []).extend(array("I", bytes(r.ids)))
+    assert found == {n: tokenizer.encode(t or "", add_special_tokens=False).ids + [1] for n, t in enumerate(texts)}
+    size = dict(kept)["token-pieces"].agg(F.sum(F.octet_length("ids"))).first()[0]
+    assert size < 2 * sum(r.length for r in rows)
+
+
+def test_few_rows_to_drop_or_mask_shuffle_no_texts(spark, tmp_path):
+    texts = [prose(n, 50) for n in range(30)]
+    docs = stored(documents(spark, [*texts, texts[0], f"key {FAKE_KEY}"]), "texts")
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        for kept, n in ((block_naming.without_duplicates(docs), 31), (simhash.without_near_duplicates(docs), 31),
+                        (secret_ledger.without_secrets(docs, str(tmp_path / "ledger")), 32)):
+            plan = kept._jdf.queryExecution().executedPlan().toString()
+            assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan
+            assert kept.count() == n
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+
+
 def test_sequences_are_padded_except_at_a_power_of_two(spark):
     rows = [(n, 0, n, array("I", range(1, n + 1)).tobytes()) for n in range(1, 9)]
     packed = spark.createDataFrame(rows, "sequence_id long, offset long, length long, ids binary")
