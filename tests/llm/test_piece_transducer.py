@@ -1,11 +1,14 @@
 """Ids equal those of the sentencepiece library, and decode to the text."""
 
 import os
+import random
 
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from seqalert.llm import piece_transducer
 from seqalert.llm.piece_transducer import PieceTransducer, encoded
 from seqalert.llm.storage import tokenizer_file
 
@@ -30,6 +33,31 @@ def test_long_words_and_prose():
         assert list(TRANSDUCER.encode(text)) == LIBRARY.encode(text)
 
 
+def test_many_texts_at_once_equal_single_ones():
+    texts = ["one two", None, "", " ", "two  spaces", " one", "two ", "a▁b one", "one\ntwo one", "é 東京 🙂", "one"]
+    for some in (texts, texts[3:], texts[:0], texts[1:3]):
+        assert [list(ids) for ids in TRANSDUCER.encode_all(pa.array(some, pa.string()))] == [LIBRARY.encode(t or "") for t in some]
+
+
+def test_new_words_of_known_parts_weigh_few_arcs(monkeypatch):
+    rng, weighed = random.Random(1), []
+    transducer = PieceTransducer(MODEL)
+    monkeypatch.setattr(transducer, "_finite", lambda *pair, known=transducer._finite: weighed.append(pair) or known(*pair))
+    words = ["".join(rng.choices(["th", "in", "er", "on", "ou", "at"], k=6)) for _ in range(20_000)]
+    transducer.encode(" ".join(words[:10_000]))
+    weighed.clear()
+    transducer.encode(" ".join(words[10_000:]))
+    assert len(weighed) < 10_000
+
+
+def test_states_beyond_the_limit_are_forgotten(monkeypatch):
+    monkeypatch.setattr(piece_transducer, "STATES", 20)
+    transducer = PieceTransducer(MODEL)
+    text = "internationalisation of thermodynamics " * 3 + "x1y2z3" * 50
+    assert list(transducer.encode(text)) == LIBRARY.encode(text)
+    assert len(transducer.states) <= 21
+
+
 def test_table_with_odd_rows(spark):
     rows = [(1, "a b", 7), (1, "a b", 7), (2, None, 7), (3, "", 7), (4, "▁", 7)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, ids int")
