@@ -17,6 +17,7 @@ import os
 from array import array
 from collections.abc import Iterator
 from functools import lru_cache, partial
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -43,6 +44,9 @@ KNOWN_WORDS = 500_000
 SPACE = r"[\x00-\x20\x7f-\x{a0}\x{180e}\pZ]"
 # A part that no white space but one line break, tab or the like begins.
 PART = r"^[\t-\r]?[^\x00-\x20\x7f-\x{a0}\x{180e}\pZ]"
+# A word after one space or line break that can be encoded in a row with others, between tabs.
+PLAIN = r"^[ \n][^\x00-\x20\x7f-\x{a0}\x{180e}\pZ]+$"
+WORDS_IN_A_ROW = 20
 NOTHING = pa.scalar("", pa.large_string())
 BATCH_BYTES = 8_000_000
 TEXTS_AT_ONCE = 2000
@@ -56,7 +60,7 @@ class WordwiseEncoder:
     after it. So a text can be cut before the last white space between any two
     words, and the parts encoded in any order. Texts with two spaces in a row
     or other white space beside a space go to the tokenizer as a whole.
-    The ids of the latest words are remembered from call to call, in a few flat arrays.
+    The ids of the words used last are remembered from call to call, in a few flat arrays.
     """
 
     def __init__(self, path: str):
@@ -67,25 +71,50 @@ class WordwiseEncoder:
         self.tokenizer = Tokenizer.from_file(path)
         self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
 
+        self.tab, = self.tokenizer.encode("\t", add_special_tokens=False).ids
         self.words, self.ids, self.ends = pa.array([], pa.large_string()), np.empty(0, np.uint32), np.zeros(1, np.int64)
+        self.calls, self.used = 0, np.empty(0, np.int64)
+
+    def _encode(self, texts: list[str], at_once: int) -> Iterator[list[int]]:
+        for at in range(0, len(texts), at_once):
+            for encoded in self.tokenizer.encode_batch_fast(texts[at:at + at_once], add_special_tokens=False):
+                yield encoded.ids
+
+    def _add(self, plain: list[str], others: list[str]) -> None:
+        """Encode new words and remember their ids, those of plain words first."""
+        rows = ["\t".join([*plain[at:at + WORDS_IN_A_ROW], ""]) for at in range(0, len(plain), WORDS_IN_A_ROW)]
+        in_rows = np.fromiter(chain.from_iterable(self._encode(rows, WORDS_AT_ONCE // WORDS_IN_A_ROW)), np.uint32)
+        tabs = in_rows == self.tab
+        alone = list(self._encode(others, WORDS_AT_ONCE))
+        sizes = np.concatenate([np.diff(np.flatnonzero(tabs), prepend=-1) - 1, np.array([len(ids) for ids in alone], np.int64)])
+        self.ids = np.concatenate([self.ids, in_rows[~tabs], np.fromiter(chain.from_iterable(alone), np.uint32)])
+        self.ends = np.concatenate([self.ends, self.ends[-1] + np.cumsum(sizes)])
+
+    def _forget(self) -> None:
+        """Keep the words used last."""
+        kept = np.zeros(len(self.words), bool)
+        kept[np.argsort(self.used, kind="stable")[-KNOWN_WORDS:]] = True
+        sizes = np.diff(self.ends)
+        self.words, self.used, self.ids = self.words.filter(pa.array(kept)), self.used[kept], self.ids[np.repeat(kept, sizes)]
+        self.ends = np.concatenate([[0], np.cumsum(sizes[kept])])
 
     def _places(self, words: pa.Array) -> np.ndarray:
         """Where the ids of distinct words stand among the known ones; new words are encoded and added."""
-        if (surplus := len(self.words) - KNOWN_WORDS) > 0:
-            self.words, self.ids = self.words[surplus:], self.ids[self.ends[surplus]:]
-            self.ends = self.ends[surplus:] - self.ends[surplus]
+        if len(self.words) > KNOWN_WORDS:
+            self._forget()
         found = pc.index_in(words, value_set=self.words)
-        new = words.filter(found.is_null())
+        new = found.is_null()
         places = found.fill_null(0).to_numpy().astype(np.int64)
-        places[found.is_null().to_numpy(zero_copy_only=False)] = len(self.words) + np.arange(len(new))
-        ids, sizes = array("I"), array("q")
-        for at in range(0, len(new), WORDS_AT_ONCE):
-            for encoded in self.tokenizer.encode_batch_fast(new[at:at + WORDS_AT_ONCE].to_pylist(), add_special_tokens=False):
-                ids.extend(some := encoded.ids)
-                sizes.append(len(some))
-        self.words = pa.concat_arrays([self.words, new])
-        self.ids = np.concatenate([self.ids, np.array(ids, np.uint32)])
-        self.ends = np.concatenate([self.ends, self.ends[-1] + np.cumsum(np.array(sizes, np.int64))])
+        plain = pc.and_(new, pc.match_substring_regex(words, PLAIN))
+        others = pc.and_not(new, plain)
+        added = [words.filter(plain), words.filter(others)]
+        order = np.concatenate([np.flatnonzero(some.to_numpy(zero_copy_only=False)) for some in (plain, others)])
+        places[order] = len(self.words) + np.arange(len(order))
+        self._add(*(some.to_pylist() for some in added))
+        self.words = pa.concat_arrays([self.words, *added])
+        self.calls += 1
+        self.used = np.concatenate([self.used, np.zeros(len(order), np.int64)])
+        self.used[places] = self.calls
         return places
 
     def __call__(self, texts: pa.Array) -> list[bytes]:

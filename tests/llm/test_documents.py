@@ -206,6 +206,29 @@ def test_packed_pieces_hold_every_token_once(spark):
     assert packing.packed_documents(docs.limit(0)).count() == 0
 
 
+@needs_tokenizer
+def test_words_in_use_are_encoded_once(monkeypatch):
+    monkeypatch.setattr(packing, "KNOWN_WORDS", 60)
+    encoder = packing.WordwiseEncoder(tokenizer_file("byte_bpe_50k.json"))
+    sent, tokenizer = [], encoder.tokenizer
+
+    class Counting:
+        def encode_batch_fast(self, texts, **options):
+            sent.extend(texts)
+            return tokenizer.encode_batch_fast(texts, **options)
+
+        def encode(self, text, **options):
+            return tokenizer.encode(text, **options)
+
+    encoder.tokenizer = Counting()
+    for call in range(8):
+        texts = ["common words stay\n" + " ".join(f"w{call}x{n}" for n in range(40)), "it's\tcommon\nstay end\n", "a\u00a0b c"]
+        for text, ids in zip(texts, encoder(pa.array(texts))):
+            assert list(array("I", ids)) == tokenizer.encode(text, add_special_tokens=False).ids
+    assert sum(text.count(" words") for text in sent) == 1
+    assert len(sent) < 8 * 40 / 4
+
+
 @needs_tokenizer
 def test_pipeline_keeps_one_document_of_each_group(spark, tmp_path):
     good = [prose(n, 80) for n in range(60)]
